@@ -77,3 +77,63 @@ def as_instant(v: Column) -> Column:
 def object_keys(text: Column) -> Column:
     """Member names of a JSON object given as text (null for non-objects)."""
     return F.json_object_keys(text)
+
+
+# ----------------------------------------------------------- staged reads
+#
+# Reading many members with the helpers above repeats the member lookup and
+# the type probe inside every test.  ``extract`` computes each member, then
+# each member's type, then the typed value, in separate projections, so
+# every lookup runs once per row.  The projections are written as SQL
+# expressions, which keeps plan construction cheap for wide extractions.
+
+_TYPED = ("string", "decimal", "whole", "instant", "variant")
+NUMBER_KIND_SQL = "({k} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR {k} LIKE 'DECIMAL%')"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def typed_sql(member_col: str, kind_col: str, t: str) -> str:
+    """SQL of a typed read of a member whose JSON type name is in ``kind_col``."""
+    m, k = _q(member_col), _q(kind_col)
+    if t == "string":
+        return f"CASE WHEN {k} = 'STRING' THEN try_variant_get({m}, '$', 'string') END"
+    if t in ("decimal", "whole"):
+        num = NUMBER_KIND_SQL.format(k=k)
+        d = f"CASE WHEN {num} OR {k} = 'STRING' THEN try_variant_get({m}, '$', 'decimal(38,10)') END"
+        if t == "decimal":
+            return d
+        return f"CASE WHEN ({d}) = floor({d}) THEN try_cast(({d}) AS bigint) END"
+    if t == "instant":
+        return f"CASE WHEN {k} = 'STRING' THEN try_cast(try_variant_get({m}, '$', 'string') AS timestamp) END"
+    return m
+
+
+def extract(df, v_col: str, fields: list[tuple[str, str, str]], keep_kinds: bool = False):
+    """Add typed columns for JSON members of the VARIANT column ``v_col``.
+
+    ``fields`` holds ``(output name, member name, type)`` with type one of
+    ``string``, ``decimal`` (numbers and numeric strings, decimal(38,10)),
+    ``whole`` (whole numbers or such strings, bigint), ``instant``
+    (ISO-8601 text) or ``variant`` (the raw member).  With ``keep_kinds``
+    each field also gets ``<name>_kind``, its JSON type name.
+    """
+    for _, _, t in fields:
+        if t not in _TYPED:
+            raise ValueError(f"unknown member type {t!r}")
+    base_cols = [_q(c) for c in df.columns]
+    v = _q(v_col)
+    staged = df.selectExpr(
+        *base_cols, *[f"try_variant_get({v}, '$.{m}', 'variant') AS {_q('_m_' + o)}" for o, m, _ in fields]
+    )
+    staged = staged.selectExpr(
+        "*", *[f"schema_of_variant({_q('_m_' + o)}) AS {_q('_k_' + o)}" for o, _, _ in fields]
+    )
+    out = []
+    for o, _, t in fields:
+        out.append(f"{typed_sql('_m_' + o, '_k_' + o, t)} AS {_q(o)}")
+        if keep_kinds:
+            out.append(f"{_q('_k_' + o)} AS {_q(o + '_kind')}")
+    return staged.selectExpr(*base_cols, *out)

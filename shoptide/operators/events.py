@@ -55,23 +55,29 @@ def parse_events(messages: DataFrame, topic: str = ORDER_EVENTS_TOPIC) -> DataFr
     """
     v = jsonv.parse(F.coalesce(F.nullif(F.col("value"), F.lit("")), F.lit("{}")))
     staged = messages.where(F.col("topic") == topic).withColumn("_v", v)
-
-    def m(name: str) -> Column:
-        return jsonv.member(F.col("_v"), name)
-
-    return staged.select(
+    staged = staged.withColumn("is_object", jsonv.is_object(F.col("_v")))
+    typed = jsonv.extract(
+        staged,
+        "_v",
+        [
+            ("event_type", "eventType", "string"),
+            ("order_id", "orderId", "string"),
+            ("user_id", "userId", "string"),
+            ("total_amount", "totalAmount", "decimal"),
+            ("items_count", "itemsCount", "whole"),
+            ("status", "status", "string"),
+            ("created_at", "createdAt", "instant"),
+            ("deleted_at", "deletedAt", "instant"),
+            ("deleted_by", "deletedBy", "string"),
+            ("version", "version", "whole"),
+        ],
+    )
+    return typed.select(
         *messages.columns,
-        jsonv.is_object(F.col("_v")).alias("is_object"),
-        jsonv.as_string(m("eventType")).alias("event_type"),
-        jsonv.as_string(m("orderId")).alias("order_id"),
-        jsonv.as_string(m("userId")).alias("user_id"),
-        jsonv.as_decimal(m("totalAmount"), 38, 10).try_cast("decimal(10,2)").alias("total_amount"),
-        jsonv.as_whole(m("itemsCount")).alias("items_count"),
-        jsonv.as_string(m("status")).alias("status"),
-        jsonv.as_instant(m("createdAt")).alias("created_at"),
-        jsonv.as_instant(m("deletedAt")).alias("deleted_at"),
-        jsonv.as_string(m("deletedBy")).alias("deleted_by"),
-        jsonv.as_whole(m("version")).alias("version"),
+        *[
+            F.col(c).try_cast("decimal(10,2)").alias(c) if c == "total_amount" else F.col(c)
+            for c in PARSED_COLUMNS[2:]
+        ],
     )
 
 
@@ -277,37 +283,52 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
     """
     v = jsonv.parse(F.col("value"))
     staged = messages.where(F.col("topic") == topic).withColumn("_v", v)
-
-    def m(name: str) -> Column:
-        return jsonv.member(F.col("_v"), name)
-
+    staged = staged.withColumn("_obj", jsonv.is_object(F.col("_v")))
+    raw = jsonv.extract(
+        staged,
+        "_v",
+        [
+            ("_order_id", "order_id", "string"),
+            ("_user_id", "user_id", "string"),
+            ("_user_email", "user_email", "string"),
+            ("_order_date", "order_date", "decimal"),
+            ("_total_amount", "total_amount", "decimal"),
+            ("_items_count", "items_count", "whole"),
+            ("_status", "status", "string"),
+            ("_payment_method", "payment_method", "string"),
+            ("_payment_status", "payment_status", "string"),
+            ("_created_s", "created_at", "decimal"),
+            ("_created_iso", "created_at", "instant"),
+            ("_version", "version", "whole"),
+            ("_event_type", "event_type", "string"),
+            ("_deleted_at", "deleted_at", "decimal"),
+            ("_is_deleted", "is_deleted", "whole"),
+        ],
+    )
 
     def text(name: str) -> Column:
-        return F.coalesce(jsonv.as_string(m(name)), F.lit(""))
+        return F.coalesce(F.col(f"_{name}"), F.lit(""))
 
     def seconds(name: str) -> Column:
-        return F.timestamp_seconds(jsonv.as_decimal(m(name), 20, 6))
+        return F.timestamp_seconds(F.col(name).try_cast("decimal(20,6)"))
 
-    loaded_at = F.coalesce(
-        seconds("created_at"), jsonv.as_instant(m("created_at")), ts_lit(as_utc(as_of))
-    )
-    typed = staged.select(
+    typed = raw.select(
         *messages.columns,
-        jsonv.is_object(F.col("_v")).alias("_obj"),
-        jsonv.as_string(m("order_id")).alias("order_id"),
-        jsonv.as_string(m("user_id")).alias("user_id"),
+        "_obj",
+        F.col("_order_id").alias("order_id"),
+        F.col("_user_id").alias("user_id"),
         text("user_email").alias("user_email"),
-        seconds("order_date").alias("order_date"),
-        jsonv.as_decimal(m("total_amount"), 38, 10).try_cast("decimal(10,2)").alias("total_amount"),
-        F.coalesce(jsonv.as_whole(m("items_count")), F.lit(0)).alias("items_count"),
+        seconds("_order_date").alias("order_date"),
+        F.col("_total_amount").try_cast("decimal(10,2)").alias("total_amount"),
+        F.coalesce(F.col("_items_count"), F.lit(0)).alias("items_count"),
         text("status").alias("status"),
         text("payment_method").alias("payment_method"),
         text("payment_status").alias("payment_status"),
-        loaded_at.alias("created_at"),
-        jsonv.as_whole(m("version")).alias("version"),
-        F.coalesce(jsonv.as_string(m("event_type")), F.lit("CREATED")).alias("event_type"),
-        seconds("deleted_at").alias("deleted_at"),
-        F.coalesce(jsonv.as_whole(m("is_deleted")), F.lit(0)).cast("int").alias("is_deleted"),
+        F.coalesce(seconds("_created_s"), F.col("_created_iso"), ts_lit(as_utc(as_of))).alias("created_at"),
+        F.col("_version").alias("version"),
+        F.coalesce(F.col("_event_type"), F.lit("CREATED")).alias("event_type"),
+        seconds("_deleted_at").alias("deleted_at"),
+        F.coalesce(F.col("_is_deleted"), F.lit(0)).cast("int").alias("is_deleted"),
     )
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed"))

@@ -177,13 +177,17 @@ def product_sales(facts: DataFrame, items: DataFrame, products: DataFrame) -> Da
     )
 
 
-def discounted_daily_sales(old: DataFrame, new: DataFrame) -> DataFrame:
+def discounted_daily_sales(*parts: DataFrame) -> DataFrame:
     """Daily sales across a schema change that added ``discount_amount``.
 
-    Old rows lack the column; read together, a missing discount is 0 and
-    revenue is ``total_amount - discount_amount``.
+    Parts written before the change lack the column; read together, a
+    missing discount is 0 and revenue is ``total_amount - discount_amount``.
     """
-    both = old.unionByName(new, allowMissingColumns=True)
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p, allowMissingColumns=True)
+    if "discount_amount" not in both.columns:
+        both = both.withColumn("discount_amount", F.lit(None).cast("decimal(10,2)"))
     net = F.col("total_amount") - F.coalesce(F.col("discount_amount"), F.lit(0))
     return (
         both.groupBy(F.to_date("order_date").alias("order_date"))

@@ -128,3 +128,33 @@ def export_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
     return path
+
+
+# ------------------------------------------------------ committed batches
+
+
+def commit_batch(spark: SparkSession, root: str, batch: str) -> None:
+    """Publish a batch written under ``root``: its marker is written last.
+
+    Readers of :func:`read_committed` ignore batch folders without a
+    marker, so the tables a batch touches become visible together.
+    """
+    marker = spark.createDataFrame([(batch,)], "batch string")
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_commits/batch={batch}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    names = list_dirs(spark, f"{root.rstrip('/')}/_commits")
+    return [n.split("=", 1)[1] for n in names if n.startswith("batch=")]
+
+
+def read_committed(spark: SparkSession, root: str, table: str, ddl: str) -> DataFrame:
+    """Rows of ``table`` from every committed batch under ``root``."""
+    paths = [
+        f"{root.rstrip('/')}/{table}/batch={b}"
+        for b in committed_batches(spark, root)
+        if exists(spark, f"{root.rstrip('/')}/{table}/batch={b}")
+    ]
+    if not paths:
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(*paths)
