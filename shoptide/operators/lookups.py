@@ -102,4 +102,6 @@ def users_by_email(users: DataFrame, emails: DataFrame) -> DataFrame:
 
 def cascade_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines whose order still exists (soft-deleted orders keep their lines)."""
-    return items.join(orders.select(F.col("id").alias("order_id")), on="order_id", how="left_semi")
+    return items.join(orders.select(F.col("id").alias("order_id")), on="order_id", how="left_semi").select(
+        *items.columns
+    )
