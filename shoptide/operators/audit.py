@@ -59,30 +59,49 @@ def _shared(df: DataFrame, key: Column) -> DataFrame:
     return k.join(dup.select("_k"), on="_k", how="left_semi").drop("_k")
 
 
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """All single-row rules of one table in one scan: one output row per breach."""
+    labels = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+            for rule, col, cond in rules
+        ]
+    )
+    return df.select(
+        F.col(df.columns[0]).cast("string").alias("row_id"),
+        F.explode(F.filter(labels, lambda x: x.isNotNull())).alias("_b"),
+    ).select(F.lit(table).alias("table_name"), "_b.rule", "_b.column_name", "row_id")
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per breach of a key, not-null, unique, enum, foreign-key or quantity rule."""
+    """One row per breach of a key, not-null, unique, enum, foreign-key or quantity rule.
+
+    Rules that look at one row at a time (not-null, enum, positive quantity)
+    are evaluated together in one scan per table; key, unique and foreign-key
+    rules are aggregations and anti joins.
+    """
     parts: list[DataFrame] = []
     for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(_breach(df.where(F.col(c).isNull()), table, "not_null", c))
+        rules = [("not_null", c, F.col(c).isNull()) for c in cols]
+        rules += [
+            ("enum", col, F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
+            for t, col, allowed in ENUMS
+            if t == table
+        ]
+        if table == "order_items":
+            rules.append(("positive", "quantity", F.coalesce(F.col("quantity") <= 0, F.lit(False))))
+        parts.append(_row_rules(tables[table], table, rules))
     for table in NOT_NULL:
-        df = tables[table]
-        parts.append(_breach(_shared(df, F.col("id")), table, "primary_key", "id"))
+        parts.append(_breach(_shared(tables[table], F.col("id")), table, "primary_key", "id"))
     users = tables["users"]
     parts.append(_breach(_shared(users, F.collate(F.col("email"), DB_COLLATION)), "users", "unique", "email"))
     inv = tables["inventory"]
     parts.append(_breach(_shared(inv, F.col("product_id")), "inventory", "unique", "product_id"))
-    for table, col, allowed in ENUMS:
-        df = tables[table]
-        parts.append(_breach(df.where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed)), table, "enum", col))
     for table, col, parent in FOREIGN_KEYS:
         df = tables[table]
         keys = tables[parent].select(F.col("id").alias("_pk"))
         orphans = df.where(F.col(col).isNotNull()).join(keys, df[col] == keys["_pk"], "left_anti")
         parts.append(_breach(orphans, table, "foreign_key", col))
-    items = tables["order_items"]
-    parts.append(_breach(items.where(F.col("quantity") <= 0), "order_items", "positive", "quantity"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

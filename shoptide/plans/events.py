@@ -105,8 +105,10 @@ def consume(
     checked = events.check_events(events.parse_events(messages), orders).persist()
     try:
         facts = events.events_to_facts(checked, orders, items, users, as_of)
-        sinks.append_log(facts, log_path, batch)
-        sinks.write_rows(events.dead_letters(checked), f"{dead_path.rstrip('/')}/batch={batch}")
+        sinks.run_concurrently(
+            lambda: sinks.append_log(facts, log_path, batch),
+            lambda: sinks.write_rows(events.dead_letters(checked), f"{dead_path.rstrip('/')}/batch={batch}"),
+        )
     finally:
         checked.unpersist()
 
@@ -133,8 +135,10 @@ def load_messages(
     """The sink: type analytics-topic messages and append them to the log."""
     typed = events.type_fact_messages(messages, as_of).persist()
     try:
-        sinks.append_log(events.loadable_facts(typed), log_path, batch)
-        sinks.write_rows(events.sink_dead_letters(typed), f"{dead_path.rstrip('/')}/batch={batch}")
+        sinks.run_concurrently(
+            lambda: sinks.append_log(events.loadable_facts(typed), log_path, batch),
+            lambda: sinks.write_rows(events.sink_dead_letters(typed), f"{dead_path.rstrip('/')}/batch={batch}"),
+        )
     finally:
         typed.unpersist()
 

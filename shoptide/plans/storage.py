@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +37,27 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 def rebuild(spark: SparkSession, log: DataFrame, root: str) -> dict[str, str]:
     """Recompute the four rollups from current orders and publish each.
 
-    The merged current orders are materialized once on reliable storage
-    and shared by the four aggregations, instead of merging the log four
-    times.  Each rollup is published as a new snapshot, replacing the
-    previous one whole.
+    The merged current orders are computed once, kept in executor memory
+    (spilling to disk) and shared by the four aggregations, instead of
+    merging the log four times.  The four writes run as concurrent jobs;
+    each rollup is published as a new snapshot, replacing the previous one
+    whole.
     """
-    active = versions.active_orders(log).checkpoint(eager=True)
-    tables = {
-        "daily": (rollups.daily_sales(active, "net"), None),
-        "hourly": (rollups.hourly_sales(active, "net"), None),
-        "user": (rollups.user_daily(active), None),
-        "status": (rollups.status_daily(active), None),
-    }
-    return {name: sinks.publish_snapshot(df, f"{root.rstrip('/')}/{name}", part) for name, (df, part) in tables.items()}
+    active = versions.active_orders(log).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = {
+            "daily": rollups.daily_sales(active, "net"),
+            "hourly": rollups.hourly_sales(active, "net"),
+            "user": rollups.user_daily(active),
+            "status": rollups.status_daily(active),
+        }
+        names = list(tables)
+        paths = sinks.run_concurrently(
+            *[lambda n=n: sinks.publish_snapshot(tables[n], f"{root.rstrip('/')}/{n}") for n in names]
+        )
+        return dict(zip(names, paths))
+    finally:
+        active.unpersist()
 
 
 def read_rollups(spark: SparkSession, root: str) -> dict[str, DataFrame]:

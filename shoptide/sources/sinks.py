@@ -158,3 +158,18 @@ def read_committed(spark: SparkSession, root: str, table: str, ddl: str) -> Data
     if not paths:
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(*paths)
+
+
+def run_concurrently(*writes) -> list:
+    """Run independent write actions as concurrent Spark jobs.
+
+    Each argument is a callable that performs one action.  Spark schedules
+    jobs submitted from several driver threads side by side, so a job that
+    writes four tables keeps the cluster busy instead of running the
+    writes one after another.  Errors are raised after all have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    return [f.result() for f in futures]
