@@ -25,17 +25,20 @@ def pending(outbox: DataFrame) -> DataFrame:
 def pending_outbox(outbox: DataFrame, limit: int = RELAY_BATCH) -> DataFrame:
     """The ``limit`` oldest unprocessed events with their send order ``rank``.
 
+    Events without a creation time are not the oldest: they sort last.
+
     Planned as a per-partition top-k and a merge; only ``limit`` rows per
     task reach the final sort, and the rank is numbered over those ``limit``
     rows alone.
     """
-    head = pending(outbox).orderBy(F.col("created_at").asc(), F.col("id").asc()).limit(limit)
+    order = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    head = pending(outbox).orderBy(*order).limit(limit)
     return head.select(
         "id",
         "aggregate_id",
         "event_type",
         "created_at",
-        F.row_number().over(Window.orderBy(F.col("created_at").asc(), F.col("id").asc())).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
     )
 
 
@@ -48,7 +51,7 @@ def relay_cycles(outbox: DataFrame, batch: int = RELAY_BATCH) -> DataFrame:
     across range partitions instead of sorting the backlog in one task.
     """
     ranked = rank_within(
-        pending(outbox).select("id", "created_at"), [], [F.col("created_at").asc(), F.col("id").asc()], "rank"
+        pending(outbox).select("id", "created_at"), [], [F.col("created_at").asc_nulls_last(), F.col("id").asc()], "rank"
     )
     with_cycle = ranked.select("id", F.ceil(F.col("rank") / F.lit(batch)).cast("bigint").alias("cycle"))
     total = with_cycle.agg(F.max("cycle").alias("cycles_total")).first()["cycles_total"] or 0
@@ -137,7 +140,7 @@ def stuck_events(outbox: DataFrame, retries: int = 3, n: int = 10) -> DataFrame:
     return (
         pending(outbox)
         .where(F.col("retry_count") > retries)
-        .orderBy(F.col("retry_count").desc(), F.col("created_at").asc(), F.col("id").asc())
+        .orderBy(F.col("retry_count").desc(), F.col("created_at").asc_nulls_last(), F.col("id").asc())
         .limit(n)
         .select("id", "event_type", "retry_count", "created_at")
     )

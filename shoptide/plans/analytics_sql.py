@@ -196,3 +196,222 @@ SELECT order_id, distinct_products, units, subtotal,
   CAST(CASE WHEN subtotal >= 50000 THEN 0 ELSE 3000 END AS DECIMAL(20,2)) AS shipping,
   CAST(subtotal + CASE WHEN subtotal >= 50000 THEN 0 ELSE 3000 END AS DECIMAL(20,2)) AS total
 FROM carts"""
+
+_ORDER_COLS = """id, user_id, total_amount, status, shipping_address, timezone('UTC', created_at) AS created_at,
+  timezone('UTC', updated_at) AS updated_at, timezone('UTC', deleted_at) AS deleted_at"""
+
+SCAN_SHOP_ORDERS = f"SELECT {_ORDER_COLS} FROM shop_orders"
+
+GET_ORDERS = """
+SELECT id, id AS order_id, user_id, total_amount, status, nullif(shipping_address, '') AS shipping_address,
+  timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at,
+  timezone('UTC', deleted_at) AS deleted_at
+FROM shop_orders WHERE id IN (SELECT order_id FROM delete_requests)"""
+
+USER_ORDERS = """
+SELECT user_id, id AS order_id, timezone('UTC', created_at) AS created_at, status, total_amount,
+  timezone('UTC', deleted_at) AS deleted_at,
+  CAST(row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC NULLS LAST, id ASC) AS INTEGER) AS rank
+FROM shop_orders"""
+
+_PRODUCT_COLS = """id, name, description, price, category, image_url, is_active,
+  timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at"""
+
+LIST_PRODUCTS = f"SELECT {_PRODUCT_COLS} FROM products WHERE is_active AND deleted_at IS NULL"
+
+GET_PRODUCTS = f"""SELECT {_PRODUCT_COLS} FROM products
+WHERE deleted_at IS NULL AND id IN (SELECT product_id FROM order_items)"""
+
+_USER_COLS = "id, email, name, phone, timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at"
+
+LIST_USERS = f"SELECT {_USER_COLS} FROM users WHERE deleted_at IS NULL"
+
+GET_USERS = f"SELECT {_USER_COLS} FROM users WHERE deleted_at IS NULL AND id IN (SELECT user_id FROM shop_orders)"
+
+PENDING_OUTBOX = """
+SELECT id, aggregate_id, event_type, timezone('UTC', created_at) AS created_at,
+  CAST(row_number() OVER (ORDER BY created_at, id) AS INTEGER) AS rank
+FROM outbox WHERE processed = false ORDER BY created_at, id LIMIT 100"""
+
+STUCK_OUTBOX_EVENTS = """
+SELECT id, event_type, retry_count, timezone('UTC', created_at) AS created_at FROM outbox
+WHERE processed = false AND retry_count > 3 ORDER BY retry_count DESC, created_at, id LIMIT 10"""
+
+REPLAY_OUTBOX = """
+SELECT id, event_type, CASE WHEN event_type IN ('OrderCreated', 'OrderDeleted') THEN false ELSE processed END AS processed,
+  timezone('UTC', processed_at) AS processed_at, retry_count
+FROM outbox"""
+
+MARK_OUTBOX_PROCESSED = """
+SELECT id,
+  CASE WHEN processed = false AND id % 2 = 0 THEN true ELSE processed END AS processed,
+  CASE WHEN processed = false AND id % 2 = 0 THEN TIMESTAMP '2024-03-31 12:30:00'
+       ELSE timezone('UTC', processed_at) END AS processed_at,
+  CAST(CASE WHEN processed = false AND id % 2 = 1 THEN coalesce(retry_count, 0) + 1 ELSE retry_count END AS INTEGER) AS retry_count
+FROM outbox"""
+
+PURGE_OUTBOX = """
+SELECT id, timezone('UTC', processed_at) AS processed_at FROM outbox
+WHERE processed = true AND processed_at < TIMESTAMPTZ '2024-03-24 12:30:00+00'
+ORDER BY processed_at, id LIMIT 1000"""
+
+OUTBOX_RELAY_CYCLES = """
+WITH ranked AS (SELECT id, row_number() OVER (ORDER BY created_at, id) AS rnk FROM outbox WHERE processed = false)
+SELECT id, CAST(ceil(rnk / 100.0) AS BIGINT) AS cycle, CAST(max(ceil(rnk / 100.0)) OVER () AS BIGINT) AS cycles_total
+FROM ranked"""
+
+ORDER_STATE = f"""WITH {_LATEST}
+SELECT order_id, user_id, timezone('UTC', order_date) AS order_date, status, event_type, is_deleted, version,
+  timezone('UTC', deleted_at) AS deleted_at
+FROM latest WHERE order_id IN (SELECT order_id FROM delete_requests)"""
+
+_EXPIRED = """
+expired AS (
+  SELECT order_id, user_id, order_date FROM latest
+  WHERE is_deleted = 1 AND deleted_at IS NOT NULL AND deleted_at + INTERVAL 7 DAY <= TIMESTAMPTZ '2024-03-31 12:30:00+00')
+"""
+
+EXPIRE_TOMBSTONES = f"""WITH {_LATEST}, {_EXPIRED}
+SELECT {_FACT_COLS} FROM orders_analytics l
+WHERE NOT EXISTS (SELECT 1 FROM expired e
+  WHERE e.order_id = l.order_id AND e.user_id = l.user_id AND e.order_date = l.order_date)"""
+
+COMPACT_FACT_LOG = f"""WITH {_LATEST}, {_EXPIRED}
+SELECT {_FACT_COLS} FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM expired e
+  WHERE e.order_id = l.order_id AND e.user_id = l.user_id AND e.order_date = l.order_date)"""
+
+DROP_LOG_MONTHS = f"""SELECT {_FACT_COLS} FROM orders_analytics
+WHERE strftime(timezone('UTC', order_date), '%Y-%m') NOT IN ('2023-10', '2023-11')"""
+
+LATEST_ROWS = f"""SELECT {_FACT_COLS} FROM orders_analytics
+ORDER BY created_at DESC, version DESC, order_id ASC, is_deleted DESC LIMIT 10"""
+
+DAILY_SALES_RANGE = f"""WITH {_LATEST}
+SELECT * FROM daily WHERE order_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
+
+HOURLY_SALES_LATEST = f"WITH {_LATEST} SELECT * FROM hourly ORDER BY order_hour DESC LIMIT 24"
+
+STATUS_DISTRIBUTION = f"""WITH {_LATEST},
+status_daily AS (
+  SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_date, status, count(*) AS order_count,
+    CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_amount
+  FROM active GROUP BY 1, 2)
+SELECT * FROM status_daily WHERE order_date BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'"""
+
+STATUS_TOTALS = f"""WITH {_LATEST}
+SELECT status, count(*) AS count FROM active
+WHERE CAST(timezone('UTC', order_date) AS DATE) >= DATE '2024-03-01' GROUP BY 1"""
+
+REVENUE_TREND = f"WITH {_LATEST} SELECT order_date AS time, total_revenue AS revenue FROM daily WHERE order_date >= DATE '2024-03-01'"
+
+ORDER_TREND = f"WITH {_LATEST} SELECT order_date AS time, order_count AS orders FROM daily WHERE order_date >= DATE '2024-03-01'"
+
+HOURLY_REVENUE_24H = f"""WITH {_LATEST}
+SELECT order_hour AS time, total_revenue AS revenue FROM hourly WHERE order_hour >= {_DAY}"""
+
+PERIOD_AOV = f"""WITH {_LATEST}
+SELECT avg(avg_order_value) AS aov, CAST(sum(total_revenue) AS DOUBLE) / sum(order_count) AS weighted_aov
+FROM daily WHERE order_date >= DATE '2024-03-01'"""
+
+PERIOD_CUSTOMERS = f"""WITH {_LATEST}
+SELECT
+  CAST(coalesce((SELECT sum(unique_customers) FROM daily WHERE order_date >= DATE '2024-03-01'), 0) AS BIGINT) AS customers,
+  CAST((SELECT count(DISTINCT user_id) FROM net
+        WHERE CAST(timezone('UTC', order_date) AS DATE) >= DATE '2024-03-01') AS BIGINT) AS distinct_customers"""
+
+SERIES_SUMMARY = f"""WITH {_LATEST},
+series AS (
+  SELECT date_trunc('minute', timezone('UTC', order_date)) AS time, count(*) AS orders FROM active
+  WHERE timezone('UTC', order_date) >= {_HOUR} GROUP BY 1)
+SELECT arg_max(orders, time) AS last, avg(orders) AS mean, max(orders) AS max,
+  CAST(coalesce(sum(orders), 0) AS BIGINT) AS total
+FROM series"""
+
+MERGE_PARTIAL_ROLLUPS = """
+WITH parts AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS batch, CAST(timezone('UTC', order_date) AS DATE) AS order_date,
+    count(*) AS order_count, sum(total_amount) AS total_revenue
+  FROM orders_analytics
+  WHERE is_deleted = 0 AND (status IS NULL OR status NOT IN ('cancelled', 'refunded'))
+  GROUP BY 1, 2)
+SELECT order_date, CAST(sum(order_count) AS BIGINT) AS order_count,
+  CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue,
+  CAST(sum(total_revenue) AS DOUBLE) / sum(order_count) AS avg_order_value
+FROM parts GROUP BY 1"""
+
+PRODUCT_SALES = f"""WITH {_LATEST}
+SELECT i.id AS item_id, CAST(timezone('UTC', a.order_date) AS DATE) AS order_date, a.order_id, i.product_id,
+  p.name AS product_name, i.quantity, i.price, CAST(i.price * i.quantity AS DECIMAL(20,2)) AS revenue
+FROM order_items i JOIN active a ON a.order_id = i.order_id JOIN products p ON p.id = i.product_id"""
+
+TOP_PRODUCTS = f"""WITH {_LATEST},
+sales AS (
+  SELECT CAST(timezone('UTC', a.order_date) AS DATE) AS order_date, p.name AS product_name, i.quantity,
+    i.price * i.quantity AS revenue
+  FROM order_items i JOIN active a ON a.order_id = i.order_id JOIN products p ON p.id = i.product_id)
+SELECT product_name, CAST(sum(quantity) AS BIGINT) AS total_sold, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue
+FROM sales WHERE order_date >= DATE '2024-03-24'
+GROUP BY 1 ORDER BY total_revenue DESC, product_name ASC LIMIT 10"""
+
+ROLLUP_ROW_COUNTS = f"""WITH {_LATEST}
+SELECT 'daily' AS rollup, count(*) AS row_count FROM daily
+UNION ALL SELECT 'hourly', count(*) FROM hourly
+UNION ALL SELECT 'user', count(*) FROM (SELECT DISTINCT user_id, user_email, CAST(timezone('UTC', order_date) AS DATE) FROM active)
+UNION ALL SELECT 'status', count(*) FROM (SELECT DISTINCT CAST(timezone('UTC', order_date) AS DATE), status FROM active)"""
+
+ROLLUP_TOTALS = f"""WITH {_LATEST}
+SELECT 'daily' AS source, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS orders,
+  CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(20,2)) AS revenue FROM daily
+UNION ALL SELECT 'hourly', CAST(coalesce(sum(order_count), 0) AS BIGINT),
+  CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(20,2)) FROM hourly
+UNION ALL SELECT 'user', count(*), CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) FROM active
+UNION ALL SELECT 'status', count(*), CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) FROM active
+UNION ALL SELECT 'active', count(*), CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) FROM active"""
+
+RECONCILE_COUNTS = f"""WITH {_LATEST}
+SELECT
+  (SELECT count(DISTINCT id) FROM shop_orders) AS source_orders,
+  (SELECT count(DISTINCT order_id) FROM orders_analytics) AS log_orders,
+  (SELECT count(DISTINCT id) FROM shop_orders WHERE id NOT IN (SELECT order_id FROM orders_analytics)) AS missing_in_log,
+  (SELECT count(DISTINCT order_id) FROM orders_analytics WHERE order_id NOT IN (SELECT id FROM shop_orders)) AS missing_in_source,
+  (SELECT count(DISTINCT id) FROM shop_orders WHERE deleted_at IS NULL) AS source_active,
+  (SELECT count(DISTINCT order_id) FROM active) AS log_active"""
+
+SOFT_DELETE_ORDERS = """
+WITH reqs AS (SELECT DISTINCT request_id, received_at, order_id, admin_id FROM delete_requests),
+eligible AS (
+  SELECT r.order_id, r.request_id FROM reqs r JOIN shop_orders o ON o.id = r.order_id
+  WHERE r.admin_id IS NOT NULL AND r.admin_id <> '' AND o.deleted_at IS NULL),
+accepted AS (SELECT DISTINCT order_id FROM eligible)
+SELECT id, user_id, total_amount, status, shipping_address, timezone('UTC', created_at) AS created_at,
+  CASE WHEN id IN (SELECT order_id FROM accepted) THEN TIMESTAMP '2024-03-31 12:30:00' ELSE timezone('UTC', updated_at) END AS updated_at,
+  CASE WHEN id IN (SELECT order_id FROM accepted) THEN TIMESTAMP '2024-03-31 12:30:00' ELSE timezone('UTC', deleted_at) END AS deleted_at
+FROM shop_orders"""
+
+PROCESS_DELETE_REQUESTS = """
+WITH reqs AS (SELECT DISTINCT request_id, received_at, order_id, admin_id FROM delete_requests),
+judged AS (
+  SELECT r.*, o.id IS NOT NULL AS known, o.deleted_at IS NOT NULL AS was_deleted,
+    (r.admin_id IS NOT NULL AND r.admin_id <> '' AND o.id IS NOT NULL AND o.deleted_at IS NULL) AS eligible
+  FROM reqs r LEFT JOIN shop_orders o ON o.id = r.order_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY NOT eligible, received_at, request_id) AS n FROM judged)
+SELECT request_id, order_id,
+  eligible AND n = 1 AS accepted,
+  CASE WHEN admin_id IS NULL OR admin_id = '' THEN 'missing admin'
+       WHEN NOT known THEN 'unknown order'
+       WHEN was_deleted OR n > 1 THEN 'already deleted' END AS reason,
+  CASE WHEN eligible AND n = 1 THEN TIMESTAMP '2024-03-31 12:30:00' END AS deleted_at
+FROM ranked"""
+
+DISCOUNTED_DAILY_SALES = f"""WITH {_LATEST},
+parts AS (
+  SELECT order_date, total_amount,
+    CASE WHEN CAST(timezone('UTC', order_date) AS DATE) >= DATE '2024-03-01'
+         THEN round(total_amount * 0.05, 2) ELSE 0 END AS discount
+  FROM active)
+SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_date, count(*) AS order_count,
+  CAST(sum(total_amount - discount) AS DECIMAL(20,2)) AS total_revenue,
+  CAST(sum(total_amount - discount) AS DOUBLE) / count(*) AS avg_order_value
+FROM parts GROUP BY 1"""
