@@ -95,7 +95,11 @@ def route(outbox: DataFrame) -> DataFrame:
 
 
 def with_event_time(messages: DataFrame, sent_at: _dt.datetime | None = None) -> DataFrame:
-    """Add the ``event-time`` header (send time as ISO text) to messages."""
+    """Add the ``event-time`` header (send time as ISO text) to messages.
+
+    ``headers`` holds one (key, value) entry with the UTF-8 bytes of the
+    time, as the broker's header list does; ``event_time`` keeps the text.
+    """
     header = F.array(
         F.struct(F.lit("event-time").alias("key"), F.lit(iso_millis_text(sent_at)).cast("binary").alias("value"))
     )

@@ -141,8 +141,7 @@ def drop_log_months(spark: SparkSession, base: str) -> DataFrame:
 def export_fact_log_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Back up the whole log as JSON lines, one folder per order month."""
     out = work_dir(prepare(spark), "export")
-    log = _log(spark, base).withColumn("order_month", order_month(F.col("order_date")))
-    sinks.export_jsonl(log, out, ["order_month"])
+    sinks.export_log_jsonl(_log(spark, base), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

@@ -139,12 +139,15 @@ def commit_batch(spark: SparkSession, root: str, batch: str) -> None:
     Readers of :func:`read_committed` ignore batch folders without a
     marker, so the tables a batch touches become visible together.
     """
-    marker = spark.createDataFrame([(batch,)], "batch string")
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_commits/batch={batch}")
+    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_commits/batch={batch}")
+    fs.create(p, True).close()
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    names = list_dirs(spark, f"{root.rstrip('/')}/_commits")
+    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_commits")
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p))
     return [n.split("=", 1)[1] for n in names if n.startswith("batch=")]
 
 
@@ -173,3 +176,34 @@ def run_concurrently(*writes) -> list:
     with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
         futures = [pool.submit(w) for w in writes]
     return [f.result() for f in futures]
+
+
+# ---------------------------------------------------------------- messages
+
+
+def write_messages(messages: DataFrame, target: str | None = None, kafka: dict | None = None, topic: str | None = None) -> None:
+    """Publish keyed JSON messages (columns key, value, optional headers/topic).
+
+    With ``kafka`` options the rows go to the broker through Spark's Kafka
+    sink (``topic`` overrides a ``topic`` column); otherwise they are
+    written as Parquet under ``target``.
+    """
+    cols = [c for c in ("topic", "key", "value", "headers") if c in messages.columns]
+    out = messages.select(*cols)
+    if kafka is not None:
+        writer = out.write.format("kafka").options(**kafka)
+        if topic is not None:
+            writer = writer.option("topic", topic)
+        writer.save()
+        return
+    if target is None:
+        raise ValueError("give a target folder or Kafka options")
+    out.write.mode("append").parquet(target)
+
+
+def export_log_jsonl(log: DataFrame, path: str, month: int | None = None) -> str:
+    """Back up the fact log (or one ``yyyyMM`` month of it) as JSON lines by month."""
+    df = log.withColumn("order_month", order_month(F.col("order_date")))
+    if month is not None:
+        df = df.where(F.col("order_month") == month)
+    return export_jsonl(df, path, ["order_month"])
