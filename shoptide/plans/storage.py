@@ -115,9 +115,7 @@ def compact_fact_log(spark: SparkSession, base: str) -> DataFrame:
     compacted = versions.compact_log(_log(spark, base), AS_OF).withColumn(
         "order_month", order_month(F.col("order_date"))
     )
-    path = sinks.publish_snapshot(
-        compacted.repartition("order_month").sortWithinPartitions("order_date", "order_id"), f"{root}/log", ["order_month"]
-    )
+    path = sinks.publish_snapshot(sinks.clustered_by_month(compacted, "order_date"), f"{root}/log", ["order_month"])
     return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
 
 

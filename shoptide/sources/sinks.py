@@ -52,15 +52,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def append_log(facts: DataFrame, log_path: str, batch: str) -> str:
     """Write one batch of fact rows into the log, partitioned by order month.
 
-    Rows are clustered by key inside each month so Parquet min/max
-    statistics let key and date filters skip row groups.
+    Rows are range-partitioned on (month, order time, order id): a busy
+    month is spread over many tasks instead of one, each task writes one
+    file per month it covers, and rows are sorted inside files so Parquet
+    min/max statistics let time and key filters skip row groups.
     """
     target = f"{log_path.rstrip('/')}/batch={batch}"
     (
-        facts.select(*FACT_COLUMNS)
-        .withColumn("order_month", order_month(F.col("order_date")))
-        .repartition("order_month")
-        .sortWithinPartitions("order_month", "order_date", "order_id")
+        clustered_by_month(facts.select(*FACT_COLUMNS).withColumn("order_month", order_month(F.col("order_date"))), "order_date")
         .write.mode("overwrite")
         .partitionBy("order_month")
         .parquet(target)
@@ -68,6 +67,18 @@ def append_log(facts: DataFrame, log_path: str, batch: str) -> str:
     return target
 
 
+def clustered_by_month(df: DataFrame, time_col: str, key_col: str | None = "order_id") -> DataFrame:
+    """Range-partition rows on (order_month, time[, key]) and sort each partition.
+
+    The range bounds are sampled from the data, so a month holding most of
+    the rows is split across tasks; adaptive execution coalesces the
+    partitions when the data is small.
+    """
+    cols = ["order_month", time_col] + ([key_col] if key_col else [])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
 def read_log(spark: SparkSession, log_path: str, months: list[int] | None = None) -> DataFrame:
     """The fact log as written by :func:`append_log`, 14 columns.
 

@@ -172,8 +172,7 @@ def refresh_months(spark: SparkSession, log: DataFrame, months: list[int], rollu
                 "order_month",
             )
             (
-                df.unionByName(markers)
-                .repartition("order_month")
+                sinks.clustered_by_month(df.unionByName(markers), time_col, None)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("order_month")
