@@ -33,9 +33,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("ARRAY"), F.lit(False))
-
 
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
@@ -46,14 +43,6 @@ def is_number(v: Column) -> Column:
     return F.coalesce(k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL"), F.lit(False))
 
 
-def is_json_null(v: Column) -> Column:
-    """True for an absent member or an explicit JSON null."""
-    return v.isNull() | F.coalesce(kind(v) == "VOID", F.lit(False))
-
-
-def as_string(v: Column) -> Column:
-    """The member's text when it is a JSON string, else null."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
 def as_decimal(v: Column, precision: int = 38, scale: int = 10) -> Column:
@@ -63,15 +52,6 @@ def as_decimal(v: Column, precision: int = 38, scale: int = 10) -> Column:
     )
 
 
-def as_whole(v: Column) -> Column:
-    """A whole number (or a string reading as one) as bigint; else null."""
-    d = as_decimal(v, 38, 9)
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
-
-
-def as_instant(v: Column) -> Column:
-    """An ISO-8601 string read as a UTC timestamp (milliseconds kept)."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string").try_cast("timestamp"))
 
 
 def object_keys(text: Column) -> Column:

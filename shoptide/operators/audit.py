@@ -16,8 +16,6 @@ from shoptide.config import DB_COLLATION, ORDER_STATUSES, PAYMENT_METHODS, PAYME
 from shoptide.functions.timefn import as_utc, ts_lit
 from shoptide.operators.rollups import REVENUE
 
-BREACH_DDL = "table_name string, rule string, column_name string, row_id string"
-
 NOT_NULL = {
     "users": ["email", "password_hash", "name"],
     "products": ["name", "price"],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.config import CONFIRMED_STATUSES
-from shoptide.functions.timefn import as_utc, date_lit, days_before, hours_before, ts_lit, today
+from shoptide.functions.timefn import date_lit, days_before, hours_before, ts_lit, today
 from shoptide.operators.rollups import REVENUE, average
 
 # ---------------------------------------------------------------- API reads
@@ -306,7 +306,3 @@ def newest_log_rows(log: DataFrame, n: int = 10) -> DataFrame:
         ],
         n,
     )
-
-
-def as_of_lit(as_of=None):
-    return ts_lit(as_utc(as_of))

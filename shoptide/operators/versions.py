@@ -69,8 +69,13 @@ def compact_log(log: DataFrame, as_of: _dt.datetime | None = None, days: int = T
 
 
 def drop_months(log: DataFrame, months: list[int]) -> DataFrame:
-    """Log rows whose ``order_date`` month (``yyyyMM``) is not listed."""
-    return log.where(~order_month(F.col("order_date")).isin(*months))
+    """Log rows whose ``order_date`` month (``yyyyMM``) is not listed.
+
+    On a stored log the ``order_month`` partition column is used, so the
+    dropped months' folders are never opened.
+    """
+    month = F.col("order_month") if "order_month" in log.columns else order_month(F.col("order_date"))
+    return log.where(~month.isin(*months))
 
 
 def order_state(log: DataFrame, order_ids: DataFrame) -> DataFrame:
@@ -84,8 +89,3 @@ def order_state(log: DataFrame, order_ids: DataFrame) -> DataFrame:
     return latest_versions(asked).select(
         "order_id", "user_id", "order_date", "status", "event_type", "is_deleted", "version", "deleted_at"
     )
-
-
-def with_order_month(log: DataFrame) -> DataFrame:
-    """Add the ``order_month`` partition column used when the log is stored."""
-    return log.withColumn("order_month", order_month(F.col("order_date")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
 from shoptide.operators import audit, lookups, rollups, versions
@@ -103,7 +102,3 @@ def version_census(spark: SparkSession, base: str) -> DataFrame:
 
 def load_freshness(spark: SparkSession, base: str) -> DataFrame:
     return audit.load_freshness(_t(spark, base, "orders_analytics"), AS_OF)
-
-
-def active_order_ids(spark: SparkSession, base: str) -> DataFrame:
-    return versions.active_orders(_t(spark, base, "orders_analytics")).select(F.col("order_id"))

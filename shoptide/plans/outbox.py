@@ -11,7 +11,6 @@ from shoptide.config import AS_OF, ORDER_CREATED, ORDER_DELETED
 from shoptide.operators import outbox as ob
 from shoptide.session import prepare, work_dir
 from shoptide.sources import sinks
-from shoptide.sources.schemas import TABLE_DDL
 from shoptide.sources.tables import read_table
 
 MESSAGE_DDL = "id bigint, topic string, key string, value string, headers array<struct<key:string,value:binary>>, event_time string"
@@ -90,7 +89,3 @@ def relay_outbox_batch(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(prepare(spark), "relay")
     sent = relay_batch(spark, _outbox(spark, base), f"{out}/topic", out, "0")
     return sent.select("id", "topic", "key", "value", "event_time")
-
-
-def read_outbox_snapshot(spark: SparkSession, store: str) -> DataFrame:
-    return sinks.read_snapshot(spark, f"{store.rstrip('/')}/outbox", TABLE_DDL["outbox"])

@@ -20,10 +20,6 @@ from shoptide.sources import sinks
 from shoptide.sources.schemas import FACT_COLUMNS, TABLE_DDL
 from shoptide.sources.tables import read_table
 
-ROLLUP_DDL = (
-    "rollup string, bucket timestamp, user_id string, user_email string, status string, "
-    "order_count bigint, revenue decimal(20,2), avg_order_value double, unique_customers bigint"
-)
 DAILY_DDL = "order_date date, order_count bigint, total_revenue decimal(20,2), avg_order_value double, unique_customers bigint"
 HOURLY_DDL = "order_hour timestamp, order_count bigint, total_revenue decimal(20,2), avg_order_value double"
 USER_DDL = "user_id string, user_email string, order_date date, order_count bigint, total_spent decimal(20,2), avg_order_value double"
@@ -131,7 +127,7 @@ def drop_log_months(spark: SparkSession, base: str) -> DataFrame:
         _log(spark, base).withColumn("order_month", order_month(F.col("order_date"))), f"{root}/log", ["order_month"]
     )
     log = spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(stored)
-    kept = log.where(~F.col("order_month").isin(202310, 202311))
+    kept = versions.drop_months(log, [202310, 202311])
     path = sinks.publish_snapshot(kept, f"{root}/log", ["order_month"])
     return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
 

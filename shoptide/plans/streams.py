@@ -73,6 +73,8 @@ def stream_relay_outbox(spark: SparkSession, base: str) -> DataFrame:
             sent_at=AS_OF,
         )
     )
+    marked = jobs.apply_marks(spark, read_table(spark, base, "outbox"), f"{out}/marks")
+    sinks.publish_snapshot(marked, f"{out}/outbox")
     sent = spark.read.parquet(f"{out}/topic")
     return sent.select("id", "topic", "key", "value").dropDuplicates(["id"])
 

@@ -69,10 +69,6 @@ FACT_COLUMNS = [
 # Key of the versioned log; the highest version per key is current.
 FACT_KEY = ["order_id", "user_id", "order_date"]
 
-# Columns of a broker message as the relay writes them.
-MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "headers", "timestamp"]
-
-
 def schema(name: str) -> StructType:
     """The declared StructType of a table."""
     return StructType.fromDDL(TABLE_DDL[name])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.sources.schemas import TABLE_DDL, schema
+from shoptide.sources.schemas import schema
 
 
 def table_path(base: str, name: str) -> str:
@@ -59,7 +59,3 @@ def read_jdbc(
 def scan_shop_orders(spark: SparkSession, base: str) -> DataFrame:
     """The operational orders table, all eight columns as declared."""
     return read_table(spark, base, "shop_orders")
-
-
-def known_tables() -> list[str]:
-    return sorted(TABLE_DDL)

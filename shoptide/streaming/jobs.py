@@ -56,6 +56,22 @@ def start_relay(
 RELAY_TRIGGER = {"processingTime": RELAY_INTERVAL}
 
 
+def apply_marks(spark: SparkSession, outbox_rows: DataFrame, marks_path: str) -> DataFrame:
+    """The outbox with every id the relay recorded as sent flagged processed.
+
+    Marks of a replayed batch repeat ids with the same send time; one mark
+    per id is kept.
+    """
+    marks = spark.read.parquet(marks_path).groupBy("id").agg(F.min("processed_at").alias("sent_at"))
+    return (
+        outbox_rows.join(marks, on="id", how="left")
+        .withColumn("processed", F.when(F.col("sent_at").isNotNull(), F.lit(True)).otherwise(F.col("processed")))
+        .withColumn("processed_at", F.coalesce(F.col("sent_at"), F.col("processed_at")))
+        .drop("sent_at")
+        .select(*outbox_rows.columns)
+    )
+
+
 # --------------------------------------------------------------- consumer
 
 

@@ -6,7 +6,6 @@ All ids, emails and payloads below are made up for the tests.
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
