@@ -61,6 +61,7 @@ def append_log(facts: DataFrame, log_path: str, batch: str) -> str:
     (
         clustered_by_month(facts.select(*FACT_COLUMNS).withColumn("order_month", order_month(F.col("order_date"))), "order_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("order_month")
         .parquet(target)
     )
@@ -92,8 +93,8 @@ def read_log(spark: SparkSession, log_path: str, months: list[int] | None = None
 
 
 def write_rows(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Write a result folder in overwrite mode (used for per-batch outputs)."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write a result folder, replacing it whole (used for per-batch outputs)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -132,8 +133,11 @@ def read_snapshot(spark: SparkSession, root: str, ddl: str | None = None) -> Dat
 
 def export_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write one JSON object per row; nulls are written as JSON null."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "false").option(
-        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    writer = (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

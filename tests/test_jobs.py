@@ -58,3 +58,12 @@ def test_rebuild_publishes_new_snapshots(spark, data_dir):
     assert first["daily"] != second["daily"]
     assert sinks.current_snapshot(spark, f"{root}/daily") == second["daily"]
     assert storage.read_rollups(spark, root)["daily"].count() == 0
+
+
+def test_retried_batch_replaces_every_month_it_wrote(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="retry-")
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "orders_analytics")
+    sinks.append_log(log, f"{out}/log", "1")
+    march = log.where(F.month("order_date") == 3)
+    sinks.append_log(march, f"{out}/log", "1")
+    assert_same_rows(sinks.read_log(spark, f"{out}/log").collect(), march.collect())
