@@ -415,3 +415,73 @@ SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_date, count(*) AS orde
   CAST(sum(total_amount - discount) AS DECIMAL(20,2)) AS total_revenue,
   CAST(sum(total_amount - discount) AS DOUBLE) / count(*) AS avg_order_value
 FROM parts GROUP BY 1"""
+
+# Text matched as the shop database compares it: case, accents and trailing
+# spaces ignored.
+_FOLD = "lower(strip_accents(rtrim({})))"
+
+USERS_BY_EMAIL = f"""SELECT {_USER_COLS} FROM users
+WHERE deleted_at IS NULL AND {_FOLD.format('email')} IN (SELECT {_FOLD.format('user_email')} FROM orders_analytics)"""
+
+PRODUCTS_BY_CATEGORY = f"""SELECT id, name, price, category, is_active, timezone('UTC', created_at) AS created_at FROM products
+WHERE is_active AND deleted_at IS NULL AND {_FOLD.format('category')} = 'home & kitchen'
+ORDER BY {_FOLD.format('name')}, id"""
+
+CONSTRAINT_VIOLATIONS = f"""
+SELECT 'users' AS table_name, 'not_null' AS rule, c AS column_name, id AS row_id FROM users,
+  (VALUES ('email'), ('password_hash'), ('name')) v(c)
+  WHERE (c = 'email' AND email IS NULL) OR (c = 'password_hash' AND password_hash IS NULL) OR (c = 'name' AND name IS NULL)
+UNION ALL SELECT 'products', 'not_null', c, id FROM products, (VALUES ('name'), ('price')) v(c)
+  WHERE (c = 'name' AND name IS NULL) OR (c = 'price' AND price IS NULL)
+UNION ALL SELECT 'inventory', 'not_null', c, id FROM inventory, (VALUES ('product_id'), ('quantity'), ('reserved')) v(c)
+  WHERE (c = 'product_id' AND product_id IS NULL) OR (c = 'quantity' AND quantity IS NULL) OR (c = 'reserved' AND reserved IS NULL)
+UNION ALL SELECT 'shop_orders', 'not_null', c, id FROM shop_orders,
+  (VALUES ('user_id'), ('total_amount'), ('shipping_address')) v(c)
+  WHERE (c = 'user_id' AND user_id IS NULL) OR (c = 'total_amount' AND total_amount IS NULL)
+    OR (c = 'shipping_address' AND shipping_address IS NULL)
+UNION ALL SELECT 'order_items', 'not_null', c, CAST(id AS VARCHAR) FROM order_items,
+  (VALUES ('order_id'), ('product_id'), ('quantity'), ('price')) v(c)
+  WHERE (c = 'order_id' AND order_id IS NULL) OR (c = 'product_id' AND product_id IS NULL)
+    OR (c = 'quantity' AND quantity IS NULL) OR (c = 'price' AND price IS NULL)
+UNION ALL SELECT 'payments', 'not_null', c, id FROM payments, (VALUES ('order_id'), ('amount'), ('method')) v(c)
+  WHERE (c = 'order_id' AND order_id IS NULL) OR (c = 'amount' AND amount IS NULL) OR (c = 'method' AND method IS NULL)
+UNION ALL SELECT 'outbox', 'not_null', c, CAST(id AS VARCHAR) FROM outbox,
+  (VALUES ('aggregate_id'), ('aggregate_type'), ('event_type'), ('payload')) v(c)
+  WHERE (c = 'aggregate_id' AND aggregate_id IS NULL) OR (c = 'aggregate_type' AND aggregate_type IS NULL)
+    OR (c = 'event_type' AND event_type IS NULL) OR (c = 'payload' AND payload IS NULL)
+UNION ALL SELECT 'users', 'primary_key', 'id', id FROM users WHERE id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'products', 'primary_key', 'id', id FROM products
+  WHERE id IN (SELECT id FROM products GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'inventory', 'primary_key', 'id', id FROM inventory
+  WHERE id IN (SELECT id FROM inventory GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'shop_orders', 'primary_key', 'id', id FROM shop_orders
+  WHERE id IN (SELECT id FROM shop_orders GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'order_items', 'primary_key', 'id', CAST(id AS VARCHAR) FROM order_items
+  WHERE id IN (SELECT id FROM order_items GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'payments', 'primary_key', 'id', id FROM payments
+  WHERE id IN (SELECT id FROM payments GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'outbox', 'primary_key', 'id', CAST(id AS VARCHAR) FROM outbox
+  WHERE id IN (SELECT id FROM outbox GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'users', 'unique', 'email', id FROM users
+  WHERE {_FOLD.format('email')} IN (SELECT {_FOLD.format('email')} FROM users WHERE email IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'inventory', 'unique', 'product_id', id FROM inventory
+  WHERE product_id IN (SELECT product_id FROM inventory WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'shop_orders', 'enum', 'status', id FROM shop_orders WHERE status NOT IN
+  ('PENDING', 'PAYMENT_PROCESSING', 'PAYMENT_CONFIRMED', 'PREPARING', 'SHIPPED', 'DELIVERED', 'CANCELLED', 'REFUNDED')
+UNION ALL SELECT 'payments', 'enum', 'status', id FROM payments
+  WHERE status NOT IN ('PENDING', 'PROCESSING', 'COMPLETED', 'FAILED', 'REFUNDED')
+UNION ALL SELECT 'payments', 'enum', 'method', id FROM payments
+  WHERE method NOT IN ('CREDIT_CARD', 'DEBIT_CARD', 'BANK_TRANSFER', 'PAYPAL', 'CASH')
+UNION ALL SELECT 'shop_orders', 'foreign_key', 'user_id', id FROM shop_orders s
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.id = s.user_id)
+UNION ALL SELECT 'order_items', 'foreign_key', 'order_id', CAST(id AS VARCHAR) FROM order_items i
+  WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = i.order_id)
+UNION ALL SELECT 'payments', 'foreign_key', 'order_id', id FROM payments p
+  WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = p.order_id)
+UNION ALL SELECT 'order_items', 'foreign_key', 'product_id', CAST(id AS VARCHAR) FROM order_items i
+  WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = i.product_id)
+UNION ALL SELECT 'inventory', 'foreign_key', 'product_id', id FROM inventory i
+  WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = i.product_id)
+UNION ALL SELECT 'order_items', 'positive', 'quantity', CAST(id AS VARCHAR) FROM order_items WHERE quantity <= 0
+"""
