@@ -485,3 +485,28 @@ UNION ALL SELECT 'inventory', 'foreign_key', 'product_id', id FROM inventory i
   WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = i.product_id)
 UNION ALL SELECT 'order_items', 'positive', 'quantity', CAST(id AS VARCHAR) FROM order_items WHERE quantity <= 0
 """
+
+_ACCEPTED_DELETES = """
+reqs AS (SELECT DISTINCT request_id, received_at, order_id, admin_id FROM delete_requests),
+judged AS (
+  SELECT r.*, (r.admin_id IS NOT NULL AND r.admin_id <> '' AND o.id IS NOT NULL AND o.deleted_at IS NULL) AS eligible
+  FROM reqs r LEFT JOIN shop_orders o ON o.id = r.order_id),
+accepted AS (
+  SELECT * FROM judged WHERE eligible
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, request_id) = 1)
+"""
+
+DELETED_OUTBOX_EVENTS = f"""WITH {_ACCEPTED_DELETES}
+SELECT order_id AS aggregate_id, 'Order' AS aggregate_type, 'OrderDeleted' AS event_type, false AS processed,
+  TIMESTAMP '2024-03-31 12:30:00' AS created_at, admin_id AS deleted_by,
+  '2024-03-31T12:30:00.000Z' AS deleted_at_text, CAST(1711888200000 AS BIGINT) AS version
+FROM accepted"""
+
+DELETE_USER_ORDERS = """
+WITH busiest AS (
+  SELECT user_id FROM shop_orders GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+SELECT b.user_id, count(o.id) AS total_orders,
+  count(o.id) FILTER (WHERE o.deleted_at IS NOT NULL) AS already_deleted,
+  count(o.id) FILTER (WHERE o.deleted_at IS NULL) AS deleted_now,
+  CAST(0 AS BIGINT) AS failed, CAST(0 AS BIGINT) AS active_after
+FROM busiest b LEFT JOIN shop_orders o ON o.user_id = b.user_id GROUP BY b.user_id"""

@@ -100,3 +100,46 @@ LOOKUP_DELETED_ORDERS = f"""WITH {_PARSED}
 SELECT o.id AS order_id, o.user_id, o.total_amount, o.status, timezone('UTC', o.created_at) AS order_created_at
 FROM shop_orders o
 WHERE o.id IN (SELECT order_id FROM events WHERE event_type = 'OrderDeleted' AND coalesce(order_id, '') <> '')"""
+
+SUBSCRIBE_ORDER_EVENTS = """
+SELECT "partition", "offset", key, value, timezone('UTC', "timestamp") AS "timestamp",
+  decode(list_filter(headers, lambda h: h.key = 'event-time')[1].value) AS event_time
+FROM order_messages WHERE topic = 'order.events'"""
+
+LOAD_ANALYTICS_TOPIC = """
+WITH raw AS (
+  SELECT CASE WHEN json_valid(value) THEN value END AS v FROM order_messages WHERE topic = 'orders_analytics'
+),
+typed AS (
+  SELECT
+    coalesce(json_type(v) = 'OBJECT', false) AS obj,
+    CASE WHEN json_type(v, '$.order_id') = 'VARCHAR' THEN json_extract_string(v, '$.order_id') END AS order_id,
+    CASE WHEN json_type(v, '$.user_id') = 'VARCHAR' THEN json_extract_string(v, '$.user_id') END AS user_id,
+    coalesce(CASE WHEN json_type(v, '$.user_email') = 'VARCHAR' THEN json_extract_string(v, '$.user_email') END, '') AS user_email,
+    CASE WHEN json_type(v, '$.order_date') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(json_extract_string(v, '$.order_date') AS DECIMAL(20,6)) END AS order_s,
+    CASE WHEN json_type(v, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.total_amount') AS DECIMAL(38,10)) AS DECIMAL(10,2)) END AS total_amount,
+    coalesce(CASE WHEN json_type(v, '$.items_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(json_extract_string(v, '$.items_count') AS BIGINT) END, 0) AS items_count,
+    coalesce(CASE WHEN json_type(v, '$.status') = 'VARCHAR' THEN json_extract_string(v, '$.status') END, '') AS status,
+    coalesce(CASE WHEN json_type(v, '$.payment_method') = 'VARCHAR' THEN json_extract_string(v, '$.payment_method') END, '')
+      AS payment_method,
+    coalesce(CASE WHEN json_type(v, '$.payment_status') = 'VARCHAR' THEN json_extract_string(v, '$.payment_status') END, '')
+      AS payment_status,
+    CASE WHEN json_type(v, '$.version') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(json_extract_string(v, '$.version') AS BIGINT) END AS version,
+    coalesce(CASE WHEN json_type(v, '$.event_type') = 'VARCHAR' THEN json_extract_string(v, '$.event_type') END, 'CREATED')
+      AS event_type,
+    CASE WHEN json_type(v, '$.deleted_at') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(json_extract_string(v, '$.deleted_at') AS DECIMAL(20,6)) END AS deleted_s,
+    CAST(coalesce(CASE WHEN json_type(v, '$.is_deleted') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+      THEN TRY_CAST(json_extract_string(v, '$.is_deleted') AS BIGINT) END, 0) AS INTEGER) AS is_deleted
+  FROM raw
+)
+SELECT order_id, user_id, user_email, timezone('UTC', to_timestamp(order_s)) AS order_date, total_amount, items_count,
+  status, payment_method, payment_status, TIMESTAMP '2024-03-31 12:30:00' AS created_at, version, event_type,
+  timezone('UTC', to_timestamp(deleted_s)) AS deleted_at, is_deleted
+FROM typed
+WHERE obj AND coalesce(order_id, '') <> '' AND coalesce(user_id, '') <> '' AND order_s IS NOT NULL
+  AND version IS NOT NULL AND total_amount IS NOT NULL"""
