@@ -510,3 +510,24 @@ SELECT b.user_id, count(o.id) AS total_orders,
   count(o.id) FILTER (WHERE o.deleted_at IS NULL) AS deleted_now,
   CAST(0 AS BIGINT) AS failed, CAST(0 AS BIGINT) AS active_after
 FROM busiest b LEFT JOIN shop_orders o ON o.user_id = b.user_id GROUP BY b.user_id"""
+
+RECENT_ORDERS = f"""WITH {_LATEST}
+SELECT order_id, user_email, timezone('UTC', order_date) AS order_date, total_amount, items_count, status,
+  payment_method, payment_status
+FROM active WHERE timezone('UTC', order_date) >= {_HOUR}
+ORDER BY order_date DESC, order_id ASC, user_id ASC LIMIT 50"""
+
+REBUILD_ROLLUPS = f"""WITH {_LATEST},
+user_daily AS (
+  SELECT user_id, user_email, CAST(timezone('UTC', order_date) AS DATE) AS d, count(*) AS order_count,
+    CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue, CAST(sum(total_amount) AS DOUBLE) / count(*) AS aov
+  FROM active GROUP BY 1, 2, 3),
+status_daily AS (
+  SELECT CAST(timezone('UTC', order_date) AS DATE) AS d, status, count(*) AS order_count,
+    CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+  FROM active GROUP BY 1, 2)
+SELECT 'daily' AS rollup, CAST(order_date AS TIMESTAMP) AS bucket, NULL AS user_id, NULL AS user_email, NULL AS status,
+  order_count, total_revenue AS revenue, avg_order_value, unique_customers FROM daily
+UNION ALL SELECT 'hourly', order_hour, NULL, NULL, NULL, order_count, total_revenue, avg_order_value, NULL FROM hourly
+UNION ALL SELECT 'user', CAST(d AS TIMESTAMP), user_id, user_email, NULL, order_count, revenue, aov, NULL FROM user_daily
+UNION ALL SELECT 'status', CAST(d AS TIMESTAMP), NULL, NULL, status, order_count, revenue, NULL, NULL FROM status_daily"""

@@ -95,3 +95,19 @@ SELECT request_id, CAST(position AS INTEGER) AS position,
   CAST(TRY_CAST(json_extract_string(x, '$.quantity') AS DECIMAL(38,10)) AS INTEGER) AS quantity,
   CAST(round(TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS price
 FROM lines"""
+
+CREATED_OUTBOX_EVENTS = f"""WITH {_CHECKED}, {_ACCEPTED}
+SELECT request_id, 'Order' AS aggregate_type, 'OrderCreated' AS event_type, false AS processed, 0 AS retry_count,
+  timezone('UTC', received_at) AS created_at,
+  substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12)
+    AS payload_order_id,
+  user_id AS payload_user_id, CAST(round(amount, 2) AS DECIMAL(10,2)) AS payload_total_amount,
+  CAST(coalesce(len(items), 0) AS INTEGER) AS payload_items_count,
+  CASE lower(CASE WHEN t_status = 'VARCHAR' THEN raw_status END)
+    WHEN 'pending' THEN 'PENDING' WHEN 'processing' THEN 'PREPARING' WHEN 'completed' THEN 'DELIVERED'
+    WHEN 'cancelled' THEN 'CANCELLED' WHEN 'payment_processing' THEN 'PAYMENT_PROCESSING'
+    WHEN 'payment_confirmed' THEN 'PAYMENT_CONFIRMED' WHEN 'preparing' THEN 'PREPARING'
+    WHEN 'shipped' THEN 'SHIPPED' WHEN 'delivered' THEN 'DELIVERED' WHEN 'refunded' THEN 'REFUNDED'
+    ELSE 'PENDING' END AS payload_status,
+  strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS payload_created_at
+FROM ids"""
