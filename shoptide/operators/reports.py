@@ -272,8 +272,11 @@ def top_products(sales: DataFrame, as_of=None, days: int = 7, n: int = 10, by: s
             F.sum("revenue").cast(REVENUE).alias("total_revenue"),
         )
     )
-    rank_col = "total_revenue" if by == "revenue" else "total_sold"
-    return grouped.orderBy(F.col(rank_col).desc(), F.col("product_name").asc()).limit(n)
+    if by == "revenue":
+        order = [F.col("total_revenue").desc(), F.col("product_name").asc()]
+    else:
+        order = [F.col("total_sold").desc(), F.col("total_revenue").desc(), F.col("product_name").asc()]
+    return grouped.orderBy(*order).limit(n)
 
 
 def monthly_sales(daily: DataFrame, as_of=None, months: int = 2) -> DataFrame:

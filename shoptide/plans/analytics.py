@@ -230,5 +230,10 @@ def top_products(spark: SparkSession, base: str) -> DataFrame:
     return reports.top_products(product_sales(spark, base), AS_OF)
 
 
+def top_products_by_quantity(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten product names of the last seven days ranked by units sold."""
+    return reports.top_products(product_sales(spark, base), AS_OF, by="quantity")
+
+
 def monthly_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_sales(_daily(spark, base), AS_OF)

@@ -531,3 +531,12 @@ SELECT 'daily' AS rollup, CAST(order_date AS TIMESTAMP) AS bucket, NULL AS user_
 UNION ALL SELECT 'hourly', order_hour, NULL, NULL, NULL, order_count, total_revenue, avg_order_value, NULL FROM hourly
 UNION ALL SELECT 'user', CAST(d AS TIMESTAMP), user_id, user_email, NULL, order_count, revenue, aov, NULL FROM user_daily
 UNION ALL SELECT 'status', CAST(d AS TIMESTAMP), NULL, NULL, status, order_count, revenue, NULL, NULL FROM status_daily"""
+
+TOP_PRODUCTS_BY_QUANTITY = f"""WITH {_LATEST},
+sales AS (
+  SELECT CAST(timezone('UTC', a.order_date) AS DATE) AS order_date, p.name AS product_name, i.quantity,
+    i.price * i.quantity AS revenue
+  FROM order_items i JOIN active a ON a.order_id = i.order_id JOIN products p ON p.id = i.product_id)
+SELECT product_name, CAST(sum(quantity) AS BIGINT) AS total_sold, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue
+FROM sales WHERE order_date >= DATE '2024-03-24'
+GROUP BY 1 ORDER BY total_sold DESC, total_revenue DESC, product_name ASC LIMIT 10"""
