@@ -101,7 +101,7 @@ def expire_tombstones(spark: SparkSession, base: str) -> DataFrame:
     """Retention: the log without expired orders, published as a new snapshot."""
     root = work_dir(prepare(spark), "retention")
     kept = versions.expire_tombstones(_log(spark, base), AS_OF).withColumn("order_month", order_month(F.col("order_date")))
-    path = sinks.publish_snapshot(kept, f"{root}/log", ["order_month"])
+    path = sinks.publish_snapshot(sinks.clustered_by_month(kept, "order_date"), f"{root}/log", ["order_month"])
     return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
 
 
@@ -124,7 +124,9 @@ def drop_log_months(spark: SparkSession, base: str) -> DataFrame:
     """
     root = work_dir(prepare(spark), "months")
     stored = sinks.publish_snapshot(
-        _log(spark, base).withColumn("order_month", order_month(F.col("order_date"))), f"{root}/log", ["order_month"]
+        sinks.clustered_by_month(_log(spark, base).withColumn("order_month", order_month(F.col("order_date"))), "order_date"),
+        f"{root}/log",
+        ["order_month"],
     )
     log = spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(stored)
     kept = versions.drop_months(log, [202310, 202311])

@@ -15,6 +15,7 @@ Plain Parquet has no transactions, so two conventions make writes safe:
 
 from __future__ import annotations
 
+import datetime as _dt
 import time
 import uuid
 
@@ -80,15 +81,23 @@ def clustered_by_month(df: DataFrame, time_col: str, key_col: str | None = "orde
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
-def read_log(spark: SparkSession, log_path: str, months: list[int] | None = None) -> DataFrame:
+def read_log(
+    spark: SparkSession, log_path: str, months: list[int] | None = None, since: _dt.datetime | None = None
+) -> DataFrame:
     """The fact log as written by :func:`append_log`, 14 columns.
 
-    A ``months`` list becomes a filter on the partition column, which
-    prunes whole folders before any file is opened.
+    A ``months`` list, or a ``since`` instant (orders placed at or after
+    it), becomes a filter on the partition column, which prunes whole
+    month folders before any file is opened.  All versions of an order
+    share its ``order_date``, so merging versions after this filter is
+    exact for the orders it keeps.
     """
     df = spark.read.schema(LOG_DDL).option("basePath", log_path).parquet(log_path)
     if months is not None:
         df = df.where(F.col("order_month").isin(*months))
+    if since is not None:
+        moment = since.astimezone(_dt.timezone.utc) if since.tzinfo else since
+        df = df.where(F.col("order_month") >= moment.year * 100 + moment.month)
     return df.select(*FACT_COLUMNS)
 
 
@@ -221,4 +230,4 @@ def export_log_jsonl(log: DataFrame, path: str, month: int | None = None) -> str
     df = log.withColumn("order_month", order_month(F.col("order_date")))
     if month is not None:
         df = df.where(F.col("order_month") == month)
-    return export_jsonl(df, path, ["order_month"])
+    return export_jsonl(clustered_by_month(df, "order_date"), path, ["order_month"])

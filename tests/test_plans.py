@@ -48,3 +48,23 @@ def test_month_bound_prunes_log_partitions(spark, data_dir):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(order_month" in plan and "202403" in plan
     assert df.where(F.month("order_date") != 3).count() == 0
+
+
+def test_time_bound_prunes_months_and_keeps_merge_exact(spark, data_dir):
+    import datetime as dt
+
+    from shoptide.operators import versions
+
+    out = tempfile.mkdtemp(prefix="plan-since-")
+    base = os.path.join(data_dir, "odd")
+    log = read_table(spark, base, "orders_analytics")
+    sinks.append_log(log, f"{out}/log", "1")
+    since = dt.datetime(2024, 3, 30, 12, 30, tzinfo=dt.timezone.utc)
+    pruned = sinks.read_log(spark, f"{out}/log", since=since)
+    assert "PartitionFilters: [isnotnull(order_month" in _plan(pruned)
+    bound = F.col("order_date") >= F.lit("2024-03-30 12:30:00").cast("timestamp")
+    got = versions.active_orders(pruned).where(bound).collect()
+    expected = versions.active_orders(log).where(bound).collect()
+    from helpers import assert_same_rows
+
+    assert_same_rows(got, expected)
