@@ -33,7 +33,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
-
 def is_string(v: Column) -> Column:
     return F.coalesce(kind(v) == "STRING", F.lit(False))
 
@@ -43,8 +42,6 @@ def is_number(v: Column) -> Column:
     return F.coalesce(k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL"), F.lit(False))
 
 
-
-
 def as_decimal(v: Column, precision: int = 38, scale: int = 10) -> Column:
     """A number, or a string that reads as one, as a decimal; else null."""
     return F.when(
@@ -52,8 +49,6 @@ def as_decimal(v: Column, precision: int = 38, scale: int = 10) -> Column:
     )
 
 
-
-
 def object_keys(text: Column) -> Column:
     """Member names of a JSON object given as text (null for non-objects)."""
     return F.json_object_keys(text)

@@ -58,4 +58,3 @@ def rank_within(
     return joined.withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
     ).drop("_pid", "_pos", "_first", "_before")
-
