@@ -67,3 +67,38 @@ def test_retried_batch_replaces_every_month_it_wrote(spark, data_dir):
     march = log.where(F.month("order_date") == 3)
     sinks.append_log(march, f"{out}/log", "1")
     assert_same_rows(sinks.read_log(spark, f"{out}/log").collect(), march.collect())
+
+
+def test_intake_report_matches_created_orders(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    report = {r.request_id: r for r in intake_jobs.intake_order_requests(spark, base).collect()}
+    created = {r.request_id: r for r in intake_jobs.create_orders(spark, base).collect()}
+    events = {r.request_id: r for r in intake_jobs.created_outbox_events(spark, base).collect()}
+    valid = {r.request_id: r.valid for r in intake_jobs.validate_order_requests(spark, base).collect()}
+    assert report.keys() == valid.keys()
+    assert {k for k, r in report.items() if r.accepted} == created.keys()
+    for k, r in report.items():
+        if r.accepted:
+            c = created[k]
+            assert (r.order_id, r.user_id, r.total_amount, r.status, r.shipping_address) == (
+                c.order_id, c.user_id, c.total_amount, c.status, c.shipping_address
+            )
+            assert r.items_count == events[k].payload_items_count and r.reason is None
+        else:
+            assert r.reason and r.order_id is None and r.items_count is None
+
+
+def test_backfill_reconciles_against_direct_counts(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from shoptide.plans import streams
+
+    base = os.path.join(data_dir, "sf0.01")
+    shop = pq.read_table(os.path.join(base, "shop_orders.parquet")).to_pylist()
+    log = pq.read_table(os.path.join(base, "orders_analytics.parquet")).to_pylist()
+    row = streams.backfill_existing_orders(spark, base).collect()[0]
+    assert row.source_orders == len({r["id"] for r in shop})
+    assert row.source_active == len({r["id"] for r in shop if r["deleted_at"] is None})
+    assert row.log_orders >= len({r["order_id"] for r in log})
+    replayed = {r["aggregate_id"] for r in pq.read_table(os.path.join(base, "outbox.parquet")).to_pylist()}
+    assert row.missing_in_log == len({r["id"] for r in shop} - {r["order_id"] for r in log} - replayed)
