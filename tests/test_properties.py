@@ -1,4 +1,7 @@
-"""Properties of merge-on-read and the rollups, checked against brute force."""
+"""Properties of merge-on-read and the rollups, checked against brute force.
+
+The generated orders, users and emails are made up for the tests.
+"""
 
 import datetime as dt
 import os

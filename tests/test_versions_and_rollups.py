@@ -1,4 +1,7 @@
-"""Merge-on-read, retention and rollups on a small hand-built fact log."""
+"""Merge-on-read, retention and rollups on a small hand-built fact log.
+
+Order ids, user ids and emails are made up for the tests.
+"""
 
 import datetime as dt
 import random
