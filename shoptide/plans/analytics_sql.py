@@ -241,8 +241,6 @@ REPLAY_OUTBOX = """
 SELECT id, event_type, CASE WHEN event_type IN ('OrderCreated', 'OrderDeleted') THEN false ELSE processed END AS processed,
   timezone('UTC', processed_at) AS processed_at, retry_count
 FROM outbox"""
-
-MARK_OUTBOX_PROCESSED = """
 SELECT id,
   CASE WHEN processed = false AND id % 2 = 0 THEN true ELSE processed END AS processed,
   CASE WHEN processed = false AND id % 2 = 0 THEN TIMESTAMP '2024-03-31 12:30:00'
@@ -405,17 +403,6 @@ SELECT request_id, order_id,
   CASE WHEN eligible AND n = 1 THEN TIMESTAMP '2024-03-31 12:30:00' END AS deleted_at
 FROM ranked"""
 
-DISCOUNTED_DAILY_SALES = f"""WITH {_LATEST},
-parts AS (
-  SELECT order_date, total_amount,
-    CASE WHEN CAST(timezone('UTC', order_date) AS DATE) >= DATE '2024-03-01'
-         THEN round(total_amount * 0.05, 2) ELSE 0 END AS discount
-  FROM active)
-SELECT CAST(timezone('UTC', order_date) AS DATE) AS order_date, count(*) AS order_count,
-  CAST(sum(total_amount - discount) AS DECIMAL(20,2)) AS total_revenue,
-  CAST(sum(total_amount - discount) AS DOUBLE) / count(*) AS avg_order_value
-FROM parts GROUP BY 1"""
-
 # Text matched as the shop database compares it: case, accents and trailing
 # spaces ignored.
 _FOLD = "lower(strip_accents(rtrim({})))"

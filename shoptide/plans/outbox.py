@@ -28,12 +28,6 @@ def route_outbox(spark: SparkSession, base: str) -> DataFrame:
     return ob.route(_outbox(spark, base)).select("id", "topic", "key", "value")
 
 
-def mark_outbox_processed(spark: SparkSession, base: str) -> DataFrame:
-    """One relay attempt where even ids are sent and odd ids fail."""
-    box = _outbox(spark, base)
-    results = ob.pending(box).select("id", (F.col("id") % 2 == 0).alias("success"))
-    return ob.mark_processed(box, results, AS_OF).select("id", "processed", "processed_at", "retry_count")
-
 
 def replay_outbox(spark: SparkSession, base: str) -> DataFrame:
     return ob.replay(_outbox(spark, base), [ORDER_CREATED, ORDER_DELETED]).select(

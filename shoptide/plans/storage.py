@@ -141,21 +141,12 @@ def export_fact_log_jsonl(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
-def discounted_daily_sales(spark: SparkSession, base: str) -> DataFrame:
-    """Daily sales read across a schema change (old files lack the discount).
 
-    Orders before the cut-over are written without ``discount_amount``;
-    later ones with a 5% discount.  Both folders are read as one table with
-    schema merging, so the old files show a null discount, counted as 0.
+def read_evolved(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder whose files were written before and after a schema change.
+
+    Schema merging gives columns added later to the older files as nulls;
+    operators such as ``rollups.discounted_daily_sales`` treat those as
+    defaults.
     """
-    root = work_dir(prepare(spark), "discounts")
-    active = versions.active_orders(_log(spark, base))
-    cut = date_lit(_dt.date(2024, 3, 1))
-    old = active.where(F.to_date("order_date") < cut)
-    new = active.where(F.to_date("order_date") >= cut).withColumn(
-        "discount_amount", F.round(F.col("total_amount") * F.lit(0.05).cast("decimal(3,2)"), 2).cast("decimal(10,2)")
-    )
-    sinks.write_rows(old, f"{root}/sales/part=old")
-    sinks.write_rows(new, f"{root}/sales/part=new")
-    both = spark.read.option("mergeSchema", "true").parquet(f"{root}/sales")
-    return rollups.discounted_daily_sales(both)
+    return spark.read.option("mergeSchema", "true").parquet(path)

@@ -8,6 +8,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from shoptide.operators import reports, rollups, versions
@@ -140,3 +141,16 @@ def test_sketch_estimate_is_close(spark):
     df = spark.createDataFrame(rows, TABLE_DDL["orders_analytics"])
     est = rollups.daily_sales_sketch(df).collect()[0].unique_customers_est
     assert abs(est - 700) / 700 < 0.05
+
+
+def test_discounts_across_a_schema_change(spark, tmp_path):
+    from shoptide.plans.storage import read_evolved
+
+    old = spark.createDataFrame(GOLDEN[:2], TABLE_DDL["orders_analytics"])
+    new = spark.createDataFrame(GOLDEN[8:], TABLE_DDL["orders_analytics"]).withColumn(
+        "discount_amount", F.lit(Decimal("1.00")).cast("decimal(10,2)")
+    )
+    old.write.parquet(str(tmp_path / "sales" / "part=old"))
+    new.write.parquet(str(tmp_path / "sales" / "part=new"))
+    rows = {r.order_date: (r.order_count, r.total_revenue) for r in rollups.discounted_daily_sales(read_evolved(spark, str(tmp_path / "sales"))).collect()}
+    assert rows == {dt.date(2024, 3, 30): (2, Decimal("150.00")), dt.date(2024, 3, 31): (1, Decimal("19.00"))}
