@@ -241,12 +241,6 @@ REPLAY_OUTBOX = """
 SELECT id, event_type, CASE WHEN event_type IN ('OrderCreated', 'OrderDeleted') THEN false ELSE processed END AS processed,
   timezone('UTC', processed_at) AS processed_at, retry_count
 FROM outbox"""
-SELECT id,
-  CASE WHEN processed = false AND id % 2 = 0 THEN true ELSE processed END AS processed,
-  CASE WHEN processed = false AND id % 2 = 0 THEN TIMESTAMP '2024-03-31 12:30:00'
-       ELSE timezone('UTC', processed_at) END AS processed_at,
-  CAST(CASE WHEN processed = false AND id % 2 = 1 THEN coalesce(retry_count, 0) + 1 ELSE retry_count END AS INTEGER) AS retry_count
-FROM outbox"""
 
 PURGE_OUTBOX = """
 SELECT id, timezone('UTC', processed_at) AS processed_at FROM outbox
