@@ -63,6 +63,10 @@ def object_keys(text: Column) -> Column:
 # expressions, which keeps plan construction cheap for wide extractions.
 
 _TYPED = ("string", "decimal", "whole", "instant", "variant")
+
+# Shape of an ISO-8601 instant: a calendar date, a time of day, optional
+# fraction and offset.  Bare numbers or dates are not instants.
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 NUMBER_KIND_SQL = "({k} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR {k} LIKE 'DECIMAL%')"
 
 
@@ -82,7 +86,8 @@ def typed_sql(member_col: str, kind_col: str, t: str) -> str:
             return d
         return f"CASE WHEN ({d}) = floor({d}) THEN try_cast(({d}) AS bigint) END"
     if t == "instant":
-        return f"CASE WHEN {k} = 'STRING' THEN try_cast(try_variant_get({m}, '$', 'string') AS timestamp) END"
+        text = f"try_variant_get({m}, '$', 'string')"
+        return f"CASE WHEN {k} = 'STRING' AND {text} RLIKE '{ISO_INSTANT}' THEN try_cast({text} AS timestamp) END"
     return m
 
 
