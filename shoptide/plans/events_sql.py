@@ -5,6 +5,9 @@ VARIANT-based parsing; tests compare the two.  Times are UTC wall-clock
 values.
 """
 
+# Shape of an ISO-8601 instant: a calendar date and a time of day.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
 # Typed members of every order.events message; a null or empty value is {}.
 _PARSED = """
 raw AS (
@@ -29,8 +32,10 @@ parsed AS (
       THEN TRY_CAST(json_extract_string(v, '$.itemsCount') AS DECIMAL(38,9)) END AS items_dec,
     CASE WHEN is_object AND json_type(v, '$.status') = 'VARCHAR' THEN json_extract_string(v, '$.status') END AS status,
     CASE WHEN is_object AND json_type(v, '$.createdAt') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(v, '$.createdAt'), '__ISO__')
       THEN timezone('UTC', TRY_CAST(json_extract_string(v, '$.createdAt') AS TIMESTAMPTZ)) END AS created_at,
     CASE WHEN is_object AND json_type(v, '$.deletedAt') = 'VARCHAR'
+        AND regexp_matches(json_extract_string(v, '$.deletedAt'), '__ISO__')
       THEN timezone('UTC', TRY_CAST(json_extract_string(v, '$.deletedAt') AS TIMESTAMPTZ)) END AS deleted_at,
     CASE WHEN is_object AND json_type(v, '$.deletedBy') = 'VARCHAR' THEN json_extract_string(v, '$.deletedBy') END AS deleted_by,
     CASE WHEN is_object AND json_type(v, '$.version') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
@@ -58,6 +63,8 @@ checked AS (
 )
 """
 
+_PARSED = _PARSED.replace("__ISO__", _ISO)
+
 PARSE_ORDER_EVENTS = f"""WITH {_PARSED}
 SELECT "partition", "offset", is_object, event_type, order_id, user_id, total_amount, items_count, status,
   created_at, deleted_at, deleted_by, version

@@ -21,7 +21,7 @@ text = st.sampled_from(["", "o1", "o2", "u1", "OrderCreated", "OrderDeleted", "o
 number = st.one_of(st.integers(-3, 2_000_000_000_000), st.sampled_from([1.5, 2.0, 12.345, 1e3, 99999999.99, 123456789012.5]))
 instant = st.sampled_from([
     "2024-03-01T10:00:00.123Z", "2024-03-01T10:00:00Z", "2024-03-01T10:00:00.5+02:00", "2024-03-01 10:00:00",
-    "not a time", "",
+    "2024-03-01", "1000", "not a time", "",
 ])
 value = st.one_of(st.none(), st.booleans(), text, number, instant, number.map(str))
 payload = st.dictionaries(
