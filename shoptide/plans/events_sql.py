@@ -127,21 +127,21 @@ typed AS (
       THEN TRY_CAST(json_extract_string(v, '$.order_date') AS DECIMAL(20,6)) END AS order_s,
     CASE WHEN json_type(v, '$.total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
       THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.total_amount') AS DECIMAL(38,10)) AS DECIMAL(10,2)) END AS total_amount,
-    coalesce(CASE WHEN json_type(v, '$.items_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
-      THEN TRY_CAST(json_extract_string(v, '$.items_count') AS BIGINT) END, 0) AS items_count,
+    coalesce(CASE WHEN json_type(v, '$.items_count') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND TRY_CAST(json_extract_string(v, '$.items_count') AS DECIMAL(38,10)) = floor(TRY_CAST(json_extract_string(v, '$.items_count') AS DECIMAL(38,10)))
+      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.items_count') AS DECIMAL(38,10)) AS BIGINT) END, 0) AS items_count,
     coalesce(CASE WHEN json_type(v, '$.status') = 'VARCHAR' THEN json_extract_string(v, '$.status') END, '') AS status,
     coalesce(CASE WHEN json_type(v, '$.payment_method') = 'VARCHAR' THEN json_extract_string(v, '$.payment_method') END, '')
       AS payment_method,
     coalesce(CASE WHEN json_type(v, '$.payment_status') = 'VARCHAR' THEN json_extract_string(v, '$.payment_status') END, '')
       AS payment_status,
-    CASE WHEN json_type(v, '$.version') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
-      THEN TRY_CAST(json_extract_string(v, '$.version') AS BIGINT) END AS version,
+    CASE WHEN json_type(v, '$.version') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND TRY_CAST(json_extract_string(v, '$.version') AS DECIMAL(38,10)) = floor(TRY_CAST(json_extract_string(v, '$.version') AS DECIMAL(38,10)))
+      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.version') AS DECIMAL(38,10)) AS BIGINT) END AS version,
     coalesce(CASE WHEN json_type(v, '$.event_type') = 'VARCHAR' THEN json_extract_string(v, '$.event_type') END, 'CREATED')
       AS event_type,
     CASE WHEN json_type(v, '$.deleted_at') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
       THEN TRY_CAST(json_extract_string(v, '$.deleted_at') AS DECIMAL(20,6)) END AS deleted_s,
-    CAST(coalesce(CASE WHEN json_type(v, '$.is_deleted') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
-      THEN TRY_CAST(json_extract_string(v, '$.is_deleted') AS BIGINT) END, 0) AS INTEGER) AS is_deleted
+    CAST(coalesce(CASE WHEN json_type(v, '$.is_deleted') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) = floor(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)))
+      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) AS BIGINT) END, 0) AS INTEGER) AS is_deleted
   FROM raw
 )
 SELECT order_id, user_id, user_email, timezone('UTC', to_timestamp(order_s)) AS order_date, total_amount, items_count,
