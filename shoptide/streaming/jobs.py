@@ -29,6 +29,7 @@ def start_relay(
     checkpoint: str,
     trigger: dict | None = None,
     sent_at: _dt.datetime | None = None,
+    kafka: dict | None = None,
 ):
     """Publish each new pending outbox event as a keyed JSON message.
 
@@ -36,8 +37,9 @@ def start_relay(
     the messages under the batch id, then record the sent ids (the marks
     that flag them processed).  A crash between the two writes replays the
     batch from the checkpoint: delivery is at least once, and a replayed
-    batch rewrites the same files.  Use ``{"processingTime": "5 seconds"}``
-    and a per-trigger limit of 100 for the shop's relay cadence.
+    batch rewrites the same files.  With ``kafka`` options the messages go
+    to the broker instead of ``topic_path``.  Use ``RELAY_TRIGGER`` (every
+    5 seconds) and a per-trigger limit of 100 for the shop's relay cadence.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -45,6 +47,14 @@ def start_relay(
         msgs = outbox.with_event_time(outbox.route(outbox.pending(batch)), moment).select(
             "id", "topic", "key", "value", "headers", "event_time"
         )
+        if kafka is not None:
+            msgs = msgs.persist()
+            try:
+                sinks.write_messages(msgs, kafka=kafka)
+                sinks.write_rows(msgs.select("id", F.lit(moment).alias("processed_at")), _batch_dir(marks_path, batch_id))
+            finally:
+                msgs.unpersist()
+            return
         sinks.write_rows(msgs, _batch_dir(topic_path, batch_id))
         sent = batch.sparkSession.read.parquet(_batch_dir(topic_path, batch_id)).select("id")
         sinks.write_rows(sent.withColumn("processed_at", F.lit(moment)), _batch_dir(marks_path, batch_id))
