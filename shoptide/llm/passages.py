@@ -34,7 +34,7 @@ def _windows(rows: pa.Table, window: int) -> dict:
     return {"data": data, "offsets": offsets, "words": words, "doc": doc, "at": at, "names": distinct, "which": which}
 
 
-def _factored(window: int):
+def _factored(window: int, tidy: bool):
     def parse(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return rows.select(["doc_id"]).append_column("kept_text", pa.array([], pa.string())).slice(0, 0)
@@ -53,6 +53,9 @@ def _factored(window: int):
         lost = np.diff(lost)
         text, raw, offsets = [], w["data"].tobytes(), w["offsets"].tolist()
         for k, missing in enumerate(lost.tolist()):
+            if not missing and not tidy:
+                text.append(raw[offsets[k] : offsets[k + 1]])
+                continue
             words = raw[offsets[k] : offsets[k + 1]].split()
             if missing:
                 words = [x for x, out in zip(words, gone[w["words"][k] : w["words"][k + 1]].tolist()) if not out]
@@ -71,7 +74,7 @@ def _factored(window: int):
 
 
 def remove_known_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, block_bytes: int = exchange.BLOCK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, tidy: bool = True, block_bytes: int = exchange.BLOCK_BYTES
 ) -> DataFrame:
     """Drop every word covered by ``window`` words that a document of smaller id holds.
 
@@ -79,7 +82,8 @@ def remove_known_passages(
     compared unchanged; windows are judged on the input, not on what is
     left.  Returns a row per input row: ``doc_id``, ``kept_text`` (the words
     left, joined by one space), ``n_words``, ``n_removed`` and ``carried``, a
-    struct with all other input columns.
+    struct with all other input columns.  Without ``tidy``, texts that lose
+    nothing keep their own white space.
 
     Null text counts as empty.  Rows that share an id never remove each
     other's words; a row without an id loses words to all others and none
@@ -95,4 +99,4 @@ def remove_known_passages(
     asked = exchange.ask(blocks, lambda rows: _windows(rows, window)["names"], count)
     answers = exchange.replies(asked, earlier=True)
     shape = StructType.fromDDL("doc_id long, kept_text string, n_words long, n_removed long").add(blocks.schema["carried"])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_factored(window), shape)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_factored(window, tidy), shape)
