@@ -50,15 +50,16 @@ def _accumulated(queries: np.ndarray, table: np.ndarray) -> np.ndarray:
     width = min(queries.shape[1], table.shape[1])
     most = int(np.abs(queries).max(initial=0)) * int(np.abs(table).max(initial=0)) * max(width, 1)
     kind = np.int32 if most < 2**31 else np.int64
-    queries, scores = queries.astype(kind), np.zeros((len(queries), len(table)), kind)
-    for term in range(width):
-        rows = np.flatnonzero(table[:, term])
-        postings, asked = table[rows, term].astype(kind), np.flatnonzero(queries[:, term])
-        for query in np.split(asked, range(16, len(asked), 16)):
-            if len(rows) == len(table) and len(query) and query[-1] - query[0] + 1 == len(query):
-                scores[query[0] : query[-1] + 1] += queries[query, term][:, None] * postings
-            elif len(query):
-                scores[np.ix_(query, rows)] += queries[query, term][:, None] * postings
+    queries, terms = queries.astype(kind), np.ascontiguousarray(table[:, :width].T.astype(kind))
+    scores = np.zeros((len(queries), len(table)), kind)
+    for low in range(0, len(queries), 16):
+        part, weights = scores[low : low + 16], queries[low : low + 16]
+        for term, postings in enumerate(terms):
+            rows = np.flatnonzero(postings)
+            if 2 * len(rows) > len(postings):
+                part += weights[:, term, None] * postings
+            elif len(rows):
+                part[:, rows] += weights[:, term, None] * postings[rows]
     return scores.astype(np.int64)
 
 
@@ -70,9 +71,9 @@ def _search(k: int):
                 table = np.frombuffer(row["rows"], np.int64).reshape(len(ids), -1)
                 queries = np.frombuffer(row["query_rows"], np.int64).reshape(len(asked), -1)
                 out = []
-                for low in range(0, len(asked), 64):
-                    scores = _accumulated(queries[low : low + 64], table)
-                    for query, score in zip(asked[low : low + 64], scores):
+                for low in range(0, len(asked), 128):
+                    scores = _accumulated(queries[low : low + 128], table)
+                    for query, score in zip(asked[low : low + 128], scores):
                         order = np.flatnonzero(ids != query)
                         if len(order) > k:
                             rank = score[order]
