@@ -81,7 +81,7 @@ def typed_sql(member_col: str, kind_col: str, t: str) -> str:
         return f"CASE WHEN {k} = 'STRING' THEN try_variant_get({m}, '$', 'string') END"
     if t in ("decimal", "whole"):
         num = NUMBER_KIND_SQL.format(k=k)
-        d = f"CASE WHEN {num} OR {k} = 'STRING' THEN try_variant_get({m}, '$', 'decimal(38,10)') END"
+        d = f"CASE WHEN {num} OR {k} = 'STRING' THEN try_variant_get({m}, '$', 'decimal(38,18)') END"
         if t == "decimal":
             return d
         return f"CASE WHEN ({d}) = floor({d}) THEN try_cast(({d}) AS bigint) END"
@@ -95,7 +95,7 @@ def extract(df, v_col: str, fields: list[tuple[str, str, str]], keep_kinds: bool
     """Add typed columns for JSON members of the VARIANT column ``v_col``.
 
     ``fields`` holds ``(output name, member name, type)`` with type one of
-    ``string``, ``decimal`` (numbers and numeric strings, decimal(38,10)),
+    ``string``, ``decimal`` (numbers and numeric strings, decimal(38,18)),
     ``whole`` (whole numbers or such strings, bigint), ``instant``
     (ISO-8601 text) or ``variant`` (the raw member).  With ``keep_kinds``
     each field also gets ``<name>_kind``, its JSON type name.

@@ -56,5 +56,5 @@ def rank_within(
         numbered["*"], offsets["_first"], offsets["_before"]
     )
     return joined.withColumn(
-        name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+        name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_pid", "_pos", "_first", "_before")

@@ -250,7 +250,8 @@ def fact_messages(facts: DataFrame, topic: str = ANALYTICS_TOPIC) -> DataFrame:
 
     Times are epoch seconds, ``version`` epoch milliseconds, the amount a
     JSON number; nulls are written as JSON null, and ``created_at`` (the
-    load time) is left to the sink.
+    load time) is left to the sink.  An ``event-time`` header holds the time
+    of the version as ISO text.
     """
     body = F.struct(
         "order_id",
@@ -267,10 +268,12 @@ def fact_messages(facts: DataFrame, topic: str = ANALYTICS_TOPIC) -> DataFrame:
         F.unix_seconds("deleted_at").alias("deleted_at"),
         "is_deleted",
     )
+    event_time = F.date_format(F.timestamp_millis("version"), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
     return facts.select(
         F.lit(topic).alias("topic"),
         F.col("order_id").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
+        F.array(F.struct(F.lit("event-time").alias("key"), event_time.cast("binary").alias("value"))).alias("headers"),
     )
 
 
@@ -309,8 +312,12 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
     def text(name: str) -> Column:
         return F.coalesce(F.col(f"_{name}"), F.lit(""))
 
+    def in_range(name: str) -> Column:
+        """Whether epoch seconds lie in the years 1 to 9999."""
+        return F.col(name).between(-62_135_596_800, 253_402_300_799)
+
     def seconds(name: str) -> Column:
-        return F.timestamp_seconds(F.col(name).try_cast("decimal(20,6)"))
+        return F.timestamp_seconds(F.when(in_range(name), F.col(name)).try_cast("decimal(20,6)"))
 
     typed = raw.select(
         *messages.columns,
@@ -328,15 +335,17 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
         F.col("_version").alias("version"),
         F.coalesce(F.col("_event_type"), F.lit("CREATED")).alias("event_type"),
         seconds("_deleted_at").alias("deleted_at"),
-        F.coalesce(F.col("_is_deleted"), F.lit(0)).cast("int").alias("is_deleted"),
+        F.coalesce(F.col("_is_deleted"), F.lit(0)).try_cast("int").alias("is_deleted"),
+        (~in_range("_order_date") | ~in_range("_created_s") | ~in_range("_deleted_at")).alias("_no_time"),
     )
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed"))
         .when(_blank(F.col("order_id")) | _blank(F.col("user_id")), F.lit("missing_field"))
+        .when(F.col("_no_time") | F.col("is_deleted").isNull(), F.lit("bad_number"))
         .when(F.col("order_date").isNull() | F.col("version").isNull(), F.lit("missing_field"))
         .when(F.col("total_amount").isNull(), F.lit("bad_amount"))
     )
-    return typed.withColumn("reject_reason", reason).drop("_obj")
+    return typed.withColumn("reject_reason", reason).drop("_obj", "_no_time")
 
 
 def loadable_facts(typed: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def user_orders(orders: DataFrame) -> DataFrame:
     rows = orders.select(
         "user_id", F.col("id").alias("order_id"), "created_at", "status", "total_amount", "deleted_at"
     )
-    return rank_within(rows, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("order_id").asc()], "rank")
+    ranked = rank_within(rows, ["user_id"], [F.col("created_at").desc_nulls_last(), F.col("order_id").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def _live(products: DataFrame) -> DataFrame:

@@ -42,7 +42,10 @@ def check_order_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letter_events(spark: SparkSession, base: str) -> DataFrame:
-    return events.dead_letters(_checked(spark, base))
+    """Write the messages that cannot become facts to their own sink and return what it holds."""
+    letters = events.dead_letters(_checked(spark, base))
+    path = sinks.write_rows(letters, work_dir(spark, "dead-letters"))
+    return spark.read.schema(letters.schema).parquet(path)
 
 
 def enrich_user_email(spark: SparkSession, base: str) -> DataFrame:
@@ -82,7 +85,10 @@ def events_to_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_fact_messages(spark: SparkSession, base: str) -> DataFrame:
-    return events.fact_messages(_facts(spark, base))
+    """Publish the facts to the analytics topic and return the messages as stored."""
+    topic = work_dir(prepare(spark), "analytics-topic")
+    sinks.write_messages(events.fact_messages(_facts(spark, base)), topic)
+    return spark.read.schema("topic string, key string, value string").parquet(topic)
 
 
 def consume(

@@ -92,10 +92,13 @@ def start_consumer(
     dead_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    as_of: _dt.datetime | None = AS_OF,
+    as_of: _dt.datetime | Callable[[], _dt.datetime] | None = AS_OF,
 ):
     """Enrich order events into fact rows and append them to the log.
 
+    ``as_of`` is the load time of the rows; a function, such as one that
+    reads the clock, is called once for every micro-batch.
+
     ``dimensions(spark)`` returns (users, orders, items) and is called for
     every micro-batch, so each batch sees the tables as they are then.
     The batch is parsed and judged once (persisted), then facts go to the
@@ -107,7 +110,7 @@ def start_consumer(
         users, orders, items = dimensions(spark)
         checked = events.check_events(events.parse_events(batch), orders).persist()
         try:
-            facts = events.events_to_facts(checked, orders, items, users, as_of)
+            facts = events.events_to_facts(checked, orders, items, users, as_of() if callable(as_of) else as_of)
             sinks.append_log(facts, log_path, f"{batch_id:012d}")
             sinks.write_rows(events.dead_letters(checked), _batch_dir(dead_path, batch_id))
         finally:
@@ -227,7 +230,7 @@ def start_refresh_rollups(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sinks.append_log(batch, log_path, f"{batch_id:012d}")
-        written = spark.read.parquet(f"{log_path.rstrip('/')}/batch={batch_id:012d}")
+        written = spark.read.schema(sinks.LOG_DDL).parquet(f"{log_path.rstrip('/')}/batch={batch_id:012d}")
         months = [r[0] for r in written.select("order_month").distinct().collect()]
         if months:
             refresh_months(spark, sinks.read_log(spark, log_path, months), sorted(months), rollup_path)
