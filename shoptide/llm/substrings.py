@@ -1,19 +1,16 @@
 """Removing byte strings that occur more than once in a corpus.
 
-A suffix array finds repeats by sorting all suffixes and comparing
-neighbours.  Here it is built only where a repeat can be, and only as deep
-as a repeat must reach:
-
-1. Every string of ``length`` bytes is assigned an anchor, the place of its
-   smallest hash of ``_ANCHOR`` bytes.  Equal strings have equal anchors, so
-   strings whose anchor is found once in the corpus are unique.  The starts
-   that share an anchor form a cell; a cell whose whole surroundings occur
-   twice is repeated throughout.
-2. The other cells, around the ends of repeated passages, are sorted by the
-   difference-cover method: names of sampled triples, names of triples of
-   names and so on, until a name covers enough bytes; a start that is not
-   sampled is named by the bytes before the next sampled one and its name.
-   Equal names at full depth are suffixes that agree in ``length`` bytes.
+Every string of ``length`` bytes is assigned an anchor, the place of its
+smallest hash of ``_ANCHOR`` bytes.  Equal strings have equal anchors, so the
+starts that share an anchor form a cell, and cells are compared first:
+
+1. a cell whose anchor is found once in the corpus holds no repeat;
+2. a cell whose whole surroundings are found twice is repeated throughout;
+3. in the other cells, around the ends of repeated passages, each start is
+   named by a hash of its ``length`` bytes and looked up on its own.
+
+Most of a corpus is settled in the first two steps, which move one or two
+names for some seventy bytes of text.
 """
 
 from __future__ import annotations
@@ -113,7 +110,7 @@ def _sort_cells(rows: pa.Table, length: int, answers: np.ndarray | None) -> dict
     return out
 
 
-def _suffix_names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+def _string_names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return span_hashes(data, starts, starts + length)
 
 
@@ -146,7 +143,7 @@ def remove_repeated_bytes(
         if not rows.num_rows:
             return exchange.asked(0, np.zeros(0, np.uint64), 1)
         found = _sort_cells(rows, length, exchange.joined(answers))
-        names = np.unique(_suffix_names(found["data"], found["open"], length))
+        names = np.unique(_string_names(found["data"], found["open"], length))
         return exchange.asked(rows["block"][0].as_py(), names, count)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -154,7 +151,7 @@ def remove_repeated_bytes(
         second = answers.filter(late)
         found = _sort_cells(rows, length, exchange.joined(answers.filter(pa.compute.invert(late))))
         data, offsets = found["data"], found["offsets"]
-        names, which, counts = _counted(_suffix_names(data, found["open"], length))
+        names, which, counts = _counted(_string_names(data, found["open"], length))
         twice = ((exchange.joined(second) > 1) | (counts > 1))[which] if len(names) else np.zeros(0, bool)
         single = found["open"][twice]
         cover = np.zeros(len(data) + 1, np.int64)
