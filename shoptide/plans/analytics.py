@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
+from shoptide.functions.timefn import hours_before
 from shoptide.operators import reports, rollups, versions
 from shoptide.session import prepare
 from shoptide.sources.tables import read_table
@@ -35,6 +36,16 @@ def _hourly(spark: SparkSession, base: str) -> DataFrame:
     return rollups.hourly_sales(_active(spark, base))
 
 
+def _last_day_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Hours that start within the last 24 hours.
+
+    The bound on the order time lets the scan skip older rows; all versions
+    of an order share that time, so the merge stays exact.
+    """
+    recent = _log(spark, base).where(F.col("order_date") >= hours_before(AS_OF, 24))
+    return rollups.hourly_sales(versions.active_orders(recent))
+
+
 # --------------------------------------------------------------- log reads
 
 
@@ -157,7 +168,7 @@ def status_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_revenue_24h(spark: SparkSession, base: str) -> DataFrame:
-    return reports.hourly_revenue(_hourly(spark, base), AS_OF)
+    return reports.hourly_revenue(_last_day_hourly(spark, base), AS_OF)
 
 
 def top_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -223,7 +234,7 @@ def today_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hour_of_day_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.hour_of_day_trend(_hourly(spark, base), AS_OF)
+    return reports.hour_of_day_trend(_last_day_hourly(spark, base), AS_OF)
 
 
 def top_products(spark: SparkSession, base: str) -> DataFrame:

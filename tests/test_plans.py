@@ -68,3 +68,9 @@ def test_time_bound_prunes_months_and_keeps_merge_exact(spark, data_dir):
     from helpers import assert_same_rows
 
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("job", ["hourly_revenue_24h", "hour_of_day_trend"])
+def test_hourly_panels_filter_order_time_in_the_scan(spark, data_dir, job):
+    plan = _plan(getattr(analytics, job)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(order_date," in plan
