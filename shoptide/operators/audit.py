@@ -57,6 +57,23 @@ def _shared(df: DataFrame, key: Column) -> DataFrame:
     return k.join(dup.select("_k"), on="_k", how="left_semi").drop("_k")
 
 
+#: Most rows that one array of repeated keys stands for.
+_REPEATS = 100_000
+
+
+def _repeated_keys(df: DataFrame) -> DataFrame:
+    """The ``id`` of every row whose id occurs more than once, once for each such row.
+
+    The id is all that a breach reports, so the rows are counted and the id is
+    repeated that often, without going back to the table.  A key of very many
+    rows is repeated in steps, never as one long array.
+    """
+    counts = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    steps = counts.select("id", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_REPEATS))).alias("_from"))
+    left = F.least(F.col("_n") - F.col("_from"), F.lit(_REPEATS)).cast("int")
+    return steps.select(F.explode(F.array_repeat("id", left)).alias("id"))
+
+
 def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
     """All single-row rules of one table in one scan: one output row per breach."""
     labels = F.array(
@@ -75,8 +92,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per breach of a key, not-null, unique, enum, foreign-key or quantity rule.
 
     Rules that look at one row at a time (not-null, enum, positive quantity)
-    are evaluated together in one scan per table; key, unique and foreign-key
-    rules are aggregations and anti joins.
+    are evaluated together in one scan per table; repeated keys are counted,
+    and unique and foreign-key rules are semi and anti joins.
     """
     parts: list[DataFrame] = []
     for table, cols in NOT_NULL.items():
@@ -90,7 +107,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             rules.append(("positive", "quantity", F.coalesce(F.col("quantity") <= 0, F.lit(False))))
         parts.append(_row_rules(tables[table], table, rules))
     for table in NOT_NULL:
-        parts.append(_breach(_shared(tables[table], F.col("id")), table, "primary_key", "id"))
+        parts.append(_breach(_repeated_keys(tables[table]), table, "primary_key", "id"))
     users = tables["users"]
     parts.append(_breach(_shared(users, F.collate(F.col("email"), DB_COLLATION)), "users", "unique", "email"))
     inv = tables["inventory"]
