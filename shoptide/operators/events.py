@@ -81,16 +81,13 @@ def parse_events(messages: DataFrame, topic: str = ORDER_EVENTS_TOPIC) -> DataFr
     )
 
 
-def check_events(parsed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``problem``: the first rule a parsed event breaks, else null.
+def check_fields(parsed: DataFrame) -> DataFrame:
+    """Add ``problem``: the first rule the event itself breaks, else null.
 
     Rules: not a JSON object (``malformed``); event type other than the two
     known ones (``unknown_type``); a required field missing or empty
-    (``missing_field``); a delete of an order the orders table does not
-    hold (``unknown_order``; soft-deleted orders are known).
+    (``missing_field``).
     """
-    known = orders.select(F.col("id").alias("_known_id")).distinct()
-    joined = parsed.join(known, parsed["order_id"] == known["_known_id"], "left")
     created = F.col("event_type") == ORDER_CREATED
     deleted = F.col("event_type") == ORDER_DELETED
     create_missing = (
@@ -106,9 +103,32 @@ def check_events(parsed: DataFrame, orders: DataFrame) -> DataFrame:
         .when(F.col("event_type").isNull() | ~(created | deleted), F.lit("unknown_type"))
         .when(created & create_missing, F.lit("missing_field"))
         .when(deleted & delete_missing, F.lit("missing_field"))
-        .when(deleted & F.col("_known_id").isNull(), F.lit("unknown_order"))
     )
-    return joined.withColumn("problem", problem).drop("_known_id")
+    return parsed.withColumn("problem", problem)
+
+
+def check_orders(judged: DataFrame, orders: DataFrame) -> DataFrame:
+    """Set the problem of deletes that name no stored order to ``unknown_order``.
+
+    Soft-deleted orders are known.  Only deletes are looked up, and the orders
+    are narrowed to the ids they name first, so creates never meet the orders
+    table.
+    """
+    is_delete = F.col("event_type") == ORDER_DELETED
+    named = judged.where(is_delete).select("order_id").distinct()
+    known = orders.select(F.col("id").alias("order_id")).join(named, "order_id", "left_semi").distinct()
+    asks = is_delete & F.col("problem").isNull()
+    found = judged.where(asks).join(known.withColumn("_known", F.lit(True)), "order_id", "left")
+    answered = found.withColumn("problem", F.when(F.col("_known").isNull(), F.lit("unknown_order")))
+    return judged.where(~asks).unionByName(answered.select(*judged.columns))
+
+
+def check_events(parsed: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``problem``: the first rule a parsed event breaks, else null.
+
+    The rules of :func:`check_fields`, then that of :func:`check_orders`.
+    """
+    return check_orders(check_fields(parsed), orders)
 
 
 def dead_letters(checked: DataFrame) -> DataFrame:
@@ -159,7 +179,11 @@ def lookup_deleted_orders(parsed: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def created_facts(checked: DataFrame, users: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Fact rows of valid ``OrderCreated`` events; repeats give repeated rows."""
+    """Fact rows of valid ``OrderCreated`` events; repeats give repeated rows.
+
+    Creates need no look at the orders, so events judged by
+    :func:`check_fields` alone give the same rows.
+    """
     good = checked.where((F.col("event_type") == ORDER_CREATED) & F.col("problem").isNull()).select(
         "order_id",
         "user_id",
@@ -199,6 +223,8 @@ def tombstone_facts(
     The order's user, amount, status and creation second come from the
     orders table, so the tombstone carries the same version key as the
     order's create.  Line counts are computed only for the deleted orders.
+    Deletes of unknown orders find no row there, so events judged by
+    :func:`check_fields` alone give the same rows.
     """
     good = checked.where((F.col("event_type") == ORDER_DELETED) & F.col("problem").isNull()).select(
         "order_id", "version", floor_second(F.col("deleted_at")).alias("deleted_at")

@@ -18,14 +18,17 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(prepare(spark), base, "order_messages")
 
 
+def _judged(spark: SparkSession, base: str) -> DataFrame:
+    return events.check_fields(events.parse_events(_messages(spark, base)))
+
+
 def _checked(spark: SparkSession, base: str) -> DataFrame:
-    parsed = events.parse_events(_messages(spark, base))
-    return events.check_events(parsed, read_table(spark, base, "shop_orders"))
+    return events.check_orders(_judged(spark, base), read_table(spark, base, "shop_orders"))
 
 
 def _facts(spark: SparkSession, base: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     return events.events_to_facts(
-        _checked(spark, base),
+        _judged(spark, base),
         read_table(spark, base, "shop_orders"),
         read_table(spark, base, "order_items"),
         read_table(spark, base, "users"),
@@ -67,12 +70,12 @@ def count_order_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def created_facts(spark: SparkSession, base: str) -> DataFrame:
-    return events.created_facts(_checked(spark, base), read_table(spark, base, "users"), AS_OF)
+    return events.created_facts(_judged(spark, base), read_table(spark, base, "users"), AS_OF)
 
 
 def tombstone_facts(spark: SparkSession, base: str) -> DataFrame:
     return events.tombstone_facts(
-        _checked(spark, base),
+        _judged(spark, base),
         read_table(spark, base, "shop_orders"),
         read_table(spark, base, "order_items"),
         read_table(spark, base, "users"),
@@ -108,15 +111,16 @@ def consume(
     read them; each output is written under the batch label, so a retry of
     the same batch replaces its own files.
     """
-    checked = events.check_events(events.parse_events(messages), orders).persist()
+    judged = events.check_fields(events.parse_events(messages)).persist()
     try:
-        facts = events.events_to_facts(checked, orders, items, users, as_of)
+        facts = events.events_to_facts(judged, orders, items, users, as_of)
+        letters = events.dead_letters(events.check_orders(judged, orders))
         sinks.run_concurrently(
             lambda: sinks.append_log(facts, log_path, batch),
-            lambda: sinks.write_rows(events.dead_letters(checked), f"{dead_path.rstrip('/')}/batch={batch}"),
+            lambda: sinks.write_rows(letters, f"{dead_path.rstrip('/')}/batch={batch}"),
         )
     finally:
-        checked.unpersist()
+        judged.unpersist()
 
 
 def consume_order_events(spark: SparkSession, base: str) -> DataFrame:

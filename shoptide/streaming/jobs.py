@@ -108,13 +108,14 @@ def start_consumer(
     def consume(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         users, orders, items = dimensions(spark)
-        checked = events.check_events(events.parse_events(batch), orders).persist()
+        judged = events.check_fields(events.parse_events(batch)).persist()
         try:
-            facts = events.events_to_facts(checked, orders, items, users, as_of() if callable(as_of) else as_of)
+            facts = events.events_to_facts(judged, orders, items, users, as_of() if callable(as_of) else as_of)
             sinks.append_log(facts, log_path, f"{batch_id:012d}")
-            sinks.write_rows(events.dead_letters(checked), _batch_dir(dead_path, batch_id))
+            letters = events.dead_letters(events.check_orders(judged, orders))
+            sinks.write_rows(letters, _batch_dir(dead_path, batch_id))
         finally:
-            checked.unpersist()
+            judged.unpersist()
 
     writer = message_stream.writeStream.foreachBatch(consume).option("checkpointLocation", checkpoint)
     return run(writer, trigger)
