@@ -4,6 +4,10 @@ Each function takes a session and the folder holding the tables, reads
 the fact log (and whatever else it needs) under declared schemas, and
 returns a lazy DataFrame.  All of them read current orders through
 ``active_orders``, except the panels that deliberately show raw log rows.
+
+Reports over daily, hourly, user or status figures read the rollups published
+in the folder that ``spark.shoptide.rollups`` names; without that setting they
+compute them from the log.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from shoptide.config import AS_OF
 from shoptide.functions.timefn import hours_before
 from shoptide.operators import reports, rollups, versions
+from shoptide.plans import storage
 from shoptide.session import prepare
 from shoptide.sources.tables import read_table
 
@@ -28,12 +33,26 @@ def _active(spark: SparkSession, base: str) -> DataFrame:
     return versions.active_orders(_log(spark, base))
 
 
-def _daily(spark: SparkSession, base: str, policy: str = "net") -> DataFrame:
-    return rollups.daily_sales(_active(spark, base), policy)
+def _rollup(spark: SparkSession, base: str, name: str, compute) -> DataFrame:
+    """A published rollup, or the same figures computed from the current orders."""
+    root = storage.rollup_root(prepare(spark))
+    return storage.read_rollup(spark, root, name) if root else compute(_active(spark, base))
+
+
+def _daily(spark: SparkSession, base: str) -> DataFrame:
+    return _rollup(spark, base, "daily", rollups.daily_sales)
 
 
 def _hourly(spark: SparkSession, base: str) -> DataFrame:
-    return rollups.hourly_sales(_active(spark, base))
+    return _rollup(spark, base, "hourly", rollups.hourly_sales)
+
+
+def _user_daily(spark: SparkSession, base: str) -> DataFrame:
+    return _rollup(spark, base, "user", rollups.user_daily)
+
+
+def _status_daily(spark: SparkSession, base: str) -> DataFrame:
+    return _rollup(spark, base, "status", rollups.status_daily)
 
 
 def _last_day_hourly(spark: SparkSession, base: str) -> DataFrame:
@@ -42,6 +61,8 @@ def _last_day_hourly(spark: SparkSession, base: str) -> DataFrame:
     The bound on the order time lets the scan skip older rows; all versions
     of an order share that time, so the merge stays exact.
     """
+    if storage.rollup_root(prepare(spark)):
+        return _hourly(spark, base)
     recent = _log(spark, base).where(F.col("order_date") >= hours_before(AS_OF, 24))
     return rollups.hourly_sales(versions.active_orders(recent))
 
@@ -70,15 +91,15 @@ def latest_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_sales_net(spark: SparkSession, base: str) -> DataFrame:
-    return _daily(spark, base, "net")
+    return rollups.daily_sales(_active(spark, base), "net")
 
 
 def daily_sales_literal(spark: SparkSession, base: str) -> DataFrame:
-    return _daily(spark, base, "literal")
+    return rollups.daily_sales(_active(spark, base), "literal")
 
 
 def daily_sales_confirmed(spark: SparkSession, base: str) -> DataFrame:
-    return _daily(spark, base, "confirmed")
+    return rollups.daily_sales(_active(spark, base), "confirmed")
 
 
 def daily_customers_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +109,7 @@ def daily_customers_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_sales(spark: SparkSession, base: str) -> DataFrame:
-    return _hourly(spark, base)
+    return rollups.hourly_sales(_active(spark, base))
 
 
 def user_daily_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +151,7 @@ def hourly_sales_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, base: str) -> DataFrame:
     return reports.get_status_distribution(
-        rollups.status_daily(_active(spark, base)), _dt.date(2024, 3, 25), _dt.date(2024, 3, 31)
+        _status_daily(spark, base), _dt.date(2024, 3, 25), _dt.date(2024, 3, 31)
     )
 
 
@@ -164,7 +185,7 @@ def order_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def status_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.status_totals(rollups.status_daily(_active(spark, base)), AS_OF)
+    return reports.status_totals(_status_daily(spark, base), AS_OF)
 
 
 def hourly_revenue_24h(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +193,7 @@ def hourly_revenue_24h(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_customers(rollups.user_daily(_active(spark, base)), AS_OF)
+    return reports.top_customers(_user_daily(spark, base), AS_OF)
 
 
 # ------------------------------------------------------------- live panels

@@ -1,7 +1,7 @@
 """Jobs that rewrite stored data: rollup rebuild, retention, compaction, export.
 
-Every rewrite goes to a new snapshot folder (see ``shoptide.sources.sinks``);
-inputs are never overwritten while they are read.
+Every rewrite goes to a new folder (see ``shoptide.sources.sinks``); inputs are
+never overwritten while they are read.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
-from shoptide.functions.timefn import date_lit, order_month
 from shoptide.operators import rollups, versions
 from shoptide.session import prepare, work_dir
 from shoptide.sources import sinks
-from shoptide.sources.schemas import FACT_COLUMNS, TABLE_DDL
 from shoptide.sources.tables import read_table
 
 DAILY_DDL = "order_date date, order_count bigint, total_revenue decimal(20,2), avg_order_value double, unique_customers bigint"
@@ -41,6 +39,7 @@ def rebuild(spark: SparkSession, log: DataFrame, root: str) -> dict[str, str]:
     """
     active = versions.active_orders(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        active.count()
         tables = {
             "daily": rollups.daily_sales(active, "net"),
             "hourly": rollups.hourly_sales(active, "net"),
@@ -56,9 +55,20 @@ def rebuild(spark: SparkSession, log: DataFrame, root: str) -> dict[str, str]:
         active.unpersist()
 
 
+ROLLUP_DDL = {"daily": DAILY_DDL, "hourly": HOURLY_DDL, "user": USER_DDL, "status": STATUS_DDL}
+
+
+def read_rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return sinks.read_snapshot(spark, f"{root.rstrip('/')}/{name}", ROLLUP_DDL[name])
+
+
 def read_rollups(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    ddl = {"daily": DAILY_DDL, "hourly": HOURLY_DDL, "user": USER_DDL, "status": STATUS_DDL}
-    return {name: sinks.read_snapshot(spark, f"{root.rstrip('/')}/{name}", d) for name, d in ddl.items()}
+    return {name: read_rollup(spark, root, name) for name in ROLLUP_DDL}
+
+
+def rollup_root(spark: SparkSession) -> str | None:
+    """Folder of the published rollups that reports read, from ``spark.shoptide.rollups``."""
+    return spark.conf.get("spark.shoptide.rollups", None)
 
 
 def tagged_rollups(r: dict[str, DataFrame]) -> DataFrame:
@@ -92,46 +102,69 @@ def tagged_rollups(r: dict[str, DataFrame]) -> DataFrame:
 
 
 def rebuild_rollups(spark: SparkSession, base: str) -> DataFrame:
-    root = work_dir(prepare(spark), "rollups")
+    """Recompute the four rollups and publish them where reports look for them, if that is set."""
+    root = rollup_root(prepare(spark)) or work_dir(spark, "rollups")
     rebuild(spark, _log(spark, base), root)
     return tagged_rollups(read_rollups(spark, root))
 
 
+def rewrite_months(
+    spark: SparkSession, log_path: str, months: list[int], as_of: _dt.datetime = AS_OF, rewrite=versions.compact_log
+) -> None:
+    """Compact months of a stored log while other jobs keep appending to it.
+
+    What ``rewrite`` (``versions.compact_log`` or ``versions.expire_tombstones``)
+    keeps of the months becomes one new batch, which stands for all batches
+    finished so far.  All versions of an order lie in one month, so months can
+    be rewritten by themselves.  Batches that arrive meanwhile are untouched.
+    """
+    old, label = sinks.written_batches(spark, log_path), sinks.merged_label()
+    sinks.append_log(rewrite(sinks.read_log(spark, log_path, months, batches=old), as_of), log_path, label)
+    sinks.replace_batches(spark, log_path, old, label, months)
+
+
+def drop_stored_months(spark: SparkSession, log_path: str, months: list[int]) -> None:
+    """Drop whole order months from a stored log; no rows are read or written."""
+    sinks.replace_batches(spark, log_path, sinks.written_batches(spark, log_path), None, months)
+
+
+def _store(spark: SparkSession, log: DataFrame, label: str) -> str:
+    """Load rows into a new stored log and return its folder."""
+    path = f"{work_dir(spark, label)}/log"
+    sinks.append_log(log, path, "0")
+    return path
+
+
+def maintain_fact_log(spark: SparkSession, base: str) -> DataFrame:
+    """Compact every month of a stored log that grew by two loads; return its current orders.
+
+    The first load holds the creates, the second the deletes.
+    """
+    log = _log(spark, base)
+    created = F.coalesce(F.col("is_deleted") == 0, F.lit(True))
+    path = _store(spark, log.where(created), "maintained")
+    sinks.append_log(log.where(~created), path, "1")
+    rewrite_months(spark, path, sinks.stored_months(spark, path))
+    return versions.active_orders(sinks.read_log(spark, path))
+
+
 def expire_tombstones(spark: SparkSession, base: str) -> DataFrame:
-    """Retention: the log without expired orders, published as a new snapshot."""
-    root = work_dir(prepare(spark), "retention")
-    kept = versions.expire_tombstones(_log(spark, base), AS_OF).withColumn("order_month", order_month(F.col("order_date")))
-    path = sinks.publish_snapshot(sinks.clustered_by_month(kept, "order_date"), f"{root}/log", ["order_month"])
-    return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
+    """Retention: a new stored log without expired orders; see ``rewrite_months`` for one in use."""
+    log = _log(spark, base)
+    return sinks.read_log(spark, _store(spark, versions.expire_tombstones(log, AS_OF), "retention"))
 
 
 def compact_fact_log(spark: SparkSession, base: str) -> DataFrame:
-    """Compaction: one current row per live key, written month by month."""
-    root = work_dir(prepare(spark), "compaction")
-    compacted = versions.compact_log(_log(spark, base), AS_OF).withColumn(
-        "order_month", order_month(F.col("order_date"))
-    )
-    path = sinks.publish_snapshot(sinks.clustered_by_month(compacted, "order_date"), f"{root}/log", ["order_month"])
-    return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
+    """Compaction: a new stored log with one row per live key; see ``rewrite_months`` for one in use."""
+    log = _log(spark, base)
+    return sinks.read_log(spark, _store(spark, versions.compact_log(log, AS_OF), "compaction"))
 
 
 def drop_log_months(spark: SparkSession, base: str) -> DataFrame:
-    """Drop October and November 2023 from a month-partitioned copy of the log.
-
-    The log is stored by ``order_month``; dropping months is a filter on the
-    partition column, so the kept months are read without opening the
-    dropped ones.
-    """
-    root = work_dir(prepare(spark), "months")
-    stored = sinks.publish_snapshot(
-        sinks.clustered_by_month(_log(spark, base).withColumn("order_month", order_month(F.col("order_date"))), "order_date"),
-        f"{root}/log",
-        ["order_month"],
-    )
-    log = spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(stored)
-    kept = versions.drop_months(log, [202310, 202311])
-    path = sinks.publish_snapshot(kept, f"{root}/log", ["order_month"])
-    return spark.read.schema(TABLE_DDL["orders_analytics"] + ", order_month int").parquet(path).select(*FACT_COLUMNS)
+    """Drop October and November 2023 from the stored log without rewriting the other months."""
+    path = _store(spark, _log(spark, base), "months")
+    drop_stored_months(spark, path, [202310, 202311])
+    return sinks.read_log(spark, path)
 
 
 def export_fact_log_jsonl(spark: SparkSession, base: str) -> DataFrame:

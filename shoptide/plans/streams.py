@@ -63,13 +63,16 @@ def stream_order_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_relay_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Relay the pending events in micro-batches of at most 100, without the wait between them."""
     out = work_dir(prepare(spark), "stream-relay")
+    jobs.queue_events(read_table(spark, base, "outbox"), f"{out}/queue")
     _twice(
         lambda: jobs.start_relay(
-            table_stream(spark, table_path(base, "outbox"), "outbox", 1),
+            table_stream(spark, f"{out}/queue", "outbox", 1),
             f"{out}/topic",
             f"{out}/marks",
             f"{out}/checkpoint",
+            trigger={"availableNow": True},
             sent_at=AS_OF,
         )
     )

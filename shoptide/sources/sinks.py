@@ -11,15 +11,21 @@ Plain Parquet has no transactions, so two conventions make writes safe:
   next to the old ones; Spark's commit protocol writes ``_SUCCESS`` last,
   and readers take the newest snapshot that has it.  The input is never
   overwritten while it is read, and readers never see a half-written table.
+
+A stored log is kept small while loads go on: :func:`replace_batches` notes,
+in one small file written last, which batches stop counting in which months
+and which new batch holds their rows instead.  Readers apply these notes as
+filters on the partition columns, so replaced files are not opened.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.timefn import order_month
@@ -47,6 +53,58 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# ----------------------------------------------------- replaced batches
+
+#: Start of the labels of batches that stand for others.  Such a batch counts
+#: only once a note names it.
+_MERGED = "merged-"
+
+
+def merged_label() -> str:
+    """A new label for a batch that is to replace others."""
+    return f"{_MERGED}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def written_batches(spark: SparkSession, root: str) -> list[str]:
+    """Labels of the batches under ``root`` whose write has finished."""
+    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/batch=*/_SUCCESS")
+    return sorted(s.getPath().getParent().getName().split("=", 1)[1] for s in fs.globStatus(p) or [])
+
+
+def replace_batches(spark: SparkSession, root: str, replaced: list[str], by: str | None, months: list[int] | None = None) -> None:
+    """Let the batch ``by`` stand for the batches ``replaced``, in ``months`` only if given.
+
+    Without ``by`` the rows are dropped.  The note appears in one step, so
+    readers see either the old batches or the new one.  Run one such job at a
+    time.  Replaced files stay until the storage's own clean-up removes them.
+    """
+    folder, name = f"{root.rstrip('/')}/_replaced", by or merged_label()
+    p, fs = _hadoop_path(spark, f"{folder}/.{name}")
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps({"batches": replaced, "by": by, "months": months}).encode()))
+    out.close()
+    if not fs.rename(p, _hadoop_path(spark, f"{folder}/{name}.json")[0]):
+        raise OSError(f"could not publish {folder}/{name}.json")
+
+
+def counting(spark: SparkSession, root: str) -> Column:
+    """Condition on ``batch`` (and ``order_month``) that leaves out replaced rows."""
+    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_replaced/*.json")
+    notes = []
+    for status in fs.globStatus(p) or []:
+        stream = fs.open(status.getPath())
+        notes.append(json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        stream.close()
+    named = F.col("batch").isin([n["by"] for n in notes if n["by"]])
+    keep = F.when(F.col("batch").startswith(_MERGED), named).otherwise(True)
+    for n in notes:
+        gone = F.col("batch").isin(n["batches"])
+        if n["months"] is not None:
+            gone &= F.coalesce(F.col("order_month").isin(n["months"]), F.lit(False))
+        keep &= ~gone
+    return keep
+
+
 # ------------------------------------------------------------ fact log
 
 
@@ -81,8 +139,19 @@ def clustered_by_month(df: DataFrame, time_col: str, key_col: str | None = "orde
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
+def stored_months(spark: SparkSession, log_path: str) -> list[int]:
+    """The order months (``yyyyMM``) that a stored log has folders for."""
+    p, fs = _hadoop_path(spark, f"{log_path.rstrip('/')}/batch=*/order_month=*")
+    names = {s.getPath().getName().split("=", 1)[1] for s in fs.globStatus(p) or []}
+    return sorted(int(n) for n in names if n.isdigit())
+
+
 def read_log(
-    spark: SparkSession, log_path: str, months: list[int] | None = None, since: _dt.datetime | None = None
+    spark: SparkSession,
+    log_path: str,
+    months: list[int] | None = None,
+    since: _dt.datetime | None = None,
+    batches: list[str] | None = None,
 ) -> DataFrame:
     """The fact log as written by :func:`append_log`, 14 columns.
 
@@ -90,14 +159,16 @@ def read_log(
     it), becomes a filter on the partition column, which prunes whole
     month folders before any file is opened.  All versions of an order
     share its ``order_date``, so merging versions after this filter is
-    exact for the orders it keeps.
+    exact for the orders it keeps.  ``batches`` keeps those loads only.
     """
-    df = spark.read.schema(LOG_DDL).option("basePath", log_path).parquet(log_path)
+    df = spark.read.schema(LOG_DDL).option("basePath", log_path).parquet(log_path).where(counting(spark, log_path))
     if months is not None:
         df = df.where(F.col("order_month").isin(*months))
     if since is not None:
         moment = since.astimezone(_dt.timezone.utc) if since.tzinfo else since
         df = df.where(F.col("order_month") >= moment.year * 100 + moment.month)
+    if batches is not None:
+        df = df.where(F.col("batch").isin(batches))
     return df.select(*FACT_COLUMNS)
 
 

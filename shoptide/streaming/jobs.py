@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.config import AS_OF, RELAY_INTERVAL
-from shoptide.functions.timefn import order_month
+from shoptide.config import AS_OF, RELAY_BATCH, RELAY_INTERVAL
+from shoptide.functions.timefn import date_lit
 from shoptide.operators import events, outbox, rollups, versions
 from shoptide.sources import sinks
 from shoptide.streaming.sources import run
@@ -22,6 +22,19 @@ def _batch_dir(path: str, batch_id: int) -> str:
 # ------------------------------------------------------------------ relay
 
 
+RELAY_TRIGGER = {"processingTime": RELAY_INTERVAL}
+
+
+def queue_events(outbox_rows: DataFrame, path: str, per_file: int = RELAY_BATCH) -> None:
+    """Queue pending outbox events for the relay, oldest first, at most ``per_file`` in a file.
+
+    A relay that reads one file per micro-batch then sends no more than that
+    many events at a time.
+    """
+    rows = outbox.pending(outbox_rows).orderBy(F.col("created_at").asc_nulls_last(), "id")
+    rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(path)
+
+
 def start_relay(
     outbox_stream: DataFrame,
     topic_path: str,
@@ -38,8 +51,9 @@ def start_relay(
     that flag them processed).  A crash between the two writes replays the
     batch from the checkpoint: delivery is at least once, and a replayed
     batch rewrites the same files.  With ``kafka`` options the messages go
-    to the broker instead of ``topic_path``.  Use ``RELAY_TRIGGER`` (every
-    5 seconds) and a per-trigger limit of 100 for the shop's relay cadence.
+    to the broker instead of ``topic_path``.  A micro-batch starts every 5
+    seconds unless ``trigger`` says otherwise; see :func:`queue_events` for
+    the number of events in one.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -60,10 +74,7 @@ def start_relay(
         sinks.write_rows(sent.withColumn("processed_at", F.lit(moment)), _batch_dir(marks_path, batch_id))
 
     writer = outbox_stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return run(writer, trigger or {"availableNow": True})
-
-
-RELAY_TRIGGER = {"processingTime": RELAY_INTERVAL}
+    return run(writer, trigger or RELAY_TRIGGER)
 
 
 def apply_marks(spark: SparkSession, outbox_rows: DataFrame, marks_path: str) -> DataFrame:
@@ -157,8 +168,39 @@ def start_insert_time_rollups(fact_stream: DataFrame, path: str, checkpoint: str
     return run(writer, trigger)
 
 
+#: Key, sum column and stored columns of each insert-time rollup.
+_PARTIALS = {
+    "daily": (["order_date"], "total_revenue", "order_date date, unique_customers_sketch binary"),
+    "hourly": (["order_hour"], "total_revenue", "order_hour timestamp"),
+    "user": (["user_id", "user_email", "order_date"], "total_spent", "user_id string, user_email string, order_date date"),
+    "status": (["order_date", "status"], "total_amount", "order_date date, status string"),
+}
+
+
+def read_partials(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The partial aggregates of one insert-time rollup, with the ``batch`` each belongs to."""
+    _, total, columns = _PARTIALS[name]
+    root = f"{path.rstrip('/')}/{name}"
+    shape = f"{columns}, order_count bigint, {total} {rollups.REVENUE}, batch string"
+    return spark.read.schema(shape).parquet(root).where(sinks.counting(spark, root))
+
+
+def merge_stored_partials(spark: SparkSession, path: str) -> None:
+    """Add up the finished batches of each insert-time rollup into one batch.
+
+    Run it from time to time while the stream goes on, so that readers open a
+    few merged files and the newest batches only.
+    """
+    for name, (keys, total, _) in _PARTIALS.items():
+        root = f"{path.rstrip('/')}/{name}"
+        old, label = sinks.written_batches(spark, root), sinks.merged_label()
+        parts = read_partials(spark, path, name).where(F.col("batch").isin(old))
+        sinks.write_rows(rollups.merge_partials(parts, keys, total).drop("avg_order_value"), f"{root}/batch={label}")
+        sinks.replace_batches(spark, root, old, label)
+
+
 def read_insert_time_daily(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.parquet(f"{path.rstrip('/')}/daily")
+    parts = read_partials(spark, path, "daily")
     merged = rollups.merge_partials(parts, ["order_date"])
     return merged.select(
         "order_date",
@@ -169,19 +211,19 @@ def read_insert_time_daily(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def refresh_months(spark: SparkSession, log: DataFrame, months: list[int], rollup_path: str) -> None:
-    """Recompute the rollup rows of the touched months and replace those months.
+def refresh_days(spark: SparkSession, log: DataFrame, days: list[_dt.date], rollup_path: str) -> None:
+    """Recompute the rollup rows of the given days and replace those days.
 
-    All versions of an order share ``order_date`` (it is part of the key),
-    so the current orders of a month follow from that month's log rows
-    alone, and the log read is pruned to the touched month partitions.
-    Each rollup is stored partitioned by ``order_month``, like the log, and
-    written with dynamic partition overwrite, which replaces exactly the
-    touched months.  A touched month left without orders gets one marker
-    row with ``order_count = 0`` so its stale rows are replaced too;
-    readers skip marker rows.
+    All versions of an order share ``order_date`` (it is part of the key), so
+    the current orders of a day follow from that day's log rows alone.  Each
+    rollup is stored partitioned by ``day`` and written with dynamic partition
+    overwrite, which replaces exactly the given days.  A day left without
+    orders gets one marker row with ``order_count = 0`` so its stale rows are
+    replaced too; readers skip marker rows.
     """
-    active = versions.active_orders(log).persist()
+    first, end = min(days), max(days) + _dt.timedelta(days=1)
+    bounds = (F.col("order_date") >= date_lit(first)) & (F.col("order_date") < date_lit(end))
+    active = versions.active_orders(log.where(bounds & F.to_date("order_date").isin(days))).persist()
     try:
         tables = {
             "daily": (rollups.daily_sales(active, "net"), "order_date"),
@@ -189,23 +231,19 @@ def refresh_months(spark: SparkSession, log: DataFrame, months: list[int], rollu
             "user": (rollups.user_daily(active), "order_date"),
             "status": (rollups.status_daily(active), "order_date"),
         }
-        touched = spark.createDataFrame([(m,) for m in months], "order_month int")
+        touched = spark.createDataFrame([(d,) for d in days], "day date")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         for name, (df, time_col) in tables.items():
-            df = df.withColumn("order_month", order_month(F.col(time_col)))
-            empty = touched.join(df.select("order_month").distinct(), on="order_month", how="left_anti")
-            markers = empty.select(
-                *[
-                    (F.lit(0).cast("bigint") if f.name == "order_count" else F.lit(None).cast(f.dataType)).alias(f.name)
-                    for f in df.schema.fields
-                    if f.name != "order_month"
-                ],
-                "order_month",
-            )
+            df = df.withColumn("day", F.to_date(time_col))
+            empty = touched.join(df.select("day").distinct(), on="day", how="left_anti")
+            markers = empty.withColumn("order_count", F.lit(0).cast("bigint"))
             (
-                sinks.clustered_by_month(df.unionByName(markers), time_col, None)
+                df.unionByName(markers, allowMissingColumns=True)
+                .repartitionByRange(parts, "day", *[c for c in ("user_id", "status") if c in df.columns])
+                .sortWithinPartitions("day")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("order_month")
+                .partitionBy("day")
                 .parquet(f"{rollup_path.rstrip('/')}/{name}")
             )
     finally:
@@ -222,19 +260,20 @@ def start_refresh_rollups(
     """Keep the four rollups right under deletes, replays and late rows.
 
     Each micro-batch is first appended to the log (under its batch id),
-    then every order month it touches is recomputed from the log and
-    replaced.  The touched months (a handful of calendar values per batch)
-    prune the log read, so a refresh costs in proportion to the months a
-    batch touches, not to the whole log.
+    then every day it touches is recomputed from the log and replaced.  The
+    touched days (calendar values, so few however large the batch) prune the
+    log read by month folder and order time, so a refresh costs in proportion
+    to the days a batch touches, not to the whole log.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sinks.append_log(batch, log_path, f"{batch_id:012d}")
         written = spark.read.schema(sinks.LOG_DDL).parquet(f"{log_path.rstrip('/')}/batch={batch_id:012d}")
-        months = [r[0] for r in written.select("order_month").distinct().collect()]
-        if months:
-            refresh_months(spark, sinks.read_log(spark, log_path, months), sorted(months), rollup_path)
+        days = [r[0] for r in written.select(F.to_date("order_date").alias("day")).distinct().dropna().collect()]
+        if days:
+            months = sorted({d.year * 100 + d.month for d in days})
+            refresh_days(spark, sinks.read_log(spark, log_path, months), days, rollup_path)
 
     writer = fact_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return run(writer, trigger)
@@ -243,4 +282,4 @@ def start_refresh_rollups(
 def read_refreshed(spark: SparkSession, rollup_path: str, name: str) -> DataFrame:
     """A refreshed rollup without its empty-day markers."""
     df = spark.read.parquet(f"{rollup_path.rstrip('/')}/{name}")
-    return df.where(F.col("order_count") > 0).drop("order_month")
+    return df.where(F.col("order_count") > 0).drop("day")
