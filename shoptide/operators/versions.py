@@ -27,8 +27,8 @@ _PREFERENCE = ["version", "is_deleted", "created_at"] + [
 def latest_versions(log: DataFrame) -> DataFrame:
     """The current row of every order key; tombstones are kept.
 
-    Planned as a hash-partitioned aggregate: ``max`` over a struct whose
-    fields are the preference order picks the winning row.  The aggregate is
+    ``max`` over a struct whose fields are the preference order picks the
+    winning row (planned as a sort aggregate on each side of one shuffle).  It is
     computed partially before the shuffle, so re-delivered copies collapse
     on the map side and only one row per key per task crosses the network.
     Struct ordering puts nulls lowest, as required for the final tie-break.

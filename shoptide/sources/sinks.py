@@ -248,11 +248,9 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
 
 def read_committed(spark: SparkSession, root: str, table: str, ddl: str) -> DataFrame:
     """Rows of ``table`` from every committed batch under ``root``."""
-    paths = [
-        f"{root.rstrip('/')}/{table}/batch={b}"
-        for b in committed_batches(spark, root)
-        if exists(spark, f"{root.rstrip('/')}/{table}/batch={b}")
-    ]
+    written = set(list_dirs(spark, f"{root.rstrip('/')}/{table}"))
+    names = [f"batch={b}" for b in committed_batches(spark, root)]
+    paths = [f"{root.rstrip('/')}/{table}/{n}" for n in names if n in written]
     if not paths:
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(*paths)
