@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 #: Text bytes in a block; a task needs about forty times as much memory.
 BLOCK_BYTES = 6_000_000
 
-#: The largest number of blocks that is told apart.
+#: The largest count that is told apart.
 MANY = 65_535
 
 ASKED = "block int, part int, names binary"
-_REPLY = "block int, part int, answers binary"
+REPLY = "block int, part int, answers binary"
 
 
 def text_size(docs: DataFrame, text: str) -> int:
@@ -65,7 +65,7 @@ def ranged_block(docs: DataFrame, column: str, blocks: int) -> Column:
 
 
 def asked(block: int, names: np.ndarray, parts: int) -> pa.Table:
-    """The rows that carry a block's sorted, distinct names to the parts."""
+    """The rows that carry a block's sorted names to the parts."""
     edges = np.array([(k << 64) // parts for k in range(1, parts)], dtype=np.uint64)
     cuts = [0, *np.searchsorted(names, edges).tolist(), len(names)]
     full = [k for k in range(parts) if cuts[k] < cuts[k + 1]]
@@ -78,45 +78,43 @@ def asked(block: int, names: np.ndarray, parts: int) -> pa.Table:
     )
 
 
-def _compare(earlier: bool) -> Callable[[pa.Table], pa.Table]:
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("block")
-        names = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["names"]]
-        every = np.concatenate(names)
-        order = np.argsort(every, kind="stable")
-        ranked = every[order]
-        first = np.ones(len(ranked), bool)
-        first[1:] = ranked[1:] != ranked[:-1]
-        answers = np.empty(len(every), np.uint16)
-        if earlier:
-            answers[order] = ~first
-        else:
-            starts = np.flatnonzero(first)
-            counts = np.diff(np.append(starts, len(ranked)))
-            answers[order] = np.repeat(np.minimum(counts, MANY).astype(np.uint16), counts)
-        cuts = np.cumsum([len(x) for x in names])[:-1]
-        return pa.table(
-            {
-                "block": rows["block"],
-                "part": rows["part"],
-                "answers": pa.array([x.tobytes() for x in np.split(answers, cuts)], pa.binary()),
-            }
-        )
-
-    return compare
+def compare(rows: pa.Table, earlier: bool = False) -> pa.Table:
+    """Answer all names that one part was sent; see ``replies``."""
+    rows = rows.sort_by("block")
+    names = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["names"]]
+    every = np.concatenate(names)
+    order = np.argsort(every, kind="stable")
+    ranked = every[order]
+    first = np.ones(len(ranked), bool)
+    first[1:] = ranked[1:] != ranked[:-1]
+    answers = np.empty(len(every), np.uint16)
+    if earlier:
+        answers[order] = ~first
+    else:
+        starts = np.flatnonzero(first)
+        counts = np.diff(np.append(starts, len(ranked)))
+        answers[order] = np.repeat(np.minimum(counts, MANY).astype(np.uint16), counts)
+    cuts = np.cumsum([len(x) for x in names])[:-1]
+    return pa.table(
+        {
+            "block": rows["block"],
+            "part": rows["part"],
+            "answers": pa.array([x.tobytes() for x in np.split(answers, cuts)], pa.binary()),
+        }
+    )
 
 
 def replies(questions: DataFrame, earlier: bool = False) -> DataFrame:
-    """For each name 16 bits: the number of blocks that hold it, 65,535 at most.
+    """For each name 16 bits: how often all blocks together sent it, 65,535 at most.
 
     With ``earlier`` it is 1 if a block of a smaller number holds the name,
     else 0.
     """
-    return questions.groupBy("part").applyInArrow(_compare(earlier), _REPLY)
+    return questions.groupBy("part").applyInArrow(lambda rows: compare(rows, earlier), REPLY)
 
 
 def ask(blocks: DataFrame, names_of: Callable[[pa.Table], np.ndarray], parts: int) -> DataFrame:
-    """Questions of all blocks; ``names_of`` gives a block's sorted, distinct names."""
+    """Questions of all blocks; ``names_of`` gives a block's sorted names."""
 
     def send(rows: pa.Table) -> pa.Table:
         return asked(rows["block"][0].as_py(), names_of(rows), parts)

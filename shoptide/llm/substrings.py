@@ -6,8 +6,14 @@ starts that share an anchor form a cell, and cells are compared first:
 
 1. a cell whose anchor is found once in the corpus holds no repeat;
 2. a cell whose whole surroundings are found twice is repeated throughout;
-3. in the other cells, around the ends of repeated passages, each start is
-   named by a hash of its ``length`` bytes and looked up on its own.
+3. the other cells, around the ends of repeated passages, are dealt out by
+   their anchors, and the suffixes of those that come together are sorted with
+   a difference cover (``suffixes.py``): neighbours in that order show which
+   strings are equal.
+
+An anchor with very many different surroundings, such as a line that a third of
+all documents hold, would fill one task.  The strings around it are named by
+hashes and counted in all parts instead.
 
 Most of a corpus is settled in the first two steps, which move one or two
 names for some seventy bytes of text.
@@ -22,10 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptide.llm import exchange
-from shoptide.llm.textbytes import mixed, row_of, span_hashes, text_bytes
+from shoptide.llm.suffixes import repeated_starts
+from shoptide.llm.textbytes import mixed, span_hashes, text_bytes
 
 #: Bytes in the hash that chooses anchors.
 _ANCHOR = 64
+#: Surroundings of one anchor that are sorted in one task.
+CROWD = 1000
+#: Bytes in one suffix array.
+_SORTED = 1 << 20
 _STEP = 1 << 21
 _LOW = np.uint64((1 << 24) - 1)
 
@@ -79,43 +90,107 @@ def _cell_names(data: np.ndarray, cells: tuple[np.ndarray, ...], length: int) ->
     return core, mixed(whole + ((high - low) * 1024 + (anchor - low) + 1).astype(np.uint64))
 
 
-def _counted(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.unique(names, return_inverse=True, return_counts=True)
-
-
-def _sort_cells(rows: pa.Table, length: int, answers: np.ndarray | None) -> dict:
+def _sort_cells(rows: pa.Table, length: int, crowd: int, answers: np.ndarray | None) -> dict:
     """A block's cells and, given the answers about them, what is known of each.
 
-    ``repeated`` are cells found again as a whole; ``open`` are the starts to
-    compare one by one.  These include repeated cells whose anchor also has
-    other surroundings, here or in blocks that lack this cell, because those
-    are compared with them.
+    A block asks about each distinct cell by two names: that of its whole
+    surroundings and that of its anchor.  If both were sent equally often, the
+    anchor has the same surroundings everywhere.  ``repeated`` are cells found
+    again as a whole; ``open`` are distinct cells whose strings have to be
+    compared, ``crowded`` those of them whose anchor has over ``crowd``
+    surroundings.
     """
     data, offsets = text_bytes(rows["text"])
     cells = _cells(data, offsets, length)
-    n = len(cells[0])
-    names, which, counts = _counted(np.concatenate(_cell_names(data, cells, length)))
-    out = {"data": data, "offsets": offsets, "names": names}
+    core, whole = _cell_names(data, cells, length)
+    whole, at, which, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    names = np.concatenate([whole, core[at]])
+    order = np.argsort(names)
+    out = {"data": data, "offsets": offsets, "names": names[order]}
     if answers is None:
         return out
-    core, whole = which[:n], which[n:]
-    blocks = answers[which].astype(np.int64) if n else np.zeros(0, np.int64)
-    twice = (blocks > 1) | (counts[which] > 1)
-    again = twice[n:]
-    same = (blocks[:n] == blocks[n:]) & (blocks[:n] < exchange.MANY) & (counts[core] == counts[whole])
-    left = twice[:n] & ~(again & same)
-    low, size = cells[0][left], (cells[1] - cells[0] + 1)[left]
+    sent = np.empty(len(names), np.int64)
+    sent[order] = answers
+    places, around = sent[: len(whole)], sent[len(whole) :]
+    again = ((places > 1) | (counts > 1))[which]
+    left = (around != places) | (around == exchange.MANY)
     out["repeated"] = cells[0][again], cells[1][again]
-    out["open"] = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+    for name, some in (("open", left & (around <= crowd)), ("crowded", left & (around > crowd))):
+        some = np.flatnonzero(some)[np.argsort(at[some])]
+        out[name] = cells[0][at[some]], cells[1][at[some]], core[at[some]], whole[some]
     return out
 
 
+def _starts(cells: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Every start in some cells."""
+    size = cells[1] - cells[0] + 1
+    return np.repeat(cells[0] - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def _sent_cells(rows: pa.Table, found: dict, length: int, parts: int) -> pa.Table:
+    """Open cells with their text, dealt by their anchors to the parts after the first ``parts``."""
+    first, last, core, whole = found["open"]
+    raw = found["data"]
+    return pa.table(
+        {
+            "block": pa.array(np.full(len(first), rows["block"][0].as_py() if rows.num_rows else 0), pa.int32()),
+            "part": pa.array(parts + (core % np.uint64(parts)).astype(np.int64), pa.int32()),
+            "names": pa.array([raw[a:b].tobytes() for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary()),
+            "anchor": pa.array(core.view(np.int64)),
+            "cell": pa.array(whole.view(np.int64)),
+            "first": pa.array(first, pa.int64()),
+        }
+    )
+
+
+def _repeats_in_cells(rows: pa.Table, length: int) -> pa.Table:
+    """Runs of repeated starts in the cells of one part, for the blocks that sent them.
+
+    Cells of one anchor stay together; a suffix array is built over about a
+    megabyte of them at a time.  Cells that several blocks sent enter it once
+    and need no answer, as those blocks know that they are repeated.
+    """
+    rows = rows.sort_by([("anchor", "ascending"), ("cell", "ascending")])
+    anchor, cell = rows["anchor"].to_numpy(), rows["cell"].to_numpy()
+    new = np.append(True, cell[1:] != cell[:-1])
+    single = new & np.append(new[1:], True)
+    rows, anchor, single = rows.filter(pa.array(new)), anchor[new], single[new]
+    texts = rows["names"].to_pylist()
+    ends = np.cumsum([len(x) + 1 for x in texts])
+    borders = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(texts))
+    found, low = [], 0
+    while low < len(texts):
+        reach = (ends[low - 1] if low else 0) + _SORTED
+        high = int(borders[max(np.searchsorted(borders, low, "right"), np.searchsorted(borders, np.searchsorted(ends, reach), "right") - 1)])
+        which, first, last = repeated_starts(texts[low:high], length)
+        found.append((which + low, first, last))
+        low = high
+    which, first, last = (np.concatenate(x) for x in zip(*found))
+    which, first, last = which[single[which]], first[single[which]], last[single[which]]
+    block, at = rows["block"].to_numpy()[which], rows["first"].to_numpy()[which]
+    order = np.argsort(block, kind="stable")
+    runs = np.stack([at + first, at + last], axis=1)[order]
+    blocks, cuts = np.unique(block[order], return_index=True)
+    return pa.table(
+        {
+            "block": pa.array(blocks, pa.int32()),
+            "part": pa.array([rows["part"][0].as_py()] * len(blocks), pa.int32()),
+            "answers": pa.array([x.tobytes() for x in np.split(runs, cuts[1:])][: len(blocks)], pa.binary()),
+        }
+    )
+
+
 def _string_names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return span_hashes(data, starts, starts + length)
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, block_bytes: int = exchange.BLOCK_BYTES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 200,
+    block_bytes: int = exchange.BLOCK_BYTES,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Drop every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -131,7 +206,7 @@ def remove_repeated_bytes(
     """
     if length <= _ANCHOR:
         raise ValueError(f"length must be over {_ANCHOR}")
-    count = exchange.block_count(docs, text_col, block_bytes)
+    count, crowd = exchange.block_count(docs, text_col, block_bytes), min(crowd, _SORTED // (2 * length))
     blocks = docs.select(
         exchange.hashed_block(F.col(id_col), count).alias("block"),
         F.col(id_col).cast("long").alias("doc_id"),
@@ -140,23 +215,24 @@ def remove_repeated_bytes(
     )
 
     def ask_again(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        if not rows.num_rows:
-            return exchange.asked(0, np.zeros(0, np.uint64), 1)
-        found = _sort_cells(rows, length, exchange.joined(answers))
-        names = np.unique(_string_names(found["data"], found["open"], length))
-        return exchange.asked(rows["block"][0].as_py(), names, count)
+        found = _sort_cells(rows, length, crowd, exchange.joined(answers))
+        names = np.unique(_string_names(found["data"], _starts(found["crowded"]), length))
+        strings = exchange.asked(rows["block"][0].as_py() if rows.num_rows else 0, names, count)
+        return pa.concat_tables([_sent_cells(rows, found, length, count), strings], promote_options="default")
+
+    def compare(rows: pa.Table) -> pa.Table:
+        return _repeats_in_cells(rows, length) if rows["part"][0].as_py() >= count else exchange.compare(rows)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        late = pa.compute.greater_equal(answers["part"], count)
-        second = answers.filter(late)
-        found = _sort_cells(rows, length, exchange.joined(answers.filter(pa.compute.invert(late))))
-        data, offsets = found["data"], found["offsets"]
-        names, which, counts = _counted(_string_names(data, found["open"], length))
-        twice = ((exchange.joined(second) > 1) | (counts > 1))[which] if len(names) else np.zeros(0, bool)
-        single = found["open"][twice]
+        about = lambda k: answers.filter(pa.compute.equal(pa.compute.divide(answers["part"], count), k))
+        found = _sort_cells(rows, length, crowd, exchange.joined(about(0)))
+        data, offsets, starts = found["data"], found["offsets"], _starts(found["crowded"])
+        names, which, counts = np.unique(_string_names(data, starts, length), return_inverse=True, return_counts=True)
+        single = starts[((exchange.joined(about(1)) > 1) | (counts > 1))[which]]
+        runs = np.frombuffer(b"".join(about(2)["answers"].to_pylist()), np.int64).reshape(-1, 2)
         cover = np.zeros(len(data) + 1, np.int64)
-        np.add.at(cover, np.concatenate([found["repeated"][0], single]), 1)
-        np.subtract.at(cover, np.concatenate([found["repeated"][1], single]) + length, 1)
+        np.add.at(cover, np.concatenate([found["repeated"][0], runs[:, 0], single]), 1)
+        np.subtract.at(cover, np.concatenate([found["repeated"][1], runs[:, 1], single]) + length, 1)
         gone = np.cumsum(cover[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -176,8 +252,8 @@ def remove_repeated_bytes(
             }
         )
 
-    first = exchange.replies(exchange.ask(blocks, lambda rows: _sort_cells(rows, length, None)["names"], count))
-    asked = blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, exchange.ASKED)
-    second = exchange.replies(asked).withColumn("part", F.col("part") + count)
+    first = exchange.replies(exchange.ask(blocks, lambda rows: _sort_cells(rows, length, crowd, None)["names"], count))
+    asked = blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, f"{exchange.ASKED}, anchor long, cell long, first long")
+    second = asked.groupBy("part").applyInArrow(compare, exchange.REPLY).withColumn("part", F.col("part") + count)
     shape = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long").add(blocks.schema["carried"])
     return blocks.groupBy("block").cogroup(first.union(second).groupBy("block")).applyInArrow(cut, shape)

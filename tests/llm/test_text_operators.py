@@ -49,7 +49,8 @@ def test_untidy_texts_stay_as_they_are(spark):
     assert got.first().kept_text == "a\n b"
 
 
-def test_repeated_bytes(spark, rows):
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_repeated_bytes(spark, rows, crowd):
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     seen = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
     wanted = []
@@ -60,7 +61,7 @@ def test_repeated_bytes(spark, rows):
                 gone[k : k + 200] = b"\1" * 200
         kept = bytes(x for x, g in zip(t, gone) if not g)
         wanted.append((-1 if i is None else i, len(t), sum(gone), len(re.findall(b"\1+", gone)), sha256(kept).digest()))
-    got = remove_repeated_bytes(spark.createDataFrame(rows, DDL), block_bytes=BLOCK).collect()
+    got = remove_repeated_bytes(spark.createDataFrame(rows, DDL), block_bytes=BLOCK, crowd=crowd).collect()
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, sha256(r.kept).digest()) for r in got) == sorted(wanted)
     assert any(w[2] for w in wanted)
 
