@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
 # Reference clock of the shipped data set: every "now", "today" and
 # "last N hours" is measured from here (UTC).
@@ -55,7 +56,9 @@ FREE_SHIPPING_FROM = "50000.00"
 SHIPPING_FEE = "3000.00"
 
 # Request bodies: amounts must stay below this bound.
-AMOUNT_UPPER_BOUND = 100_000_000
+AMOUNT_UPPER_BOUND = Decimal("99999999.995")
+# The largest quantity that an order line can hold.
+MAX_QUANTITY = 2_147_483_647
 
 # Relay cycle settings: events per cycle and seconds between cycles.
 RELAY_BATCH = 100

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.config import DB_COLLATION, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
+from shoptide.config import DB_COLLATION, ORDER_CREATED, ORDER_DELETED, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUSES
 from shoptide.functions.timefn import as_utc, ts_lit
 from shoptide.operators.rollups import REVENUE
 
@@ -233,3 +233,68 @@ def load_freshness(log: DataFrame, as_of: _dt.datetime | None = None) -> DataFra
         "latest_load",
         (F.unix_seconds(now) - F.unix_seconds(F.col("latest_load"))).alias("lag_seconds"),
     )
+
+
+def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each order cost, what was paid and refunded, and what is open.
+
+    Orders without payments and payments of unknown orders are kept.  Only
+    completed payments count as paid.  Payments are summed per order before
+    they meet the orders.
+    """
+
+    def moved(status: str) -> Column:
+        return F.sum(F.when(F.col("status") == status, F.col("amount"))).cast(REVENUE)
+
+    settled = payments.groupBy("order_id").agg(
+        F.count("*").alias("attempts"), moved("COMPLETED").alias("paid"), moved("REFUNDED").alias("refunded")
+    )
+    owed = orders.select(F.col("id").alias("order_id"), F.col("status").alias("order_status"), F.col("total_amount").alias("order_total"))
+    nothing = F.lit(0).cast(REVENUE)
+    return (
+        owed.join(settled, "order_id", "full")
+        .select(
+            "order_id",
+            "order_status",
+            "order_total",
+            F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+            F.coalesce("paid", nothing).alias("paid"),
+            F.coalesce("refunded", nothing).alias("refunded"),
+        )
+        .withColumn("balance", (F.col("order_total") - F.col("paid")).cast(REVENUE))
+    )
+
+
+def event_delivery(outbox: DataFrame, parsed: DataFrame, log: DataFrame) -> DataFrame:
+    """How far each outbox event got, how often it was delivered and when.
+
+    ``parsed`` holds the broker's messages with their event type, order id and
+    ``timestamp``.  An event is ``loaded`` once the log has a row for it,
+    ``sent`` once a message was seen, ``lost`` if it is marked processed but
+    left no trace, else ``pending``.  Deliveries are counted per event before
+    the join, so repeats do not multiply rows.
+    """
+    sent = parsed.groupBy(F.col("order_id").alias("aggregate_id"), "event_type").agg(
+        F.count("*").alias("messages"), F.min("timestamp").alias("first_sent")
+    )
+    kind = F.when(F.col("event_type") == "CREATED", ORDER_CREATED).when(F.col("event_type") == "DELETED", ORDER_DELETED)
+    loaded = (
+        log.select(F.col("order_id").alias("aggregate_id"), kind.alias("event_type"), "created_at")
+        .groupBy("aggregate_id", "event_type")
+        .agg(F.count("*").alias("log_rows"), F.min("created_at").alias("first_loaded"))
+    )
+    state = (
+        F.when(F.col("log_rows") > 0, "loaded").when(F.col("messages") > 0, "sent").when(F.col("processed"), "lost").otherwise("pending")
+    )
+    micros = F.unix_micros("first_loaded") - F.unix_micros("created_at")
+    return outbox.join(sent, ["aggregate_id", "event_type"], "left").join(loaded, ["aggregate_id", "event_type"], "left").select(
+        "id",
+        F.col("aggregate_id").alias("order_id"),
+        "event_type",
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        "first_sent",
+        F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows"),
+        "first_loaded",
+        state.alias("state"),
+        F.floor(micros / 1_000_000).cast("bigint").alias("delay_seconds"),
+    )

@@ -308,7 +308,8 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
 
     Adds ``reject_reason`` (null for loadable rows).  Defaults: missing
     texts become '', ``items_count`` 0, ``created_at`` the load time
-    ``as_of``, ``event_type`` CREATED and ``is_deleted`` 0.
+    ``as_of``, ``event_type`` CREATED and ``is_deleted`` 0.  A number that is
+    there but does not fit its column rejects the message.
     """
     v = jsonv.parse(F.col("value"))
     staged = messages.where(F.col("topic") == topic).withColumn("_v", v)
@@ -327,14 +328,18 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
             ("_payment_method", "payment_method", "string"),
             ("_payment_status", "payment_status", "string"),
             ("_created_s", "created_at", "decimal"),
-            ("_created_iso", "created_at", "instant"),
             ("_version", "version", "whole"),
             ("_event_type", "event_type", "string"),
             ("_deleted_at", "deleted_at", "decimal"),
             ("_is_deleted", "is_deleted", "whole"),
         ],
+        keep_kinds=True,
     )
 
+    def unfit(name: str) -> Column:
+        """Whether a member is there but is not a number of its column's kind."""
+        return F.col(f"{name}_kind").isNotNull() & (F.col(f"{name}_kind") != "VOID") & F.col(name).isNull()
+
     def text(name: str) -> Column:
         return F.coalesce(F.col(f"_{name}"), F.lit(""))
 
@@ -357,21 +362,24 @@ def type_fact_messages(messages: DataFrame, as_of: _dt.datetime | None = None, t
         text("status").alias("status"),
         text("payment_method").alias("payment_method"),
         text("payment_status").alias("payment_status"),
-        F.coalesce(seconds("_created_s"), F.col("_created_iso"), ts_lit(as_utc(as_of))).alias("created_at"),
+        F.coalesce(seconds("_created_s"), ts_lit(as_utc(as_of))).alias("created_at"),
         F.col("_version").alias("version"),
         F.coalesce(F.col("_event_type"), F.lit("CREATED")).alias("event_type"),
         seconds("_deleted_at").alias("deleted_at"),
         F.coalesce(F.col("_is_deleted"), F.lit(0)).try_cast("int").alias("is_deleted"),
-        (~in_range("_order_date") | ~in_range("_created_s") | ~in_range("_deleted_at")).alias("_no_time"),
+        F.greatest(
+            *[F.coalesce(~in_range(c), F.lit(False)) for c in ("_order_date", "_created_s", "_deleted_at")],
+            *[unfit(c) for c in ("_order_date", "_created_s", "_deleted_at", "_version", "_items_count", "_is_deleted")],
+        ).alias("_misfit"),
     )
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed"))
         .when(_blank(F.col("order_id")) | _blank(F.col("user_id")), F.lit("missing_field"))
-        .when(F.col("_no_time") | F.col("is_deleted").isNull(), F.lit("bad_number"))
+        .when(F.col("_misfit") | F.col("is_deleted").isNull(), F.lit("bad_number"))
         .when(F.col("order_date").isNull() | F.col("version").isNull(), F.lit("missing_field"))
         .when(F.col("total_amount").isNull(), F.lit("bad_amount"))
     )
-    return typed.withColumn("reject_reason", reason).drop("_obj", "_no_time")
+    return typed.withColumn("reject_reason", reason).drop("_obj", "_misfit")
 
 
 def loadable_facts(typed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.config import CONFIRMED_STATUSES
@@ -309,3 +309,58 @@ def newest_log_rows(log: DataFrame, n: int = 10) -> DataFrame:
         ],
         n,
     )
+
+
+def customer_cohorts(counted: DataFrame) -> DataFrame:
+    """Per month of first purchase, who bought again in each later month, and for how much.
+
+    Orders are summed per customer and month first, so a customer's first
+    month is found among a few rows however many orders there are.
+    """
+    monthly = counted.groupBy("user_id", F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("spent")
+    )
+    first = F.min("order_month").over(Window.partitionBy("user_id"))
+    cells = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count("*").alias("customers"), F.sum("orders").alias("order_count"), F.sum("spent").cast(REVENUE).alias("revenue"))
+    )
+    size = F.max(F.when(F.col("cohort_month") == F.col("order_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "order_month",
+        F.months_between("order_month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        "order_count",
+        "revenue",
+    )
+
+
+def sales_dashboard(rollups: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
+    """The nine panels of the sales dashboard, filled from the stored rollups alone."""
+    daily = rollups["daily"]
+    return {
+        "period_revenue": period_revenue(daily, as_of),
+        "period_orders": period_orders(daily, as_of),
+        "period_aov": period_aov(daily, as_of).select("aov"),
+        "period_customers": _window(daily, as_of, 30).agg(F.coalesce(F.sum("unique_customers"), F.lit(0)).alias("customers")),
+        "revenue_trend": revenue_trend(daily, as_of),
+        "order_trend": order_trend(daily, as_of),
+        "status_totals": status_totals(rollups["status"], as_of),
+        "hourly_revenue_24h": hourly_revenue(rollups["hourly"], as_of),
+        "top_customers": top_customers(rollups["user"], as_of),
+    }
+
+
+def panel_figures(name: str, panel: DataFrame) -> DataFrame:
+    """One row per figure of a panel: its name and value, with the row's time or label."""
+    time = F.col("time") if "time" in panel.columns else F.lit(None)
+    label = next((F.col(c) for c in ("status", "user_email") if c in panel.columns), F.lit(None))
+    figures = [c for c in panel.columns if c not in ("time", "status", "user_email")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value")) for c in figures])
+    return panel.select(
+        F.lit(name).alias("panel"), time.cast("timestamp").alias("time"), label.cast("string").alias("label"), F.inline(pairs)
+    )

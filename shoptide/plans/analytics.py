@@ -13,6 +13,7 @@ compute them from the log.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shoptide.config import AS_OF
 from shoptide.functions.timefn import hours_before
 from shoptide.operators import reports, rollups, versions
 from shoptide.plans import storage
-from shoptide.session import prepare
+from shoptide.session import prepare, work_dir
 from shoptide.sources.tables import read_table
 
 
@@ -269,3 +270,16 @@ def top_products_by_quantity(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_sales(_daily(spark, base), AS_OF)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Retention by month of first purchase, over the orders that daily sales count."""
+    return reports.customer_cohorts(_active(spark, base).where(rollups.status_counted("net")))
+
+
+def refresh_sales_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild the stored rollups and fill every panel of the sales dashboard from them."""
+    root = storage.rollup_root(prepare(spark)) or work_dir(spark, "rollups")
+    storage.rebuild(spark, _log(spark, base), root)
+    panels = reports.sales_dashboard(storage.read_rollups(spark, root), AS_OF)
+    return reduce(DataFrame.unionByName, [reports.panel_figures(n, p) for n, p in panels.items()])

@@ -521,3 +521,23 @@ sales AS (
 SELECT product_name, CAST(sum(quantity) AS BIGINT) AS total_sold, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue
 FROM sales WHERE order_date >= DATE '2024-03-24'
 GROUP BY 1 ORDER BY total_sold DESC, total_revenue DESC, product_name ASC LIMIT 10"""
+
+RECONCILE_PAYMENTS = """
+WITH p AS (
+  SELECT order_id, count(*) AS attempts, coalesce(sum(amount) FILTER (status = 'COMPLETED'), 0) AS paid,
+    coalesce(sum(amount) FILTER (status = 'REFUNDED'), 0) AS refunded
+  FROM payments GROUP BY 1
+)
+SELECT coalesce(o.id, p.order_id) AS order_id, o.status AS order_status, o.total_amount AS order_total,
+  coalesce(attempts, 0) AS attempts, CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS paid,
+  CAST(coalesce(refunded, 0) AS DECIMAL(20,2)) AS refunded, CAST(o.total_amount - coalesce(paid, 0) AS DECIMAL(20,2)) AS balance
+FROM shop_orders o FULL JOIN p ON p.order_id = o.id"""
+
+CUSTOMER_COHORTS = f"""WITH {_LATEST},
+bought AS (SELECT user_id, CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE) AS m, total_amount FROM net),
+began AS (SELECT user_id, min(m) AS c FROM bought GROUP BY 1),
+sizes AS (SELECT c, count(*) AS n FROM began GROUP BY 1)
+SELECT c AS cohort_month, m AS order_month, date_diff('month', c, m) AS months_since, n AS cohort_size,
+  count(DISTINCT user_id) AS customers, count(DISTINCT user_id) / n AS retention, count(*) AS order_count,
+  CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM bought JOIN began USING (user_id) JOIN sizes USING (c) GROUP BY c, m, n"""

@@ -113,7 +113,19 @@ SELECT "partition", "offset", key, value, timezone('UTC', "timestamp") AS "times
   decode(list_filter(headers, lambda h: h.key = 'event-time')[1].value) AS event_time
 FROM order_messages WHERE topic = 'order.events'"""
 
-LOAD_ANALYTICS_TOPIC = """
+# Members that are there but are not numbers of their column's kind and range.
+_MISFIT = " OR ".join(
+    f"(coalesce(json_type(v, '$.{c}'), 'NULL') <> 'NULL' AND NOT coalesce(json_type(v, '$.{c}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')"
+    f" AND {rule.format(n=f"TRY_CAST(json_extract_string(v, '$.{c}') AS DECIMAL(38,10))")}, false))"
+    for rule, columns in {
+        "{n} BETWEEN -62135596800 AND 253402300799": ("order_date", "deleted_at", "created_at"),
+        "{n} = floor({n}) AND TRY_CAST({n} AS BIGINT) IS NOT NULL": ("version", "items_count"),
+        "{n} = floor({n}) AND TRY_CAST({n} AS INTEGER) IS NOT NULL": ("is_deleted",),
+    }.items()
+    for c in columns
+)
+
+LOAD_ANALYTICS_TOPIC = f"""
 WITH raw AS (
   SELECT CASE WHEN json_valid(value) THEN value END AS v FROM order_messages WHERE topic = 'orders_analytics'
 ),
@@ -140,13 +152,31 @@ typed AS (
       AS event_type,
     CASE WHEN json_type(v, '$.deleted_at') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
       THEN TRY_CAST(json_extract_string(v, '$.deleted_at') AS DECIMAL(20,6)) END AS deleted_s,
-    CAST(coalesce(CASE WHEN json_type(v, '$.is_deleted') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) = floor(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)))
-      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) AS BIGINT) END, 0) AS INTEGER) AS is_deleted
+    TRY_CAST(coalesce(CASE WHEN json_type(v, '$.is_deleted') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') AND TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) = floor(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)))
+      THEN TRY_CAST(TRY_CAST(json_extract_string(v, '$.is_deleted') AS DECIMAL(38,10)) AS BIGINT) END, 0) AS INTEGER) AS is_deleted,
+    {_MISFIT} AS misfit
   FROM raw
 )
 SELECT order_id, user_id, user_email, timezone('UTC', to_timestamp(order_s)) AS order_date, total_amount, items_count,
   status, payment_method, payment_status, TIMESTAMP '2024-03-31 12:30:00' AS created_at, version, event_type,
   timezone('UTC', to_timestamp(deleted_s)) AS deleted_at, is_deleted
 FROM typed
-WHERE obj AND coalesce(order_id, '') <> '' AND coalesce(user_id, '') <> '' AND order_s IS NOT NULL
+WHERE obj AND NOT misfit AND coalesce(order_id, '') <> '' AND coalesce(user_id, '') <> '' AND order_s IS NOT NULL
   AND version IS NOT NULL AND total_amount IS NOT NULL"""
+
+AUDIT_EVENT_DELIVERY = """WITH
+sent AS (
+  SELECT json_extract_string(v, '$.orderId') AS order_id, json_extract_string(v, '$.eventType') AS event_type, "timestamp" AS t
+  FROM (SELECT "timestamp", CASE WHEN json_valid(value) THEN value END AS v FROM order_messages WHERE topic = 'order.events')
+  WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.orderId') = 'VARCHAR' AND json_type(v, '$.eventType') = 'VARCHAR'
+),
+s AS (SELECT order_id, event_type, count(*) AS n, min(t) AS t FROM sent GROUP BY ALL),
+l AS (SELECT order_id, event_type, count(*) AS n, min(created_at) AS t FROM orders_analytics GROUP BY ALL)
+SELECT b.id, b.aggregate_id AS order_id, b.event_type, coalesce(s.n, 0) AS messages, timezone('UTC', s.t) AS first_sent,
+  coalesce(l.n, 0) AS log_rows, timezone('UTC', l.t) AS first_loaded,
+  CASE WHEN l.n > 0 THEN 'loaded' WHEN s.n > 0 THEN 'sent' WHEN b.processed THEN 'lost' ELSE 'pending' END AS state,
+  CAST(floor((epoch_us(l.t) - epoch_us(b.created_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM outbox b
+LEFT JOIN s ON s.order_id = b.aggregate_id AND s.event_type = b.event_type
+LEFT JOIN l ON l.order_id = b.aggregate_id
+  AND b.event_type = CASE l.event_type WHEN 'CREATED' THEN 'OrderCreated' WHEN 'DELETED' THEN 'OrderDeleted' END"""

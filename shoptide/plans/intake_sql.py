@@ -27,7 +27,7 @@ c AS (
 v AS (
   SELECT *,
     obj AND extra = 0 AND t_user = 'VARCHAR' AND length(user_id) > 0
-    AND t_amount IN {_NUM} AND amount > 0 AND amount < 100000000
+    AND t_amount IN {_NUM} AND amount > 0 AND amount < 99999999.995
     AND (t_address IS NULL OR t_address IN ('NULL', 'VARCHAR'))
     AND (t_status IS NULL OR t_status IN ('NULL', 'VARCHAR'))
     AND (t_items IS NULL OR t_items = 'NULL' OR (t_items = 'ARRAY' AND coalesce(list_bool_and(list_transform(items, lambda x:
@@ -36,11 +36,12 @@ v AS (
         AND json_type(x, '$.productId') = 'VARCHAR' AND length(json_extract_string(x, '$.productId')) > 0
         AND json_type(x, '$.quantity') IN {_NUM}
         AND TRY_CAST(json_extract_string(x, '$.quantity') AS DECIMAL(38,10)) > 0
+        AND TRY_CAST(json_extract_string(x, '$.quantity') AS DECIMAL(38,10)) <= 2147483647
         AND TRY_CAST(json_extract_string(x, '$.quantity') AS DECIMAL(38,10))
             = floor(TRY_CAST(json_extract_string(x, '$.quantity') AS DECIMAL(38,10)))
         AND json_type(x, '$.price') IN {_NUM}
         AND TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(38,10)) > 0
-        AND TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(38,10)) < 100000000, false))), true)))
+        AND TRY_CAST(json_extract_string(x, '$.price') AS DECIMAL(38,10)) < 99999999.995, false))), true)))
     AS valid
   FROM c
 )

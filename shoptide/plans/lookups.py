@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.config import AS_OF
-from shoptide.operators import audit, lookups, rollups, versions
+from shoptide.operators import audit, events, lookups, rollups, versions
 from shoptide.session import prepare
 from shoptide.sources.tables import read_table, scan_shop_orders as _scan
 
@@ -102,3 +102,13 @@ def version_census(spark: SparkSession, base: str) -> DataFrame:
 
 def load_freshness(spark: SparkSession, base: str) -> DataFrame:
     return audit.load_freshness(_t(spark, base, "orders_analytics"), AS_OF)
+
+
+def reconcile_payments(spark: SparkSession, base: str) -> DataFrame:
+    return audit.reconcile_payments(_t(spark, base, "shop_orders"), _t(spark, base, "payments"))
+
+
+def audit_event_delivery(spark: SparkSession, base: str) -> DataFrame:
+    """Trace every outbox event through the broker into the fact log."""
+    parsed = events.parse_events(_t(spark, base, "order_messages"))
+    return audit.event_delivery(_t(spark, base, "outbox"), parsed, _t(spark, base, "orders_analytics"))

@@ -4,12 +4,14 @@ All people, products and orders here are made up for the tests.
 """
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from shoptide.config import AS_OF
 from shoptide.operators import audit, events, lookups, reports, rollups
+from shoptide.plans import analytics
 from shoptide.sources.schemas import TABLE_DDL, schema
 
 DAY = dt.datetime(2024, 3, 30, 9)
@@ -144,3 +146,25 @@ def test_product_sales(spark):
     got = rollups.product_sales(facts, items, _table(spark, "products", _product("p1", "Cup")))
     wanted = [(k, DAY.date(), "o1", "p1", "Cup", 3, Decimal("2.50"), Decimal("7.50")) for k in (1, 2)]
     assert sorted(map(tuple, got.collect())) == wanted
+
+
+def test_dashboard_from_stored_rollups_shows_what_the_single_reports_show(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    shown = {}
+    for r in analytics.refresh_sales_dashboard(spark, base).collect():
+        shown.setdefault(r.panel, {})[(r.time and r.time.date(), r.label, r.figure)] = r.value
+    assert len(shown) == 9
+    assert shown["period_revenue"] == {(None, None, "revenue"): float(analytics.period_revenue(spark, base).first().revenue)}
+    assert shown["period_customers"] == {(None, None, "customers"): analytics.period_customers(spark, base).first().customers}
+    assert shown["order_trend"] == {(r.time, None, "orders"): r.orders for r in analytics.order_trend(spark, base).collect()}
+    assert shown["status_totals"] == {(None, r.status, "count"): r["count"] for r in analytics.status_totals(spark, base).collect()}
+    best = {(None, r.user_email, "total_spent"): float(r.total_spent) for r in analytics.top_customers(spark, base).collect()}
+    assert best.items() <= shown["top_customers"].items()
+
+
+def test_cohorts_of_three_customers(spark):
+    """Made-up orders: a returns after two months, b never, c starts a month later."""
+    at = lambda m: dt.datetime(2024, m, 15, tzinfo=dt.timezone.utc)
+    orders = spark.createDataFrame([("a", at(1), 5), ("a", at(1), 5), ("b", at(1), 1), ("a", at(3), 7), ("c", at(2), 2)], "user_id string, order_date timestamp, total_amount int")
+    got = {(r.cohort_month.month, r.order_month.month): tuple(r)[2:] for r in reports.customer_cohorts(orders).collect()}
+    assert got == {(1, 1): (0, 2, 2, 1.0, 3, 11), (1, 3): (2, 2, 1, 0.5, 1, 7), (2, 2): (0, 1, 1, 1.0, 1, 2)}

@@ -73,19 +73,19 @@ def test_a_request_accepted_later_is_stored(spark):
     assert sinks.read_committed(spark, store, "order_items", TABLE_DDL["order_items"]).count() == 1
 
 
-def test_quantities_just_off_a_whole_number_are_refused(spark):
+def test_numbers_that_do_not_fit_an_order_are_refused(spark):
     bodies = [
         json.dumps({"userId": "u", "totalAmount": a, "items": [{"productId": "p", "quantity": "Q", "price": 1}]}).replace('"Q"', q)
-        for a, q in ((1, "1.00000000001"), (1, "1"), (0.5, "2"))
+        for a, q in ((1, "1.00000000001"), (1, "1"), (0.5, "2"), (1, "2147483648"), (99999999.995, "1"), (99999999.994, "1"))
     ]
     raw = spark.createDataFrame([(str(k), AT, b) for k, b in enumerate(bodies)], TABLE_DDL["order_requests"])
     got = {r.request_id: r.valid for r in intake.validate_requests(raw).collect()}
-    assert got == {"0": False, "1": True, "2": True}
+    assert got == {"0": False, "1": True, "2": True, "3": False, "4": False, "5": True}
 
 
 def test_out_of_range_numbers_become_dead_letters(spark):
     good = {"order_id": "o", "user_id": "u", "order_date": 1_700_000_000, "total_amount": 5, "version": 1_700_000_000_000}
-    bad = [{"is_deleted": 5_000_000_000}, {"order_date": 10_000_000_000_000}, {"deleted_at": -(10**15)}, {"created_at": 10**17}, {"total_amount": 10**12}, {"version": 10**30}]
+    bad = [{"is_deleted": 5_000_000_000}, {"order_date": 10_000_000_000_000}, {"deleted_at": -(10**15)}, {"created_at": 10**17}, {"total_amount": 10**12}, {"version": 10**30}, {"items_count": 1.5}, {"is_deleted": "no"}, {"created_at": "2024-01-01T00:00:00Z"}]
     values = [json.dumps(good | change) for change in [{}, *bad]]
     rows = spark.createDataFrame([("orders_analytics", 0, k, "o", v, None, AT) for k, v in enumerate(values)], TABLE_DDL["order_messages"])
     typed = events.type_fact_messages(rows, AT)
