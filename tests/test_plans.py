@@ -45,7 +45,13 @@ def test_month_bound_prunes_log_partitions(spark, data_dir):
     out = tempfile.mkdtemp(prefix="plan-log-")
     sinks.append_log(read_table(spark, os.path.join(data_dir, "sf0.001"), "orders_analytics"), f"{out}/log", "1")
     df = sinks.read_log(spark, f"{out}/log", months=[202403])
-    plan = _plan(df)
+    # Plans cut long filter lists, and column numbers grow with every test.
+    usual = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", usual)
     assert "PartitionFilters: [isnotnull(order_month" in plan and "202403" in plan
     assert df.where(F.month("order_date") != 3).count() == 0
 
