@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -48,14 +49,37 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in word): rank for word, rank in model["model"]["vocab"].items() if word not in special}
 
 
-def _encode(ranks: dict[bytes, int], end: int):
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """Strings that a vocabulary encodes as one token wherever a text holds them, and their ids.
+
+    Strings that take in white space around them or match whole words only
+    are refused, as they would get other ids here.
+    """
+    if not tokenizer.endswith(".json"):
+        return {}
+    added = json.loads(Path(tokenizer).read_text())["added_tokens"]
+    if any(x.get(flag) for x in added for flag in ("lstrip", "rstrip", "single_word")):
+        raise ValueError(f"{tokenizer} has added tokens that depend on the text around them")
+    return {x["content"]: x["id"] for x in added}
+
+
+def _encode(ranks: dict[bytes, int], added: dict[str, int], end: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encoder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        kind = np.uint16 if max([end, *ranks.values()]) < 1 << 16 else np.uint32
+        kind = np.uint16 if max([end, *ranks.values(), *added.values()]) < 1 << 16 else np.uint32
+        whole = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
+
+        def ids(text: str) -> list[int]:
+            out, at = [], 0
+            for found in whole.finditer(text):
+                out += [*encoder.encode_ordinary(text[at : found.start()]), added[found[0]]]
+                at = found.end()
+            return out + encoder.encode_ordinary(text[at:])
+
         for number, batch in enumerate(batches):
-            tokens = [np.array([*encoder.encode_ordinary(text or ""), end], kind) for text in batch["text"].to_pylist()]
+            tokens = [np.array([*ids(text or ""), end], kind) for text in batch["text"].to_pylist()]
             sizes = np.array([len(x) for x in tokens], np.int64)
             sources, ahead = np.array(batch["source"].to_pylist(), object), np.zeros(len(sizes), np.int64)
             for source in set(sources.tolist()):
@@ -161,8 +185,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, shares: dict[str |
     """Cut documents into pieces and place them in sequences of ``length`` tokens.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``tokenizer`` is the path
-    of a byte-level BPE vocabulary (see :func:`byte_ranks`).  A document is the
-    tokens of its text and then ``end``.  ``shares`` are the sources' parts of
+    of a byte-level BPE vocabulary (see :func:`byte_ranks`), whose added tokens
+    are kept whole where a text holds them.  A document is the tokens of its
+    text and then ``end``.  ``shares`` are the sources' parts of
     every sequence, by default their parts of all tokens; a source without a
     share follows when the others have run out.  Only the last sequences can
     be short.
@@ -178,7 +203,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, shares: dict[str |
     shape = "doc_id long, source string, batch long, ahead long, doc_tokens long, tokens binary"
     folder = work_dir(spark, "tokens")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    rows.mapInArrow(_encode(byte_ranks(tokenizer), end), shape).write.parquet(folder)
+    rows.mapInArrow(_encode(byte_ranks(tokenizer), added_tokens(tokenizer), end), shape).write.parquet(folder)
     encoded = spark.read.schema(shape).parquet(folder)
     queues = encoded.groupBy("source", "batch").agg(F.sum("doc_tokens").alias("tokens"))
     totals = {r.source: r.tokens for r in queues.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}

@@ -85,6 +85,9 @@ def test_rounds_fill_every_sequence():
 
 def test_packing_round_trip(spark):
     rows = documents()
+    # Invented texts that quote a control string of the vocabulary.
+    quoted = ["a<|endoftext|>b", "<|endoftext|>", "one  <|endoftext|><|endoftext|>  two\n", "<|endoftext|"]
+    rows += [(1000 + k, text, "en", "s0", 1, 2, "r") for k, text in enumerate(quoted)]
     encoder = Tokenizer.from_file(VOCABULARY)
     tokens = {r[0]: [*encoder.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
     pieces, sequences = defaultdict(list), defaultdict(list)
