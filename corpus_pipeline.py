@@ -25,10 +25,15 @@ from shoptide.session import work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in one of the labelled languages; texts without letters and unclear ones go."""
+    """Keep documents in one of the labelled languages.
+
+    Texts without letters, in other scripts, or more unlike than like every
+    labelled language go.  Of held-out labelled documents one in a thousand
+    goes, all of them under 200 characters.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     model = language.train(labelled_sample(docs.select("doc_id", "text"), labels, each=400))
-    return language.identify(docs, model).where("lang_pred <> 'und' and score >= 0.3").select("row.*")
+    return language.identify(docs, model).where("lang_pred <> 'und' and score > 0.5").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

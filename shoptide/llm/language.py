@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _BATCH = 64
+#: A text is judged if the model knows at least this share of its byte runs.
+#: Held-out texts in learned languages have 0.65 or more, other scripts about a tenth.
+_KNOWN = 0.5
 
 
 def _runs(text: str) -> np.ndarray:
@@ -29,13 +32,15 @@ def _runs(text: str) -> np.ndarray:
     return np.concatenate([data, 256 + two, 65_792 + two[:-1] * 256 + data[2:]])
 
 
-def _presence(texts: list[str], column: np.ndarray, width: int) -> np.ndarray:
-    """A row for each text: 1 for the runs it holds, divided by the row's norm."""
-    held = np.zeros((len(texts), width + 1), np.float32)
-    for row, text in zip(held, texts):
-        row[column[_runs(text)]] = 1
+def _presence(texts: list[str], column: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each text: 1 for the runs it holds, divided by the row's norm; and the share of its runs that have a column."""
+    held, known = np.zeros((len(texts), width + 1), np.float32), np.zeros(len(texts))
+    for k, text in enumerate(texts):
+        at = column[_runs(text)]
+        held[k, at] = 1
+        known[k] = np.count_nonzero(at < width) / max(1, len(at))
     held = held[:, :width]
-    return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
+    return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1)), known
 
 
 def _columns(runs: np.ndarray) -> np.ndarray:
@@ -56,7 +61,7 @@ def train(sample: list[tuple[str, str]], landmarks: int = 400, ridge: float = 1e
     runs, held_by = np.unique(np.concatenate([np.unique(_runs(t)) for t in chosen] or [np.zeros(0, np.int32)]), return_counts=True)
     runs = runs[held_by >= min(2, len(chosen))]
     column = _columns(runs)
-    every, marks = (_presence(x, column, len(runs)) for x in (texts, chosen))
+    every, marks = (_presence(x, column, len(runs))[0] for x in (texts, chosen))
     kernel, among = (every @ marks.T).astype(np.float64), (marks @ marks.T).astype(np.float64)
     wanted = np.where(labels[:, None] == np.array(languages)[None, :], 1.0, -1.0) if languages else np.zeros((0, 0))
     normal = kernel.T @ kernel + ridge * max(1, len(texts)) * among + 1e-8 * np.eye(len(chosen))
@@ -77,8 +82,10 @@ def _predict(model: dict):
                 part = texts.slice(low, _BATCH).to_pylist()
                 some = [k for k, t in enumerate(part) if t and any(map(str.isalpha, t))]
                 if some and model["languages"]:
-                    values = _presence([part[k] for k in some], ready[0], len(model["runs"])) @ model["weights"]
-                    at = low + np.array(some)
+                    held, known = _presence([part[k] for k in some], ready[0], len(model["runs"]))
+                    judged = known >= _KNOWN
+                    values = held[judged] @ model["weights"]
+                    at = low + np.array(some)[judged]
                     names[at] = values.argmax(axis=1)
                     scores[at] = np.clip((values.max(axis=1) + 1) / 2, 0, 1)
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages[names], pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
@@ -90,8 +97,10 @@ def identify(docs: DataFrame, model: dict, keep: list[str] | None = None, text_c
     """Predict the language of every text.
 
     Returns ``row``, a struct with the columns named in ``keep`` (all of them
-    by default), ``lang_pred`` and ``score`` from 0 to 1.  Null texts, texts
-    without a letter and all texts of a model without languages are ``und``
+    by default), ``lang_pred`` and ``score`` from 0 to 1; over 0.5 the text is
+    more like that language than like the others.  Null texts, texts without a
+    letter, texts that mostly consist of byte runs the model has not seen (such
+    as other scripts) and all texts of a model without languages are ``und``
     with score 0.  Whole texts are read, whatever their length.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns])

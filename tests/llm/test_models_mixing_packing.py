@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 sys.path.insert(0, str(Path(__file__).parent))
 
+import corpus_pipeline
 from rows import DDL, documents
 from shoptide.llm import language, quality
 from shoptide.llm.mixing import budgets, divided, mix
@@ -37,6 +38,19 @@ def test_languages_held_out(spark, data_dir):
     assert language.identify(docs.limit(3), language.train([])).where("lang_pred = 'und'").count() == 3
 
 
+def test_only_learned_languages_pass(spark, data_dir):
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    others = [
+        "Все люди рождаются свободными и равными в своём достоинстве и правах.",
+        "人人生而自由,在尊严和权利上一律平等。",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+    ]
+    more = spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(others)], docs.schema)
+    kept = corpus_pipeline.known_languages(spark, docs.union(more), "").select("doc_id").collect()
+    assert min(r.doc_id for r in kept) >= 0
+    assert len(kept) >= 0.99 * docs.count()
+
+
 def test_quality_held_out(spark, data_dir):
     docs = _table(spark, data_dir, "documents").join(_table(spark, data_dir, "labels"), "doc_id")
     model = quality.train(sorted((r.text, r.quality) for r in docs.where("doc_id % 3 <> 0").collect()))
