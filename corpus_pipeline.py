@@ -2,8 +2,9 @@
 
 ``STAGES`` lists the stages; each takes a session, the documents that the
 stage before it kept and the folder of tables, and returns documents with the
-columns they came with.  The last one returns packed sequences.  ``run``
-applies them to the folder's ``documents`` and stores each result, so a
+columns they came with.  The first one also numbers its rows, so that the
+second can tell rows without an id or with the same id apart.  The last one
+returns packed sequences.  ``run`` applies them to the folder's ``documents`` and stores each result, so a
 failed run loses one stage at most.
 """
 
@@ -29,22 +30,27 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without letters, in other scripts, or more unlike than like every
     labelled language go.  Of held-out labelled documents one in a thousand
-    goes, all of them under 200 characters.
+    goes, all of them under 200 characters.  ``row_number`` is added, which is
+    unique.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     model = language.train(labelled_sample(docs.select("doc_id", "text"), labels, each=400))
-    return language.identify(docs, model).where("lang_pred <> 'und' and score > 0.5").select("row.*")
+    return language.identify(docs, model).where("lang_pred <> 'und' and score > 0.5").select("row.*", F.monotonically_increasing_id().alias("row_number"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every group of near-duplicates, and those without an id."""
-    others = near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near-duplicates, that of the smallest id; rows without an id come last."""
+    ids = docs.select("row_number", "doc_id")
+    groups = near_duplicates(docs.select("row_number", "text"), "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    first = groups.join(ids, "row_number").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row_number")
+    others = ids.join(first, "row_number", "left_anti").select("row_number")
+    return docs.join(others, "row_number", "left_anti").drop("row_number")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words that earlier documents hold; documents left empty go."""
-    cut = remove_known_passages(docs, window=13, tidy=False).where("kept_text <> ''")
+    cut = remove_known_passages(docs, window=13, tidy=False, ids_repeat=True).where("kept_text <> ''")
     values = {c: F.col(f"carried.`{c}`") for c in docs.columns if c not in ("doc_id", "text")}
     values |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
     if "n_chars" in values:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,11 +35,13 @@ def _windows(rows: pa.Table, window: int) -> dict:
     return {"data": data, "offsets": offsets, "words": words, "doc": doc, "at": at, "names": distinct, "which": which}
 
 
-def _factored(window: int, tidy: bool):
+def _factored(window: int, tidy: bool, ids_repeat: bool):
     def parse(rows: pa.Table, answers: pa.Table) -> pa.Table:
         if not rows.num_rows:
             return rows.select(["doc_id"]).append_column("kept_text", pa.array([], pa.string())).slice(0, 0)
         ids = rows["doc_id"].combine_chunks().fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+        if ids_repeat:
+            ids = np.argsort(pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy())
         w = _windows(rows, window)
         own = ids[w["doc"][w["at"]]]
         smallest = np.full(len(w["names"]), _NO_ID)
@@ -74,7 +77,13 @@ def _factored(window: int, tidy: bool):
 
 
 def remove_known_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, tidy: bool = True, block_bytes: int = exchange.BLOCK_BYTES
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 13,
+    tidy: bool = True,
+    block_bytes: int = exchange.BLOCK_BYTES,
+    ids_repeat: bool = False,
 ) -> DataFrame:
     """Drop every word covered by ``window`` words that a document of smaller id holds.
 
@@ -87,7 +96,8 @@ def remove_known_passages(
 
     Null text counts as empty.  Rows that share an id never remove each
     other's words; a row without an id loses words to all others and none
-    lose words to it.
+    lose words to it.  With ``ids_repeat`` such rows are documents of their own,
+    in the order of their texts, and the later ones lose words to the earlier.
     """
     count = exchange.block_count(docs, text_col, block_bytes)
     blocks = docs.select(
@@ -99,4 +109,4 @@ def remove_known_passages(
     asked = exchange.ask(blocks, lambda rows: _windows(rows, window)["names"], count)
     answers = exchange.replies(asked, earlier=True)
     shape = StructType.fromDDL("doc_id long, kept_text string, n_words long, n_removed long").add(blocks.schema["carried"])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_factored(window, tidy), shape)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_factored(window, tidy, ids_repeat), shape)

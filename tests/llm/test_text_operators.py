@@ -7,9 +7,11 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 
+import corpus_pipeline
 from rows import DDL, documents
 from shoptide.llm.passages import remove_known_passages
 from shoptide.llm.shingles import near_duplicates
@@ -49,6 +51,23 @@ def test_untidy_texts_stay_as_they_are(spark):
     assert got.first().kept_text == "a\n b"
 
 
+def test_one_row_of_each_group_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(30)) for x in "abcd")
+    rows = [(7, a), (3, a), (7, b), (8, c), (8, c), (None, a), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_number", F.monotonically_increasing_id())
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, a), (7, b), (8, c), (None, d)], key=str)
+
+
+def test_passages_between_rows_of_equal_id(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [(4, f"{passage} y"), (4, f"{passage} x"), (None, f"{passage} z"), (None, "own"), (5, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.new_passages(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(4, f"{passage} x"), (4, "y"), (None, "z"), (None, "own")], key=str)
+
+
 @pytest.mark.parametrize("crowd", [1000, 2])
 def test_repeated_bytes(spark, rows, crowd):
     texts = [(i, (t or "").encode()) for i, t, *_ in rows]
