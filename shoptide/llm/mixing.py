@@ -56,6 +56,22 @@ def budgets(supply: dict[tuple, int], amount: int, weights: dict[tuple, float] |
     return out
 
 
+def affordable(gaps: list[tuple[list[str], int, int, int]]) -> list[tuple[list[str], int]]:
+    """Which leaves take one more document from what they and the leaves before them left over.
+
+    ``gaps`` has a leaf, an epoch, its unspent tokens and the size of its next
+    document.  Leaves are visited in the order of their paths, so siblings
+    come first.  Less than the largest of these documents is left at the end.
+    """
+    left, taken = 0, []
+    for leaf, epoch, unspent, size in sorted(gaps):
+        left += unspent
+        if size <= left:
+            left -= size
+            taken.append((leaf, epoch))
+    return taken
+
+
 def mix(docs: DataFrame, levels: list[Column], amount: float, weights: dict[tuple, float] | None = None, epochs: int = 1, power: float = 0.7, seed: int = 0) -> DataFrame:
     """Select documents so that the leaves of a tree of sources meet their budgets.
 
@@ -63,9 +79,11 @@ def mix(docs: DataFrame, levels: list[Column], amount: float, weights: dict[tupl
     the top.  ``amount`` is the share of all tokens to select, over 1 if texts
     may repeat.  A text counts a token for every four bytes, at least one.
 
-    A leaf's documents are ordered anew by a seeded hash in each epoch; whole
-    epochs are taken, then the longest run of first documents within the
-    budget.  Returns ``row``, a struct with all input columns, and ``epoch``
+    A leaf's documents are ordered anew by a seeded hash in each epoch, those
+    larger than its budget last; whole epochs are taken, then the longest run of
+    first documents within the budget.  What a leaf leaves over goes to its
+    siblings and then to other leaves (see :func:`affordable`), so the selection
+    misses ``amount`` by less than a document.  Returns ``row``, a struct with all input columns, and ``epoch``
     from 0.
 
     Null levels and texts count as empty strings.  Rows that share an id are
@@ -81,7 +99,8 @@ def mix(docs: DataFrame, levels: list[Column], amount: float, weights: dict[tupl
     planned = F.broadcast(spark.createDataFrame(plan, "leaf array<string>, epoch int, budget long"))
 
     order = F.xxhash64(F.lit(seed), "epoch", "row.doc_id")
-    drawn = rows.join(planned, "leaf").withColumn("order", order).withColumn("bin", F.shiftrightunsigned("order", 52))
+    drawn = rows.join(planned, "leaf").withColumn("order", order)
+    drawn = drawn.withColumn("bin", F.shiftrightunsigned("order", 52) + F.when(F.col("tokens") > F.col("budget"), _BINS).otherwise(0))
     sums = drawn.groupBy("leaf", "epoch", "budget", "bin").agg(F.sum("tokens").alias("held"))
     so_far = Window.partitionBy("leaf", "epoch").orderBy("bin")
     ends = sums.withColumn("upto", F.sum("held").over(so_far)).where("upto > budget").groupBy("leaf", "epoch").agg(F.min_by(F.struct("bin", (F.col("upto") - F.col("held")).alias("before")), "bin").alias("end"))
@@ -89,4 +108,9 @@ def mix(docs: DataFrame, levels: list[Column], amount: float, weights: dict[tupl
     sure = marked.where("end is null or bin < end.bin").select("row", "epoch")
     one_by_one = Window.partitionBy("leaf", "epoch").orderBy("order", "row.doc_id", "row.text").rowsBetween(Window.unboundedPreceding, 0)
     last = marked.where("bin = end.bin").withColumn("upto", F.col("end.before") + F.sum("tokens").over(one_by_one))
-    return sure.union(last.where("upto <= budget").select("row", "epoch"))
+    last = last.withColumn("unspent", F.col("budget") - F.col("upto") + F.col("tokens"))
+    following = (F.col("unspent") >= 0) & (F.col("unspent") < F.col("tokens"))
+    gaps = last.where(following).select("leaf", "epoch", "unspent", "tokens").collect()
+    more = spark.createDataFrame(affordable([tuple(r) for r in gaps]), "leaf array<string>, epoch int").withColumn("more", F.lit(True))
+    last = last.join(F.broadcast(more), ["leaf", "epoch"], "left")
+    return sure.union(last.where((F.col("upto") <= F.col("budget")) | (following & F.col("more"))).select("row", "epoch"))

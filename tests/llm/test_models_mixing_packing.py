@@ -83,6 +83,14 @@ def test_mixture_takes_whole_epochs_and_a_prefix(spark):
     assert every.count() == docs.count() and mix(docs.limit(0), [F.col("source")], 1.0).count() == 0
 
 
+def test_unspent_tokens_go_to_other_leaves(spark):
+    single = [(k, "x" * 400, f"s{k}") for k in range(50)]
+    assert mix(spark.createDataFrame(single, "doc_id long, text string, source string"), [F.col("source")], 0.8).count() == 40
+    uneven = spark.createDataFrame([(0, "x" * 20_000, "s"), *((k, "x" * 40, "s") for k in range(1, 501))], "doc_id long, text string, source string")
+    for seed in range(3):
+        assert mix(uneven, [F.col("source")], 0.3, seed=seed).count() == 300
+
+
 def test_rounds_fill_every_sequence():
     rng = random.Random(5)
     for _ in range(20):
