@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm import language, quality
+from shoptide.llm.bytepairs import decode, encode
 from shoptide.llm.mixing import mix
 from shoptide.llm.packing import pack
 from shoptide.llm.passages import remove_known_passages
+from shoptide.llm.resampling import resample
 from shoptide.llm.samples import labelled_sample
 from shoptide.llm.shingles import near_duplicates
 from shoptide.llm.substrings import remove_repeated_bytes
@@ -87,3 +89,16 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """All documents in training sequences of 1,024 tokens."""
     return pack(_table(spark, base, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 1024)
+
+
+def benchmark_resampling(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents of 20 words or more, drawn for their likeness to the benchmark texts."""
+    return resample(_table(spark, base, "documents"), _table(spark, base, "benchmark"), percent=25)
+
+
+def byte_pair_round_trip(spark: SparkSession, base: str, ranks: str | None = None) -> DataFrame:
+    """Per document, digests of its tokens and of the bytes they decode to."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = encode(_table(spark, base, "documents").select("doc_id", "text"), path)
+    decoded = decode(encoded.select("row.doc_id", "n_tokens", "ids"), path)
+    return decoded.select("row.doc_id", "row.n_tokens", F.sha2("row.ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))

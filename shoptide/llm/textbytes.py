@@ -58,12 +58,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the n + 1 word offsets of the rows.
 
-    A word is a longest run of bytes other than space and 0x09 to 0x0D.
+    A word is a longest run of bytes not marked in ``gaps``, by default those
+    other than space and 0x09 to 0x0D.
     """
-    inside = ~_IS_GAP[data]
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
