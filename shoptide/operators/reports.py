@@ -364,3 +364,46 @@ def panel_figures(name: str, panel: DataFrame) -> DataFrame:
     return panel.select(
         F.lit(name).alias("panel"), time.cast("timestamp").alias("time"), label.cast("string").alias("label"), F.inline(pairs)
     )
+
+
+def live_dashboard(active: DataFrame, as_of=None) -> dict[str, DataFrame]:
+    """The ten panels of the order-monitoring dashboard, from current orders of the last day."""
+    return {
+        "recent_order_count": recent_order_count(active, as_of),
+        "recent_revenue": recent_revenue(active, as_of),
+        "pending_orders_24h": pending_orders(active, as_of),
+        "successful_orders_1h": successful_orders(active, as_of),
+        "orders_per_minute": orders_per_minute(active, as_of),
+        "revenue_per_minute": revenue_per_minute(active, as_of),
+        "status_by_hour": status_by_hour(active, as_of),
+        "payment_method_counts": payment_methods(active, as_of),
+        "payment_status_counts": payment_statuses(active, as_of),
+        "recent_orders": recent_orders(active, as_of),
+    }
+
+
+def live_figures(name: str, panel: DataFrame) -> DataFrame:
+    """One row per figure of a live panel; numbers are in ``value``, texts in ``content``.
+
+    A row of the order list is labelled by its order, other rows by their status
+    or payment method.
+    """
+    time = next((c for c in ("time", "order_date") if c in panel.columns), None)
+    label = next((c for c in ("order_id", "status", "payment_method", "payment_status") if c in panel.columns), None)
+    kinds = dict(panel.dtypes)
+    null = F.lit(None)
+    pairs = [
+        F.struct(
+            F.lit(c).alias("figure"),
+            (null if kinds[c] == "string" else F.col(c)).cast("double").alias("value"),
+            (F.col(c) if kinds[c] == "string" else null).cast("string").alias("content"),
+        )
+        for c in panel.columns
+        if c not in (time, label)
+    ]
+    return panel.select(
+        F.lit(name).alias("panel"),
+        (F.col(time) if time else null).cast("timestamp").alias("time"),
+        (F.col(label) if label else null).cast("string").alias("label"),
+        F.inline(F.array(*pairs)),
+    )

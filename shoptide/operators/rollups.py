@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptide.config import CONFIRMED_STATUSES
 
@@ -139,6 +140,31 @@ def merge_partials(parts: DataFrame, keys: list[str], sum_col: str = "total_reve
     return merged.withColumn("avg_order_value", average(F.col(sum_col), F.col("order_count")))
 
 
+#: Key columns and sum column of the tables that keep the rollups up to date.
+KEPT_SUMS = {
+    "daily": ("order_date date", "total_revenue"),
+    "customers": ("order_date date, user_id string", "total_revenue"),
+    "hourly": ("order_hour timestamp", "total_revenue"),
+    "user": ("user_id string, user_email string, order_date date", "total_spent"),
+    "status": ("order_date date, status string", "total_amount"),
+}
+
+
+def changed_sums(changes: DataFrame) -> dict[str, DataFrame]:
+    """What ``versions.version_changes`` adds to, or takes from, each rollup's counts and sums.
+
+    ``customers`` counts the orders of each customer and day, from which exact
+    distinct counts follow after orders have gone.
+    """
+    timed = changes.withColumn("order_hour", F.date_trunc("hour", "order_date")).withColumn("order_date", F.to_date("order_date"))
+    out = {}
+    for name, (keys, total) in KEPT_SUMS.items():
+        rows = timed if name in ("user", "status") else timed.where(status_counted("net"))
+        amount = F.sum(F.col("total_amount") * F.col("change")).cast(REVENUE).alias(total)
+        out[name] = rows.groupBy(*StructType.fromDDL(keys).names).agg(F.sum("change").alias("order_count"), amount)
+    return out
+
+
 def batch_partials(facts: DataFrame, batch_col: Column, policy: str = "literal") -> DataFrame:
     """Partial daily aggregates of each load batch, as inserted blocks produce them."""
     return (

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.config import TOMBSTONE_TTL_DAYS
@@ -24,6 +24,16 @@ _PREFERENCE = ["version", "is_deleted", "created_at"] + [
 ]
 
 
+def _preferred(rows: Column | None = None) -> Column:
+    """The winning row of a key as a struct, among ``rows`` only if given."""
+    row = F.struct(*[F.col(c) for c in _PREFERENCE])
+    return F.max(row if rows is None else F.when(rows, row))
+
+
+def _unpacked(column: str) -> list[Column]:
+    return [F.col(c) if c in FACT_KEY else F.col(f"{column}.{c}").alias(c) for c in FACT_COLUMNS]
+
+
 def latest_versions(log: DataFrame) -> DataFrame:
     """The current row of every order key; tombstones are kept.
 
@@ -33,10 +43,23 @@ def latest_versions(log: DataFrame) -> DataFrame:
     on the map side and only one row per key per task crosses the network.
     Struct ordering puts nulls lowest, as required for the final tie-break.
     """
-    best = F.max(F.struct(*[F.col(c) for c in _PREFERENCE])).alias("_best")
-    return log.groupBy(*FACT_KEY).agg(best).select(
-        *[F.col(c) if c in FACT_KEY else F.col(f"_best.{c}").alias(c) for c in FACT_COLUMNS]
-    )
+    return log.groupBy(*FACT_KEY).agg(_preferred().alias("_best")).select(*_unpacked("_best"))
+
+
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How ``new`` log rows change the current orders that ``old`` rows give.
+
+    An order that appears has ``change`` 1 and one that goes -1; one that gets
+    another version has a row for each.  Only orders that ``new`` names are
+    merged, whatever ``old`` holds besides.
+    """
+    keys = new.select(*[F.col(c).alias(f"_{c}") for c in FACT_KEY]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FACT_KEY]
+    touched = old.join(keys, same, "left_semi").withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    merged = touched.groupBy(*FACT_KEY).agg(_preferred(~F.col("_new")).alias("_before"), _preferred().alias("_after"))
+    sides = F.array(F.struct(F.lit(-1).alias("change"), F.col("_before").alias("row")), F.struct(F.lit(1).alias("change"), F.col("_after").alias("row")))
+    changed = merged.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(*FACT_KEY, F.explode(sides).alias("_side"))
+    return changed.select(*_unpacked("_side.row"), F.col("_side.change").alias("change")).where("is_deleted = 0")
 
 
 def active_orders(log: DataFrame) -> DataFrame:
@@ -44,14 +67,10 @@ def active_orders(log: DataFrame) -> DataFrame:
     return latest_versions(log).where(F.col("is_deleted") == 0)
 
 
-def expired_keys(log: DataFrame, as_of: _dt.datetime | None = None, days: int = TOMBSTONE_TTL_DAYS) -> DataFrame:
-    """Keys whose current row is a tombstone deleted at least ``days`` ago."""
+def _expired(as_of: _dt.datetime | None, days: int) -> Column:
+    """Whether a current row is a tombstone deleted at least ``days`` ago."""
     limit = ts_lit(as_utc(as_of) - _dt.timedelta(days=days))
-    return (
-        latest_versions(log)
-        .where((F.col("is_deleted") == 1) & F.col("deleted_at").isNotNull() & (F.col("deleted_at") <= limit))
-        .select(*FACT_KEY)
-    )
+    return F.coalesce((F.col("is_deleted") == 1) & (F.col("deleted_at") <= limit), F.lit(False))
 
 
 def expire_tombstones(log: DataFrame, as_of: _dt.datetime | None = None, days: int = TOMBSTONE_TTL_DAYS) -> DataFrame:
@@ -60,12 +79,31 @@ def expire_tombstones(log: DataFrame, as_of: _dt.datetime | None = None, days: i
     Removing only the tombstone would let the older create come back, so
     every row of an expired key goes.
     """
-    return log.join(expired_keys(log, as_of, days), on=FACT_KEY, how="left_anti")
+    return log.join(latest_versions(log).where(_expired(as_of, days)).select(*FACT_KEY), on=FACT_KEY, how="left_anti")
 
 
 def compact_log(log: DataFrame, as_of: _dt.datetime | None = None, days: int = TOMBSTONE_TTL_DAYS) -> DataFrame:
     """One current row per key that has not expired; live tombstones stay."""
-    return latest_versions(expire_tombstones(log, as_of, days))
+    return latest_versions(log).where(~_expired(as_of, days))
+
+
+def counted_versions(log: DataFrame, as_of: _dt.datetime | None = None, days: int = TOMBSTONE_TTL_DAYS) -> DataFrame:
+    """The current row of every key, its number of log ``versions`` and whether it has ``expired``."""
+    merged = log.groupBy(*FACT_KEY).agg(_preferred().alias("_best"), F.count(F.lit(1)).alias("versions"))
+    return merged.select(*_unpacked("_best"), "versions").withColumn("expired", _expired(as_of, days))
+
+
+def maintenance_report(counted: DataFrame) -> DataFrame:
+    """What compaction does to each order month, from :func:`counted_versions`."""
+    live = ~F.col("expired")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return counted.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        total("versions").alias("rows_before"),
+        total(F.when(~live, F.col("versions"))).alias("expired_rows"),
+        total(F.when(live, F.col("versions") - 1)).alias("superseded_rows"),
+        F.count_if(live).alias("rows_after"),
+        F.count_if(live & (F.col("is_deleted") == 0)).alias("active_orders"),
+    )
 
 
 def drop_months(log: DataFrame, months: list[int]) -> DataFrame:

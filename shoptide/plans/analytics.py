@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
 from shoptide.functions.timefn import hours_before
-from shoptide.operators import reports, rollups, versions
+from shoptide.operators import customers, reports, rollups, versions
 from shoptide.plans import storage
 from shoptide.session import prepare, work_dir
 from shoptide.sources.tables import read_table
@@ -172,11 +172,25 @@ def period_aov(spark: SparkSession, base: str) -> DataFrame:
 
 
 def period_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers of the last 30 days, from stored bitmaps if rollups are published."""
+    root = storage.rollup_root(prepare(spark))
+    if root:
+        return customers.period_customers(storage.read_customers(spark, root), AS_OF)
     active = _active(spark, base)
     counted = active.where(rollups.status_counted("net"))
     return reports.period_customers(rollups.daily_sales(active, "net"), counted, AS_OF)
 
 
+def active_customers_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct customers of each day and of the 7 and 30 days up to it.
+
+    The daily bitmaps are stored first; all windows are filled from them alone.
+    """
+    root = storage.rollup_root(prepare(spark)) or work_dir(spark, "rollups")
+    storage.publish_customers(spark, _log(spark, base), root)
+    return customers.active_customers(storage.read_customers(spark, root), {"day_customers": 1, "week_customers": 7, "month_customers": 30})
+
+
 def revenue_trend(spark: SparkSession, base: str) -> DataFrame:
     return reports.revenue_trend(_daily(spark, base), AS_OF)
 

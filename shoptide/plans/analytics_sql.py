@@ -273,6 +273,31 @@ SELECT {_FACT_COLS} FROM latest l
 WHERE NOT EXISTS (SELECT 1 FROM expired e
   WHERE e.order_id = l.order_id AND e.user_id = l.user_id AND e.order_date = l.order_date)"""
 
+MAINTAIN_FACT_LOG = f"""WITH {_LATEST}, merged AS (
+  SELECT order_date, is_deleted, versions,
+    coalesce(is_deleted = 1 AND deleted_at + INTERVAL 7 DAY <= TIMESTAMPTZ '2024-03-31 12:30:00+00', false) AS gone
+  FROM latest JOIN (SELECT order_id, user_id, order_date, count(*) AS versions FROM orders_analytics GROUP BY ALL)
+    USING (order_id, user_id, order_date))
+SELECT CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE), CAST(sum(versions) AS BIGINT),
+  CAST(coalesce(sum(versions) FILTER (gone), 0) AS BIGINT), CAST(coalesce(sum(versions - 1) FILTER (NOT gone), 0) AS BIGINT),
+  count(*) FILTER (NOT gone), count(*) FILTER (NOT gone AND is_deleted = 0)
+FROM merged GROUP BY 1"""
+
+#: Distinct customers by joining every date with the days of its windows.
+ACTIVE_CUSTOMERS_TREND = f"""WITH {_LATEST},
+bought AS (SELECT DISTINCT CAST(timezone('UTC', order_date) AS DATE) AS day, user_id FROM net),
+dates AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS order_date FROM bought)
+SELECT order_date, count(DISTINCT user_id) FILTER (day = order_date), count(DISTINCT user_id) FILTER (day > order_date - 7),
+  count(DISTINCT user_id)
+FROM dates LEFT JOIN bought ON day <= order_date AND day > order_date - 30 GROUP BY 1"""
+
+DIFFERING_ORDERS = f"""WITH {_LATEST},
+source AS (SELECT id, user_id, total_amount, status FROM shop_orders WHERE deleted_at IS NULL),
+log AS (SELECT order_id AS id, user_id, total_amount, status FROM active),
+apart AS ((SELECT 'source' AS side, * FROM (FROM source EXCEPT ALL FROM log)) UNION ALL (SELECT 'log', * FROM (FROM log EXCEPT ALL FROM source)))
+SELECT id, CASE WHEN count(DISTINCT side) = 2 THEN 'different' WHEN min(side) = 'source' THEN 'missing in the log' ELSE 'missing in the orders' END
+FROM apart GROUP BY 1"""
+
 DROP_LOG_MONTHS = f"""SELECT {_FACT_COLS} FROM orders_analytics
 WHERE strftime(timezone('UTC', order_date), '%Y-%m') NOT IN ('2023-10', '2023-11')"""
 

@@ -11,7 +11,9 @@ from shoptide.config import AS_OF
 from shoptide.operators import events
 from shoptide.session import prepare, work_dir
 from shoptide.sources import sinks
-from shoptide.sources.tables import read_table
+from shoptide.sources.tables import read_table, table_path
+from shoptide.streaming import jobs
+from shoptide.streaming.sources import message_stream
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -123,19 +125,26 @@ def consume(
         judged.unpersist()
 
 
+def drain(spark: SparkSession, base: str, store: str) -> None:
+    """Consume the messages that have arrived since the last run, and stop.
+
+    The offsets done so far are kept in ``store``, beside the log and the dead
+    letters, so a run that was stopped goes on where it left off.
+    """
+    names = ("users", "shop_orders", "order_items")
+    jobs.start_consumer(
+        message_stream(spark, path=table_path(base, "order_messages")),
+        lambda session: tuple(read_table(session, base, name) for name in names),
+        f"{store}/log",
+        f"{store}/dead_letters",
+        f"{store}/checkpoint",
+    ).awaitTermination()
+
+
 def consume_order_events(spark: SparkSession, base: str) -> DataFrame:
     """Run the consumer over the message table and return the appended facts."""
     out = work_dir(prepare(spark), "consume")
-    consume(
-        spark,
-        _messages(spark, base),
-        read_table(spark, base, "users"),
-        read_table(spark, base, "shop_orders"),
-        read_table(spark, base, "order_items"),
-        f"{out}/log",
-        f"{out}/dead_letters",
-        "0",
-    )
+    drain(spark, base, out)
     return sinks.read_log(spark, f"{out}/log")
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
-from shoptide.operators import audit, events, lookups, rollups, versions
+from shoptide.operators import audit, compare, events, lookups, rollups, versions
 from shoptide.session import prepare
 from shoptide.sources.tables import read_table, scan_shop_orders as _scan
 
@@ -92,6 +93,24 @@ def reconcile_counts(spark: SparkSession, base: str) -> DataFrame:
     return audit.reconcile_counts(_t(spark, base, "shop_orders"), log, versions.active_orders(log))
 
 
+def differing_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Every order whose operational row and current log row disagree on user, amount or status.
+
+    Both sides are compared by checksums over ranges of the id first, and only
+    orders in ranges that differ are read and joined.
+    """
+    orders = _t(spark, base, "shop_orders").where("deleted_at is null")
+    active = versions.active_orders(_t(spark, base, "orders_analytics")).withColumnRenamed("order_id", "id")
+    found = compare.differences(orders, active, "id", ["user_id", "total_amount", "status"])
+    named = {"missing on the right": "missing in the log", "missing on the left": "missing in the orders"}
+    return found.select(
+        F.col("key").alias("order_id"),
+        F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in named.items() for x in pair]), F.col("problem")), "problem").alias("problem"),
+        F.col("left").alias("source"),
+        F.col("right").alias("log"),
+    )
+
+
 def deletion_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.deletion_audit(_t(spark, base, "shop_orders"))
 

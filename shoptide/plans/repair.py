@@ -36,7 +36,7 @@ def repair_log(
     """
     sinks.write_rows(orders.where(F.col("created_at").isNull()), f"{aside}/batch={batch}")
     sinks.append_log(repair.missing_facts(sinks.read_log(spark, log_path), orders, items, users, as_of), log_path, batch)
-    return sinks.read_log(spark, log_path, batches=[batch])
+    return sinks.read_log_batch(spark, log_path, batch)
 
 
 def repair_fact_log(spark: SparkSession, base: str) -> DataFrame:

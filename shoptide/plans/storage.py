@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF
-from shoptide.operators import rollups, versions
+from shoptide.operators import customers, rollups, versions
 from shoptide.session import prepare, work_dir
+from shoptide.sources import batches as stored
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table
 
@@ -101,31 +102,55 @@ def tagged_rollups(r: dict[str, DataFrame]) -> DataFrame:
     return daily.unionByName(hourly).unionByName(user).unionByName(status)
 
 
+def publish_customers(spark: SparkSession, log: DataFrame, root: str) -> None:
+    """Store the customers of every day as bitmaps, and the numbers behind them.
+
+    Customers keep the number that an earlier run gave them.
+    """
+    counted = versions.active_orders(log).where(rollups.status_counted("net")).select("user_id", "order_date").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        earlier = sinks.current_snapshot(spark, f"{root}/customer_numbers")
+        known = spark.read.schema(customers.NUMBERS_DDL).parquet(earlier) if earlier else None
+        path = sinks.publish_snapshot(customers.number_customers(counted, known), f"{root}/customer_numbers")
+        numbers = spark.read.schema(customers.NUMBERS_DDL).parquet(path)
+        sinks.publish_snapshot(customers.daily_customers(counted, numbers), f"{root}/customers")
+    finally:
+        counted.unpersist()
+
+
+def read_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily customer bitmaps."""
+    return sinks.read_snapshot(spark, f"{root.rstrip('/')}/customers", customers.BITMAPS_DDL)
+
+
 def rebuild_rollups(spark: SparkSession, base: str) -> DataFrame:
     """Recompute the four rollups and publish them where reports look for them, if that is set."""
-    root = rollup_root(prepare(spark)) or work_dir(spark, "rollups")
+    published = rollup_root(prepare(spark))
+    root = published or work_dir(spark, "rollups")
     rebuild(spark, _log(spark, base), root)
+    if published:
+        publish_customers(spark, _log(spark, base), root)
     return tagged_rollups(read_rollups(spark, root))
 
 
-def rewrite_months(
-    spark: SparkSession, log_path: str, months: list[int], as_of: _dt.datetime = AS_OF, rewrite=versions.compact_log
-) -> None:
+def maintain_months(spark: SparkSession, log_path: str, months: list[int], as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Compact months of a stored log while other jobs keep appending to it.
 
-    What ``rewrite`` (``versions.compact_log`` or ``versions.expire_tombstones``)
-    keeps of the months becomes one new batch, which stands for all batches
-    finished so far.  All versions of an order lie in one month, so months can
-    be rewritten by themselves.  Batches that arrive meanwhile are untouched.
+    Every order keeps its latest row and expired deletions go.  All versions of
+    an order lie in one month, so months are rewritten by themselves, and each
+    is seen either as it was or compacted.  Batches that arrive meanwhile count
+    as before.  Returns what each month lost; see ``versions.maintenance_report``.
     """
-    old, label = sinks.written_batches(spark, log_path), sinks.merged_label()
-    sinks.append_log(rewrite(sinks.read_log(spark, log_path, months, batches=old), as_of), log_path, label)
-    sinks.replace_batches(spark, log_path, old, label, months)
-
-
-def drop_stored_months(spark: SparkSession, log_path: str, months: list[int]) -> None:
-    """Drop whole order months from a stored log; no rows are read or written."""
-    sinks.replace_batches(spark, log_path, sinks.written_batches(spark, log_path), None, months)
+    upto = stored.last_finished(spark, log_path)
+    rows = sinks.read_log(spark, log_path, months, upto=upto)
+    counted = versions.counted_versions(rows, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = versions.maintenance_report(counted).checkpoint(eager=True)
+        if upto is not None:
+            sinks.replace_months(counted.where(~F.col("expired")), log_path, upto, months)
+    finally:
+        counted.unpersist()
+    return report
 
 
 def _store(spark: SparkSession, log: DataFrame, label: str) -> str:
@@ -136,7 +161,7 @@ def _store(spark: SparkSession, log: DataFrame, label: str) -> str:
 
 
 def maintain_fact_log(spark: SparkSession, base: str) -> DataFrame:
-    """Compact every month of a stored log that grew by two loads; return its current orders.
+    """Compact every month of a stored log that grew by two loads, and report what each lost.
 
     The first load holds the creates, the second the deletes.
     """
@@ -144,18 +169,17 @@ def maintain_fact_log(spark: SparkSession, base: str) -> DataFrame:
     created = F.coalesce(F.col("is_deleted") == 0, F.lit(True))
     path = _store(spark, log.where(created), "maintained")
     sinks.append_log(log.where(~created), path, "1")
-    rewrite_months(spark, path, sinks.stored_months(spark, path))
-    return versions.active_orders(sinks.read_log(spark, path))
+    return maintain_months(spark, path, sinks.stored_months(spark, path))
 
 
 def expire_tombstones(spark: SparkSession, base: str) -> DataFrame:
-    """Retention: a new stored log without expired orders; see ``rewrite_months`` for one in use."""
+    """Retention: a new stored log without expired orders; see ``maintain_months`` for one in use."""
     log = _log(spark, base)
     return sinks.read_log(spark, _store(spark, versions.expire_tombstones(log, AS_OF), "retention"))
 
 
 def compact_fact_log(spark: SparkSession, base: str) -> DataFrame:
-    """Compaction: a new stored log with one row per live key; see ``rewrite_months`` for one in use."""
+    """Compaction: a new stored log with one row per live key; see ``maintain_months`` for one in use."""
     log = _log(spark, base)
     return sinks.read_log(spark, _store(spark, versions.compact_log(log, AS_OF), "compaction"))
 
@@ -163,10 +187,17 @@ def compact_fact_log(spark: SparkSession, base: str) -> DataFrame:
 def drop_log_months(spark: SparkSession, base: str) -> DataFrame:
     """Drop October and November 2023 from the stored log without rewriting the other months."""
     path = _store(spark, _log(spark, base), "months")
-    drop_stored_months(spark, path, [202310, 202311])
+    sinks.drop_months(spark, path, [202310, 202311])
     return sinks.read_log(spark, path)
 
 
+def merge_bucketed_log(spark: SparkSession, base: str) -> DataFrame:
+    """Store the log in buckets by order id and merge its versions without moving a row."""
+    log = sinks.BucketedLog(spark, f"{work_dir(prepare(spark), 'bucketed')}/log")
+    log.append(_log(spark, base))
+    return versions.latest_versions(log.read())
+
+
 def export_fact_log_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """Back up the whole log as JSON lines, one folder per order month."""
     out = work_dir(prepare(spark), "export")

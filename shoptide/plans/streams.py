@@ -63,12 +63,11 @@ def stream_order_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_relay_outbox(spark: SparkSession, base: str) -> DataFrame:
-    """Relay the pending events in micro-batches of at most 100, without the wait between them."""
+    """Relay the pending events as a stream and flag them in the outbox."""
     out = work_dir(prepare(spark), "stream-relay")
-    jobs.queue_events(read_table(spark, base, "outbox"), f"{out}/queue")
     _twice(
         lambda: jobs.start_relay(
-            table_stream(spark, f"{out}/queue", "outbox", 1),
+            table_stream(spark, table_path(base, "outbox"), "outbox"),
             f"{out}/topic",
             f"{out}/marks",
             f"{out}/checkpoint",
@@ -111,6 +110,21 @@ def stream_refresh_rollups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stream_live_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the fact log into the ten panels of the order-monitoring dashboard."""
+    out = work_dir(prepare(spark), "live-dashboard")
+    _twice(
+        lambda: jobs.start_live_dashboard(
+            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", 1),
+            f"{out}/log",
+            f"{out}/panels",
+            f"{out}/checkpoint",
+            lambda: AS_OF,
+        )
+    )
+    return sinks.read_snapshot(spark, f"{out}/panels")
+
+
 def backfill_existing_orders(spark: SparkSession, base: str) -> DataFrame:
     """Replay every stored order event through relay and consumer, then reconcile.
 

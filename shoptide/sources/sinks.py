@@ -12,99 +12,41 @@ Plain Parquet has no transactions, so two conventions make writes safe:
   and readers take the newest snapshot that has it.  The input is never
   overwritten while it is read, and readers never see a half-written table.
 
-A stored log is kept small while loads go on: :func:`replace_batches` notes,
-in one small file written last, which batches stop counting in which months
-and which new batch holds their rows instead.  Readers apply these notes as
-filters on the partition columns, so replaced files are not opened.
+A stored log is kept small while loads go on; see ``shoptide.sources.batches``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.timefn import order_month
+from shoptide.sources import batches as stored
 from shoptide.sources.schemas import FACT_COLUMNS, TABLE_DDL
 
-LOG_DDL = TABLE_DDL["orders_analytics"] + ", batch string, order_month int"
+LOG_DDL = TABLE_DDL["orders_analytics"] + ", order_month int"
 
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+#: Batch folders of logs that this process wrote.
+_WRITTEN: set[str] = set()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = stored.hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = stored.hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
-# ----------------------------------------------------- replaced batches
-
-#: Start of the labels of batches that stand for others.  Such a batch counts
-#: only once a note names it.
-_MERGED = "merged-"
-
-
-def merged_label() -> str:
-    """A new label for a batch that is to replace others."""
-    return f"{_MERGED}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-
-
-def written_batches(spark: SparkSession, root: str) -> list[str]:
-    """Labels of the batches under ``root`` whose write has finished."""
-    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/batch=*/_SUCCESS")
-    return sorted(s.getPath().getParent().getName().split("=", 1)[1] for s in fs.globStatus(p) or [])
-
-
-def replace_batches(spark: SparkSession, root: str, replaced: list[str], by: str | None, months: list[int] | None = None) -> None:
-    """Let the batch ``by`` stand for the batches ``replaced``, in ``months`` only if given.
-
-    Without ``by`` the rows are dropped.  The note appears in one step, so
-    readers see either the old batches or the new one.  Run one such job at a
-    time.  Replaced files stay until the storage's own clean-up removes them.
-    """
-    folder, name = f"{root.rstrip('/')}/_replaced", by or merged_label()
-    p, fs = _hadoop_path(spark, f"{folder}/.{name}")
-    out = fs.create(p, True)
-    out.write(bytearray(json.dumps({"batches": replaced, "by": by, "months": months}).encode()))
-    out.close()
-    if not fs.rename(p, _hadoop_path(spark, f"{folder}/{name}.json")[0]):
-        raise OSError(f"could not publish {folder}/{name}.json")
-
-
-def counting(spark: SparkSession, root: str) -> Column:
-    """Condition on ``batch`` (and ``order_month``) that leaves out replaced rows."""
-    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_replaced/*.json")
-    notes = []
-    for status in fs.globStatus(p) or []:
-        stream = fs.open(status.getPath())
-        notes.append(json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
-        stream.close()
-    named = F.col("batch").isin([n["by"] for n in notes if n["by"]])
-    keep = F.when(F.col("batch").startswith(_MERGED), named).otherwise(True)
-    for n in notes:
-        gone = F.col("batch").isin(n["batches"])
-        if n["months"] is not None:
-            gone &= F.coalesce(F.col("order_month").isin(n["months"]), F.lit(False))
-        keep &= ~gone
-    return keep
-
-
 # ------------------------------------------------------------ fact log
 
 
@@ -124,6 +66,7 @@ def append_log(facts: DataFrame, log_path: str, batch: str) -> str:
         .partitionBy("order_month")
         .parquet(target)
     )
+    _WRITTEN.add(target)
     return target
 
 
@@ -141,8 +84,7 @@ def clustered_by_month(df: DataFrame, time_col: str, key_col: str | None = "orde
 
 def stored_months(spark: SparkSession, log_path: str) -> list[int]:
     """The order months (``yyyyMM``) that a stored log has folders for."""
-    p, fs = _hadoop_path(spark, f"{log_path.rstrip('/')}/batch=*/order_month=*")
-    names = {s.getPath().getName().split("=", 1)[1] for s in fs.globStatus(p) or []}
+    names = {p.getName().split("=", 1)[1] for p in stored.found(spark, f"{log_path.rstrip('/')}/batch=*/order_month=*")}
     return sorted(int(n) for n in names if n.isdigit())
 
 
@@ -151,7 +93,7 @@ def read_log(
     log_path: str,
     months: list[int] | None = None,
     since: _dt.datetime | None = None,
-    batches: list[str] | None = None,
+    upto: str | None = None,
 ) -> DataFrame:
     """The fact log as written by :func:`append_log`, 14 columns.
 
@@ -159,19 +101,71 @@ def read_log(
     it), becomes a filter on the partition column, which prunes whole
     month folders before any file is opened.  All versions of an order
     share its ``order_date``, so merging versions after this filter is
-    exact for the orders it keeps.  ``batches`` keeps those loads only.
+    exact for the orders it keeps.  ``upto`` leaves out batches after this label.
     """
-    df = spark.read.schema(LOG_DDL).option("basePath", log_path).parquet(log_path).where(counting(spark, log_path))
+    df = stored.read_batches(spark, log_path, LOG_DDL, "order_month", upto)
     if months is not None:
         df = df.where(F.col("order_month").isin(*months))
     if since is not None:
         moment = since.astimezone(_dt.timezone.utc) if since.tzinfo else since
         df = df.where(F.col("order_month") >= moment.year * 100 + moment.month)
-    if batches is not None:
-        df = df.where(F.col("batch").isin(batches))
     return df.select(*FACT_COLUMNS)
 
 
+def read_log_batch(spark: SparkSession, log_path: str, batch: str) -> DataFrame:
+    """The rows of one load."""
+    return spark.read.schema(LOG_DDL).parquet(f"{log_path.rstrip('/')}/batch={batch}").select(*FACT_COLUMNS)
+
+
+def replace_months(rows: DataFrame, log_path: str, upto: str, months: list[int]) -> None:
+    """Let ``rows`` stand for all rows of ``months`` in the batches up to ``upto``."""
+    placed = rows.select(*FACT_COLUMNS).withColumn("order_month", order_month(F.col("order_date")))
+    stored.store_merged(clustered_by_month(placed, "order_date").withColumn("part", F.col("order_month")), log_path, upto, [str(m) for m in months])
+
+
+def drop_months(spark: SparkSession, log_path: str, months: list[int]) -> None:
+    """Drop whole order months from a stored log; no rows are read.
+
+    Readers skip the months from then on.  The folders that this process wrote
+    are removed; those of other runs are left to the storage's own clean-up.
+    """
+    upto = stored.last_finished(spark, log_path)
+    if upto is None:
+        return
+    replace_months(spark.createDataFrame([], TABLE_DDL["orders_analytics"]), log_path, upto, months)
+    for target in [t for t in _WRITTEN if t.startswith(f"{log_path.rstrip('/')}/batch=") and t.rsplit("=", 1)[1] <= upto]:
+        for month in months:
+            folder, fs = stored.hadoop_path(spark, f"{target}/order_month={month}")
+            fs.delete(folder, True)
+
+
+class BucketedLog:
+    """A fact log whose files are dealt to buckets by order id.
+
+    All versions of an order lie in the same bucket, so merging them, or joining
+    the log with another table in as many buckets, moves no rows.  Choose the
+    number of buckets so that one bucket's rows fit a task, and keep it: it
+    holds for the files that are there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark, self.buckets = spark, buckets
+        self.table = f"fact_log_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+        place = path.replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table} ({TABLE_DDL['orders_analytics']}) USING parquet "
+            f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {buckets} BUCKETS LOCATION '{place}'"
+        )
+
+    def append(self, facts: DataFrame) -> None:
+        """Add rows; each bucket gets one file from one task."""
+        facts.select(*FACT_COLUMNS).repartition(self.buckets, "order_id").write.insertInto(self.table)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.table)
+
+
 def write_rows(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write a result folder, replacing it whole (used for per-batch outputs)."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
@@ -234,12 +228,12 @@ def commit_batch(spark: SparkSession, root: str, batch: str) -> None:
     Readers of :func:`read_committed` ignore batch folders without a
     marker, so the tables a batch touches become visible together.
     """
-    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_commits/batch={batch}")
+    p, fs = stored.hadoop_path(spark, f"{root.rstrip('/')}/_commits/batch={batch}")
     fs.create(p, True).close()
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/_commits")
+    p, fs = stored.hadoop_path(spark, f"{root.rstrip('/')}/_commits")
     if not fs.exists(p):
         return []
     names = sorted(s.getPath().getName() for s in fs.listStatus(p))

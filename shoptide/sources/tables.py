@@ -22,33 +22,45 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema(name)).parquet(table_path(base, name))
 
 
+def text_bounds(keys: DataFrame, parts: int) -> list[str]:
+    """Keys that cut a text key column into about ``parts`` equal ranges.
+
+    The column may come from an earlier copy of the table.  A sample of 200 keys
+    for each range, drawn by their hash, is all that reaches the driver.
+    """
+    key = F.col(keys.columns[0])
+    drawn = keys.where(key.isNotNull()).select(key.alias("key")).orderBy(F.xxhash64(key), key).limit(200 * parts)
+    found = sorted(r.key for r in drawn.collect())
+    return sorted({found[len(found) * k // parts] for k in range(1, parts)}) if found else []
+
+
+def range_predicates(column: str, bounds: list[str]) -> list[str]:
+    """SQL conditions of which every row, null keys included, meets exactly one.
+
+    ``bounds`` must ascend in the database's own order of texts.
+    """
+    quoted = ["'" + bound.replace("'", "''") + "'" for bound in bounds]
+    if not quoted:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(quoted, quoted[1:])]
+    return [f"{column} < {quoted[0]} OR {column} IS NULL", *between, f"{column} >= {quoted[-1]}"]
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
     name: str,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int = 8,
+    key: str = "id",
+    bounds: list[str] | None = None,
     properties: dict | None = None,
 ) -> DataFrame:
     """Scan an operational table straight from the database.
 
-    With a numeric ``partition_column`` the read is split into
-    ``num_partitions`` range queries that run in parallel.  Columns are cast
-    to the declared schema so the result equals a Parquet scan.
+    The read is split into range queries on ``key`` that run in parallel; see
+    :func:`text_bounds`.  Columns are cast to the declared schema so the result
+    equals a Parquet scan.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions))
-        )
-    raw = reader.load()
+    raw = spark.read.jdbc(url, name, predicates=range_predicates(key, bounds or []), properties=properties)
     declared = schema(name)
     lowered = {c.lower(): c for c in raw.columns}
     return raw.select(

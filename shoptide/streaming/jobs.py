@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoptide.config import AS_OF, RELAY_BATCH, RELAY_INTERVAL
-from shoptide.functions.timefn import date_lit
-from shoptide.operators import events, outbox, rollups, versions
+from shoptide.config import AS_OF, RELAY_INTERVAL
+from shoptide.functions.timefn import as_utc, order_month, ts_lit
+from shoptide.operators import events, outbox, reports, rollups, versions
+from shoptide.sources import batches as stored
 from shoptide.sources import sinks
 from shoptide.streaming.sources import run
 
@@ -25,16 +28,6 @@ def _batch_dir(path: str, batch_id: int) -> str:
 RELAY_TRIGGER = {"processingTime": RELAY_INTERVAL}
 
 
-def queue_events(outbox_rows: DataFrame, path: str, per_file: int = RELAY_BATCH) -> None:
-    """Queue pending outbox events for the relay, oldest first, at most ``per_file`` in a file.
-
-    A relay that reads one file per micro-batch then sends no more than that
-    many events at a time.
-    """
-    rows = outbox.pending(outbox_rows).orderBy(F.col("created_at").asc_nulls_last(), "id")
-    rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(path)
-
-
 def start_relay(
     outbox_stream: DataFrame,
     topic_path: str,
@@ -51,16 +44,20 @@ def start_relay(
     that flag them processed).  A crash between the two writes replays the
     batch from the checkpoint: delivery is at least once, and a replayed
     batch rewrites the same files.  With ``kafka`` options the messages go
-    to the broker instead of ``topic_path``.  A micro-batch starts every 5
-    seconds unless ``trigger`` says otherwise; see :func:`queue_events` for
-    the number of events in one.
+    to the broker instead of ``topic_path``.
+
+    All waiting events go out together, in parallel by key; the events of one
+    key stay in one task and in the order of their ids, so no delete overtakes
+    its create.  A micro-batch starts every 5 seconds unless ``trigger`` says
+    otherwise.  To send fewer events at a time, limit the files or offsets that
+    the stream reads per micro-batch.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         moment = sent_at or _dt.datetime.now(_dt.timezone.utc)
         msgs = outbox.with_event_time(outbox.route(outbox.pending(batch)), moment).select(
             "id", "topic", "key", "value", "headers", "event_time"
-        )
+        ).repartition("key").sortWithinPartitions("id")
         if kafka is not None:
             msgs = msgs.persist()
             try:
@@ -122,9 +119,11 @@ def start_consumer(
         judged = events.check_fields(events.parse_events(batch)).persist()
         try:
             facts = events.events_to_facts(judged, orders, items, users, as_of() if callable(as_of) else as_of)
-            sinks.append_log(facts, log_path, f"{batch_id:012d}")
             letters = events.dead_letters(events.check_orders(judged, orders))
-            sinks.write_rows(letters, _batch_dir(dead_path, batch_id))
+            sinks.run_concurrently(
+                lambda: sinks.append_log(facts, log_path, f"{batch_id:012d}"),
+                lambda: sinks.write_rows(letters, _batch_dir(dead_path, batch_id)),
+            )
         finally:
             judged.unpersist()
 
@@ -177,31 +176,32 @@ _PARTIALS = {
 }
 
 
-def read_partials(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The partial aggregates of one insert-time rollup, with the ``batch`` each belongs to."""
-    _, total, columns = _PARTIALS[name]
-    root = f"{path.rstrip('/')}/{name}"
-    shape = f"{columns}, order_count bigint, {total} {rollups.REVENUE}, batch string"
-    return spark.read.schema(shape).parquet(root).where(sinks.counting(spark, root))
+def _added_up(spark: SparkSession, root: str, keys: list[str], total: str, columns: str, upto: str | None = None) -> DataFrame:
+    """Stored counts and sums by key over all batches, or those up to a label."""
+    parts = stored.read_batches(spark, root, f"{columns}, order_count bigint, {total} {rollups.REVENUE}", upto=upto)
+    return rollups.merge_partials(parts, keys, total)
+
+
+def _merge(spark: SparkSession, root: str, keys: list[str], total: str, columns: str) -> None:
+    """Let one set of files stand for the batches finished so far."""
+    upto = stored.last_finished(spark, root)
+    if upto is not None:
+        merged = _added_up(spark, root, keys, total, columns, upto).drop("avg_order_value")
+        stored.store_merged(merged.withColumn("part", F.lit(stored.WHOLE)), root, upto, [stored.WHOLE])
 
 
 def merge_stored_partials(spark: SparkSession, path: str) -> None:
-    """Add up the finished batches of each insert-time rollup into one batch.
+    """Add up the finished batches of each insert-time rollup.
 
-    Run it from time to time while the stream goes on, so that readers open a
-    few merged files and the newest batches only.
+    Run it from time to time while the stream goes on, so that readers open the
+    merged rows and the newest batches only.
     """
-    for name, (keys, total, _) in _PARTIALS.items():
-        root = f"{path.rstrip('/')}/{name}"
-        old, label = sinks.written_batches(spark, root), sinks.merged_label()
-        parts = read_partials(spark, path, name).where(F.col("batch").isin(old))
-        sinks.write_rows(rollups.merge_partials(parts, keys, total).drop("avg_order_value"), f"{root}/batch={label}")
-        sinks.replace_batches(spark, root, old, label)
+    for name, spec in _PARTIALS.items():
+        _merge(spark, f"{path.rstrip('/')}/{name}", *spec)
 
 
 def read_insert_time_daily(spark: SparkSession, path: str) -> DataFrame:
-    parts = read_partials(spark, path, "daily")
-    merged = rollups.merge_partials(parts, ["order_date"])
+    merged = _added_up(spark, f"{path.rstrip('/')}/daily", *_PARTIALS["daily"])
     return merged.select(
         "order_date",
         "order_count",
@@ -211,45 +211,6 @@ def read_insert_time_daily(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def refresh_days(spark: SparkSession, log: DataFrame, days: list[_dt.date], rollup_path: str) -> None:
-    """Recompute the rollup rows of the given days and replace those days.
-
-    All versions of an order share ``order_date`` (it is part of the key), so
-    the current orders of a day follow from that day's log rows alone.  Each
-    rollup is stored partitioned by ``day`` and written with dynamic partition
-    overwrite, which replaces exactly the given days.  A day left without
-    orders gets one marker row with ``order_count = 0`` so its stale rows are
-    replaced too; readers skip marker rows.
-    """
-    first, end = min(days), max(days) + _dt.timedelta(days=1)
-    bounds = (F.col("order_date") >= date_lit(first)) & (F.col("order_date") < date_lit(end))
-    active = versions.active_orders(log.where(bounds & F.to_date("order_date").isin(days))).persist()
-    try:
-        tables = {
-            "daily": (rollups.daily_sales(active, "net"), "order_date"),
-            "hourly": (rollups.hourly_sales(active, "net"), "order_hour"),
-            "user": (rollups.user_daily(active), "order_date"),
-            "status": (rollups.status_daily(active), "order_date"),
-        }
-        touched = spark.createDataFrame([(d,) for d in days], "day date")
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        for name, (df, time_col) in tables.items():
-            df = df.withColumn("day", F.to_date(time_col))
-            empty = touched.join(df.select("day").distinct(), on="day", how="left_anti")
-            markers = empty.withColumn("order_count", F.lit(0).cast("bigint"))
-            (
-                df.unionByName(markers, allowMissingColumns=True)
-                .repartitionByRange(parts, "day", *[c for c in ("user_id", "status") if c in df.columns])
-                .sortWithinPartitions("day")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day")
-                .parquet(f"{rollup_path.rstrip('/')}/{name}")
-            )
-    finally:
-        active.unpersist()
-
-
 def start_refresh_rollups(
     fact_stream: DataFrame,
     log_path: str,
@@ -259,27 +220,86 @@ def start_refresh_rollups(
 ):
     """Keep the four rollups right under deletes, replays and late rows.
 
-    Each micro-batch is first appended to the log (under its batch id),
-    then every day it touches is recomputed from the log and replaced.  The
-    touched days (calendar values, so few however large the batch) prune the
-    log read by month folder and order time, so a refresh costs in proportion
-    to the days a batch touches, not to the whole log.
+    Each micro-batch is first appended to the log (under its batch id).  Then
+    the orders that it names are looked up among the earlier rows of their
+    months, and the differences, minus the version that counted before and
+    plus the one that counts now, are added up for every rollup key and stored
+    under the batch id.  The other orders of a day are never read again for its
+    figures, however old the day is.  A repeated batch replaces its own
+    differences.  See :func:`read_refreshed` and :func:`merge_refreshed`.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sinks.append_log(batch, log_path, f"{batch_id:012d}")
-        written = spark.read.schema(sinks.LOG_DDL).parquet(f"{log_path.rstrip('/')}/batch={batch_id:012d}")
-        days = [r[0] for r in written.select(F.to_date("order_date").alias("day")).distinct().dropna().collect()]
-        if days:
-            months = sorted({d.year * 100 + d.month for d in days})
-            refresh_days(spark, sinks.read_log(spark, log_path, months), days, rollup_path)
+        spark, label = batch.sparkSession, f"{batch_id:012d}"
+        sinks.append_log(batch, log_path, label)
+        new = sinks.read_log_batch(spark, log_path, label)
+        months = [r[0] for r in new.select(order_month(F.col("order_date"))).distinct().dropna().collect()]
+        old = sinks.read_log(spark, log_path, months or [0], upto=f"{batch_id - 1:012d}")
+        changes = versions.version_changes(old, new).persist()
+        try:
+            sums = rollups.changed_sums(changes)
+            sinks.run_concurrently(
+                *[lambda n=n: sinks.write_rows(sums[n], _batch_dir(f"{rollup_path.rstrip('/')}/{n}", batch_id)) for n in sums]
+            )
+        finally:
+            changes.unpersist()
 
     writer = fact_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return run(writer, trigger)
 
 
+def _kept(rollup_path: str, name: str) -> tuple[str, list[str], str, str]:
+    columns, total = rollups.KEPT_SUMS[name]
+    return f"{rollup_path.rstrip('/')}/{name}", StructType.fromDDL(columns).names, total, columns
+
+
 def read_refreshed(spark: SparkSession, rollup_path: str, name: str) -> DataFrame:
-    """A refreshed rollup without its empty-day markers."""
-    df = spark.read.parquet(f"{rollup_path.rstrip('/')}/{name}")
-    return df.where(F.col("order_count") > 0).drop("day")
+    """A refreshed rollup: its stored differences added up, without keys left empty."""
+    sums = _added_up(spark, *_kept(rollup_path, name)).where("order_count > 0")
+    if name != "daily":
+        return sums
+    customers = read_refreshed(spark, rollup_path, "customers").where("user_id is not null")
+    counts = customers.groupBy("order_date").agg(F.count(F.lit(1)).alias("unique_customers"))
+    return sums.join(counts, "order_date", "left").fillna(0, ["unique_customers"])
+
+
+def merge_refreshed(spark: SparkSession, rollup_path: str) -> None:
+    """Add up the stored differences of each refreshed rollup, so that readers open few files."""
+    for name in rollups.KEPT_SUMS:
+        _merge(spark, *_kept(rollup_path, name))
+
+
+# ---------------------------------------------------------- live dashboard
+
+
+def start_live_dashboard(
+    fact_stream: DataFrame,
+    log_path: str,
+    panels_path: str,
+    checkpoint: str,
+    clock: Callable[[], _dt.datetime],
+    trigger: dict | None = None,
+):
+    """Keep the panels of the order-monitoring dashboard current.
+
+    Each micro-batch is appended to the log, and all panels are stored anew from
+    the orders of the last day, so late rows and deletions show at once.  Month
+    folders and the order time keep older rows out of the scan.  ``clock`` is
+    called once for every micro-batch.  Read the panels with
+    ``sinks.read_snapshot``.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark, now = batch.sparkSession, as_utc(clock())
+        sinks.append_log(batch, log_path, f"{batch_id:012d}")
+        day = now - _dt.timedelta(hours=24)
+        recent = sinks.read_log(spark, log_path, since=day).where(F.col("order_date") >= ts_lit(day))
+        active = versions.active_orders(recent).persist()
+        try:
+            panels = [reports.live_figures(name, panel) for name, panel in reports.live_dashboard(active, now).items()]
+            sinks.publish_snapshot(reduce(DataFrame.unionByName, panels).coalesce(1), panels_path)
+        finally:
+            active.unpersist()
+
+    writer = fact_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    return run(writer, trigger)

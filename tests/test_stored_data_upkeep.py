@@ -1,6 +1,7 @@
 """Stored logs, rollups and queues stay right while jobs maintain and extend them."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from shoptide.operators import versions
+from shoptide.operators import rollups, versions
 from shoptide.plans import analytics, storage
-from shoptide.sources import sinks
+from shoptide.sources import batches, sinks
 from shoptide.sources.schemas import TABLE_DDL, schema
 from shoptide.sources.tables import read_table
 from shoptide.streaming import jobs
@@ -35,37 +36,54 @@ def test_a_log_is_compacted_between_appends(spark):
     path = f"{tempfile.mkdtemp(prefix='upkeep-')}/log"
     active = lambda: sorted(r.order_id for r in versions.active_orders(sinks.read_log(spark, path)).collect())
     rows = lambda: sinks.read_log(spark, path).count()
+    maintain = lambda days: [tuple(r) for r in storage.maintain_months(spark, path, [202401], JAN + dt.timedelta(days=days)).collect()]
+    first = dt.date(2024, 1, 1)
     sinks.append_log(_facts(spark, ("a", JAN, 1, 0), ("a", JAN, 1, 0), ("b", JAN, 1, 0), ("f", FEB, 1, 0), ("f", FEB, 1, 0)), path, "000000000000")
     sinks.append_log(_facts(spark, ("b", JAN, 2, 1), ("c", JAN, 1, 0)), path, "000000000001")
     assert (active(), rows()) == (["a", "c", "f"], 7)
-    storage.rewrite_months(spark, path, [202401], as_of=JAN + dt.timedelta(days=1))
+    assert maintain(1) == [(first, 5, 0, 2, 3, 2)]
     assert (active(), rows()) == (["a", "c", "f"], 5)
+    assert maintain(1) == [(first, 3, 0, 0, 3, 2)] and rows() == 5
     sinks.append_log(_facts(spark, ("a", JAN, 3, 1), ("d", JAN, 1, 0)), path, "000000000002")
     assert (active(), rows()) == (["c", "d", "f"], 7)
-    storage.rewrite_months(spark, path, [202401], as_of=JAN + dt.timedelta(days=30))
+    assert maintain(30) == [(first, 5, 3, 0, 2, 2)]
     assert (active(), rows()) == (["c", "d", "f"], 4)
-    storage.drop_stored_months(spark, path, [202401])
+    february = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{path}/batch=*/order_month=202402/*.parquet")}
+    before = february()
+    sinks.drop_months(spark, path, [202401])
     assert (active(), rows()) == (["f"], 2)
+    assert not glob.glob(f"{path}/batch=*/order_month=202401") and february() == before
     sinks.append_log(_facts(spark, ("g", JAN, 1, 0)), path, "000000000003")
     assert active() == ["f", "g"]
 
 
 def test_an_unfinished_rewrite_does_not_count(spark, monkeypatch):
     path = f"{tempfile.mkdtemp(prefix='upkeep-')}/log"
-    sinks.append_log(_facts(spark, ("a", JAN, 1, 0), ("b", FEB, 1, 0)), path, "0")
+    sinks.append_log(_facts(spark, ("a", JAN, 1, 0), ("a", JAN, 1, 0), ("b", FEB, 1, 0)), path, "0")
 
     def stop(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(sinks, "replace_batches", stop)
+        m.setattr(batches, "hadoop_path", stop)
         with pytest.raises(RuntimeError):
-            storage.rewrite_months(spark, path, [202401])
-    assert sinks.read_log(spark, path).count() == 2
-    storage.rewrite_months(spark, path, [202401, 202402])
+            batches.store_merged(sinks.read_log(spark, path).withColumn("part", F.lit("202401")), path, "0", ["202401"])
+    assert sinks.read_log(spark, path).count() == 3
+    storage.maintain_months(spark, path, [202401, 202402])
     assert sinks.read_log(spark, path).count() == 2
 
 
+def test_batches_behind_an_unfinished_one_are_not_merged(spark):
+    path = f"{tempfile.mkdtemp(prefix='upkeep-')}/log"
+    for label in "013":
+        sinks.append_log(_facts(spark, (label, JAN, 1, 0), (label, JAN, 1, 0)), path, label)
+    os.makedirs(f"{path}/batch=2")
+    assert batches.last_finished(spark, path) == "1"
+    storage.maintain_months(spark, path, [202401])
+    sinks.append_log(_facts(spark, ("2", JAN, 1, 0)), path, "2")
+    assert sorted(r.order_id for r in sinks.read_log(spark, path).collect()) == ["0", "1", "2", "3", "3"]
+
+
 def test_insert_time_rollups_stay_the_same_when_merged(spark, data_dir):
     out = tempfile.mkdtemp(prefix="upkeep-")
     log = read_table(spark, os.path.join(data_dir, "sf0.001"), "orders_analytics")
@@ -81,8 +99,6 @@ def test_insert_time_rollups_stay_the_same_when_merged(spark, data_dir):
     jobs.merge_stored_partials(spark, f"{out}/parts")
     assert_same_rows(jobs.read_insert_time_daily(spark, f"{out}/parts").collect(), before)
     assert sum(r.order_count for r in before) == log.where("is_deleted = 0").count()
-    for name in ("daily", "hourly", "user", "status"):
-        assert jobs.read_partials(spark, f"{out}/parts", name).select("batch").distinct().count() == 1
 
 
 def test_a_day_that_loses_its_orders_leaves_the_rollups(spark):
@@ -100,17 +116,42 @@ def test_a_day_that_loses_its_orders_leaves_the_rollups(spark):
         assert days() == wanted
 
 
-def test_the_relay_sends_a_hundred_events_at_a_time(spark):
+def test_late_rows_change_only_their_own_orders(spark):
+    out = tempfile.mkdtemp(prefix="upkeep-")
+    days = [JAN + dt.timedelta(days=k) for k in range(180)]
+
+    def load(*rows):
+        _facts(spark, *rows).coalesce(1).write.mode("append").parquet(f"{out}/in")
+        jobs.start_refresh_rollups(table_stream(spark, f"{out}/in", "orders_analytics", 1), f"{out}/log", f"{out}/rollups", f"{out}/cp").awaitTermination()
+
+    load(*[(f"{k}-{n}", day, 1, 0) for k, day in enumerate(days) for n in range(5)])
+    load(*[(f"{k}-0", day, 2, 1) for k, day in enumerate(days)], *[(f"{k}-1", day, 1, 0) for k, day in enumerate(days)])
+    second = spark.read.parquet(f"{out}/rollups/daily/batch=000000000001").collect()
+    assert len(second) == 180 and {r.order_count for r in second} == {-1}
+    wanted = rollups.daily_sales(versions.active_orders(spark.read.parquet(f"{out}/in"))).collect()
+    columns = ["order_date", "order_count", "total_revenue", "avg_order_value", "unique_customers"]
+    for _ in range(2):
+        assert_same_rows(jobs.read_refreshed(spark, f"{out}/rollups", "daily").select(*columns).collect(), wanted)
+        jobs.merge_refreshed(spark, f"{out}/rollups")
+    load(("0-0", days[0], 3, 0))
+    assert jobs.read_refreshed(spark, f"{out}/rollups", "daily").where("order_count = 5").count() == 1
+
+
+def test_the_relay_sends_the_backlog_at_once_and_in_order(spark):
     out = tempfile.mkdtemp(prefix="upkeep-")
     names = schema("outbox").fieldNames()
-    event = {"aggregate_id": "o", "aggregate_type": "Order", "event_type": "OrderCreated", "payload": "{}", "created_at": JAN}
-    rows = [event | {"id": k, "processed": k % 10 == 0} for k in range(250)]
-    jobs.queue_events(spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], TABLE_DDL["outbox"]).coalesce(1), f"{out}/queue")
-    stream = table_stream(spark, f"{out}/queue", "outbox", 1)
+    event = {"aggregate_type": "Order", "payload": "{}", "created_at": JAN}
+    # Made-up events: 125 orders, each created and then deleted.
+    rows = [event | {"id": k, "aggregate_id": f"o{k % 125}", "event_type": ("OrderCreated", "OrderDeleted")[k // 125], "processed": k % 10 == 0} for k in range(250)]
+    spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], TABLE_DDL["outbox"]).repartition(3).write.parquet(f"{out}/queue")
+    stream = table_stream(spark, f"{out}/queue", "outbox")
     jobs.start_relay(stream, f"{out}/topic", f"{out}/marks", f"{out}/cp", trigger={"availableNow": True}).awaitTermination()
-    sent = spark.read.parquet(f"{out}/topic")
-    assert sorted(r.id for r in sent.collect()) == [k for k in range(250) if k % 10]
-    assert max(r["count"] for r in sent.groupBy("batch").count().collect()) <= 100
+    files = [[(r.key, r.id) for r in spark.read.parquet(f).collect()] for f in glob.glob(f"{out}/topic/batch=*/*.parquet")]
+    assert sorted(i for f in files for _, i in f) == [k for k in range(250) if k % 10]
+    assert len(glob.glob(f"{out}/topic/batch=*")) == 1
+    for key in {k for f in files for k, _ in f}:
+        holding = [[i for k, i in f if k == key] for f in files]
+        assert sum(map(bool, holding)) == 1 and all(ids == sorted(ids) for ids in holding)
 
 
 STORED = [

@@ -8,8 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from shoptide.config import AS_OF
 from shoptide.functions.ranking import rank_within
-from shoptide.operators import events, rollups, versions
+from shoptide.operators import events, reports, rollups, versions
+from shoptide.plans import analytics
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table
 from shoptide.streaming import jobs
@@ -73,6 +75,28 @@ def test_refresh_rollups_equal_rebuild_for_any_split(spark, data_dir):
     )
 
 
+def test_live_panels_equal_the_batch_reports(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="stream-live-")
+    _split(read_table(spark, base, "orders_analytics"), f"{out}/in", 3)
+    for _ in range(2):
+        jobs.start_live_dashboard(
+            table_stream(spark, f"{out}/in", "orders_analytics", 1), f"{out}/log", f"{out}/panels", f"{out}/cp", lambda: AS_OF
+        ).awaitTermination()
+    stored = sinks.read_snapshot(spark, f"{out}/panels")
+    names = [
+        "recent_order_count", "recent_revenue", "pending_orders_24h", "successful_orders_1h", "orders_per_minute",
+        "revenue_per_minute", "status_by_hour", "payment_method_counts", "payment_status_counts", "recent_orders",
+    ]
+    assert {r.panel for r in stored.select("panel").distinct().collect()} == set(names)
+    for name in names:
+        panel = getattr(analytics, name)(spark, base)
+        assert_same_rows(stored.where(F.col("panel") == name).collect(), reports.live_figures(name, panel).collect())
+    order = analytics.recent_orders(spark, base).first()
+    shown = {r.figure: r.content or r.value for r in stored.where((F.col("label") == order.order_id) & (F.col("time") == order.order_date)).collect()}
+    assert shown == {c: float(v) if c in ("total_amount", "items_count") else v for c, v in order.asDict().items() if c not in ("order_id", "order_date")}
+
+
 def test_insert_time_stream_equals_merged_partials(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     out = tempfile.mkdtemp(prefix="stream-insert-")
