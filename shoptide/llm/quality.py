@@ -27,8 +27,9 @@ for _k, _members in enumerate(_CLASSES):
 
 def _chunks(data: np.ndarray) -> np.ndarray:
     """One row of features for each chunk of some bytes."""
-    if len(data) < _CHUNK:
-        data = np.concatenate([data, np.full(_CHUNK - len(data), 32, np.uint8)])
+    missing = max(_CHUNK - len(data), (_CHUNK - len(data)) % _STRIDE)
+    if missing:
+        data = np.concatenate([data, np.full(missing, 32, np.uint8)])
     inside = data > 32
     first = inside.copy()
     first[1:] &= ~inside[:-1]

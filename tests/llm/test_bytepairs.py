@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
-from shoptide.llm.bytepairs import SPLIT, byte_characters, decode, encode, pieces, read_ranks
+from shoptide.llm.bytepairs import SPLIT, byte_characters, decode, encode, piece_starts, read_ranks
+from shoptide.llm.textbytes import text_bytes
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 # Made-up texts: white space of all kinds, split characters, control strings, long words.
@@ -43,9 +45,9 @@ def test_tokens_that_split_a_character(spark):
     assert "�" in first.text and none.text == ""
 
 
-def test_long_texts_are_cut_before_spaces():
-    text = "ab cd  é\n " * 300_000
-    cut = list(pieces(text))
-    assert len(cut) > 1 and "".join(p for part in cut for p in part) == text
-    assert set().union(*cut) == {"ab", " cd", "  é\n ab"} | {"  é\n "}
+def test_cuts_before_spaces():
+    texts = ["ab cd  é f\n g", "", " x", "人 a", "\xa0 b"]
+    data, offsets = text_bytes(pa.array(texts))
+    cuts = [*piece_starts(data, offsets).tolist(), len(data)]
+    assert [data[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:])] == ["ab", " cd", "  é", " f\n g", " x", "人", " a", "\xa0 b"]
     assert len(set(byte_characters())) == 256

@@ -46,6 +46,9 @@ def test_only_learned_languages_pass(spark, data_dir):
         "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
     ]
     more = spark.createDataFrame([(-1 - k, text, None) for k, text in enumerate(others)], docs.schema)
+    model = language.train(sorted((r.text, r.lang) for r in docs.where("doc_id % 3 = 0").collect()))
+    named = language.identify(more.select("text"), model).collect()
+    assert all(r.lang_pred != "und" for r in named) and named[0].known < 0.5
     kept = corpus_pipeline.known_languages(spark, docs.union(more), "").select("doc_id").collect()
     assert min(r.doc_id for r in kept) >= 0
     assert len(kept) >= 0.99 * docs.count()
@@ -62,6 +65,17 @@ def test_quality_held_out(spark, data_dir):
     assert quality.rate(docs.limit(1), quality.train([])).first().score == pytest.approx(0.5)
 
 
+def test_every_byte_counts_in_a_rating():
+    model = quality.train([("Plain words in a row. " * 9, 1), ("||||| %%%% |||| " * 9, 0)] * 20, epochs=3)
+    for size in range(13, 30):
+        for at in (0, size - 2, size - 1):
+            changed = bytearray(b"a" * size)
+            changed[at] = 10
+            filters = quality._chunks(np.frombuffer(bytes(changed), np.uint8)) - quality._chunks(np.frombuffer(b"a" * size, np.uint8))
+            assert np.abs(filters).sum() > 0
+    assert quality._probability(b"", model) == quality._probability(b" ", model)
+
+
 def test_shortages_go_to_siblings_before_ancestors():
     assert divided(90, [1, 1, 1], [10, 100, 100]) == [10, 40, 40]
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "z"): 1000}
