@@ -35,7 +35,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     model = language.train(labelled_sample(docs.select("doc_id", "text"), labels, each=400))
-    return language.identify(docs, model).where("lang_pred <> 'und' and score > 0.5").select("row.*", F.monotonically_increasing_id().alias("row_number"))
+    return language.identify(docs, model).where("lang_pred <> 'und' and score > 0.5 and known >= 0.5").select("row.*", F.monotonically_increasing_id().alias("row_number"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
