@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters by which key ranges get narrower, and the most ranges that are followed up.
-STEP, RANGES = 2, 1_000
+STEP, RANGES = 2, 200
 #: Rows of a side that are joined without narrowing further.
 FEW = 100_000
 

@@ -164,3 +164,16 @@ def purge_candidates(outbox: DataFrame, as_of: _dt.datetime | None = None, days:
 def purge(outbox: DataFrame, removed: DataFrame) -> DataFrame:
     """The outbox without the removed ids."""
     return outbox.join(removed.select("id"), on="id", how="left_anti")
+
+
+def messages(outbox: DataFrame, sent_at: _dt.datetime) -> DataFrame:
+    """The broker messages of all given outbox rows, in the columns of the message table."""
+    return with_event_time(route(outbox), sent_at).select(
+        "topic",
+        F.pmod(F.xxhash64("key"), F.lit(3)).cast("int").alias("partition"),
+        F.col("id").alias("offset"),
+        "key",
+        "value",
+        "headers",
+        F.lit(sent_at).cast("timestamp").alias("timestamp"),
+    )

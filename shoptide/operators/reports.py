@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.config import CONFIRMED_STATUSES
+from shoptide.functions.ranking import rank_within
 from shoptide.functions.timefn import date_lit, days_before, hours_before, ts_lit, today
 from shoptide.operators.rollups import REVENUE, average
 
@@ -407,3 +408,55 @@ def live_figures(name: str, panel: DataFrame) -> DataFrame:
         (F.col(label) if label else null).cast("string").alias("label"),
         F.inline(F.array(*pairs)),
     )
+
+
+def month_restatement(orders: DataFrame) -> DataFrame:
+    """How far each month has moved since its close, from ``versions.closed_and_current``."""
+    then, now = F.col("then").isNotNull(), F.col("now").isNotNull()
+    total = lambda side: F.coalesce(F.sum(f"{side}.total_amount"), F.lit(0)).cast(REVENUE)
+    return orders.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        F.count_if(then).alias("closed_orders"),
+        total("then").alias("closed_revenue"),
+        F.count_if(now & ~then).alias("late_orders"),
+        F.count_if(then & ~now).alias("dropped_orders"),
+        F.count_if(now).alias("current_orders"),
+        total("now").alias("current_revenue"),
+    )
+
+
+def customer_segments(counted: DataFrame) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, number and value of orders.
+
+    A score tells in which fifth of all customers a value lies.  Only the values
+    at the four borders of each measure are looked up in its order; customers
+    are then scored against these, so equal values score alike.
+    """
+    customers = counted.groupBy("user_id").agg(
+        F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast(REVENUE).alias("revenue")
+    )
+    customers = customers.checkpoint(eager=True)
+    count, scores = customers.count(), []
+    for column, name in (("last_order", "recency_score"), ("order_count", "frequency_score"), ("revenue", "revenue_score")):
+        places = {-(-k * count // 5) for k in range(1, 5)} - {0}
+        ranked = rank_within(customers.select(column, "user_id"), [], [F.col(column).asc_nulls_first(), F.col("user_id")], "place")
+        borders = {r.place: r[column] for r in ranked.where(F.col("place").isin(sorted(places))).collect()}
+        above = [F.coalesce(F.col(column) > F.lit(borders[-(-k * count // 5)]), F.lit(False)).cast("int") for k in range(1, 5) if count]
+        scores.append(sum(above, F.lit(1)).cast("int").alias(name))
+    return customers.select("*", *scores)
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than by chance.
+
+    ``sales`` has ``order_id`` and ``product_id``.  Pairs arise within one order
+    and are counted in place before they are moved.
+    """
+    baskets = sales.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products")).checkpoint(eager=True)
+    singles = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    firsts = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    later = F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b")
+    pairs = firsts.select("product_a", later).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    for side in ("a", "b"):
+        pairs = pairs.join(singles.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"baskets_{side}")), f"product_{side}")
+    lift = F.col("baskets").cast("double") * baskets.count() / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))

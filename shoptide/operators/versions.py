@@ -67,6 +67,19 @@ def active_orders(log: DataFrame) -> DataFrame:
     return latest_versions(log).where(F.col("is_deleted") == 0)
 
 
+def closed_and_current(log: DataFrame, closed: Column, counted: Column) -> DataFrame:
+    """Each order as it counted when only the ``closed`` rows were in the log, and as it counts now.
+
+    Returns the key and two structs, ``then`` and ``now``, null where the order
+    did not count.  ``counted`` judges a current row.
+    """
+    merged = log.groupBy(*FACT_KEY).agg(_preferred(closed).alias("_then"), _preferred().alias("_now"))
+    sides = merged.select(*FACT_KEY, F.explode(F.array(*[F.struct(F.lit(n).alias("side"), F.col(c).alias("row")) for n, c in (("then", "_then"), ("now", "_now"))])).alias("_s"))
+    rows = sides.select(*_unpacked("_s.row"), F.col("_s.side").alias("side")).where((F.col("is_deleted") == 0) & counted)
+    kept = [F.max(F.when(F.col("side") == n, F.struct("total_amount"))).alias(n) for n in ("then", "now")]
+    return rows.groupBy(*FACT_KEY).agg(*kept)
+
+
 def _expired(as_of: _dt.datetime | None, days: int) -> Column:
     """Whether a current row is a tombstone deleted at least ``days`` ago."""
     limit = ts_lit(as_utc(as_of) - _dt.timedelta(days=days))
@@ -116,14 +129,18 @@ def drop_months(log: DataFrame, months: list[int]) -> DataFrame:
     return log.where(~month.isin(*months))
 
 
-def order_state(log: DataFrame, order_ids: DataFrame) -> DataFrame:
+def order_state(log: DataFrame, order_ids: DataFrame | list[str]) -> DataFrame:
     """Current status, event type, deletion flag and version of given orders.
 
-    The id filter is a semi join applied before merging versions: the key
-    contains ``order_id``, so only the asked orders are shuffled.
+    The ids are a semi join applied before merging versions: the key
+    contains ``order_id``, so only the asked orders are shuffled.  A short list
+    of ids becomes a filter instead, with which the scan of a stored log skips
+    all row groups whose Bloom filter holds none of them.
     """
-    ids = order_ids.select(F.col(order_ids.columns[0]).alias("order_id"))
-    asked = log.join(ids, on="order_id", how="left_semi")
+    if isinstance(order_ids, list):
+        asked = log.where(F.col("order_id").isin(order_ids))
+    else:
+        asked = log.join(order_ids.select(F.col(order_ids.columns[0]).alias("order_id")), on="order_id", how="left_semi")
     return latest_versions(asked).select(
         "order_id", "user_id", "order_date", "status", "event_type", "is_deleted", "version", "deleted_at"
     )

@@ -291,6 +291,22 @@ def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_cohorts(_active(spark, base).where(rollups.status_counted("net")))
 
 
+def restate_closed_months(spark: SparkSession, base: str) -> DataFrame:
+    """How far each month's orders and revenue have moved since the next month began."""
+    loaded_by_close = F.col("created_at") < F.add_months(F.trunc("order_date", "month"), 1).cast("timestamp")
+    return reports.month_restatement(versions.closed_and_current(_log(spark, base), loaded_by_close, rollups.status_counted("net")))
+
+
+def customer_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return reports.customer_segments(_active(spark, base).where(rollups.status_counted("net")))
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Basket analysis over the product lines of all current orders."""
+    return reports.bought_together(product_sales(spark, base))
+
+
 def refresh_sales_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild the stored rollups and fill every panel of the sales dashboard from them."""
     root = storage.rollup_root(prepare(spark)) or work_dir(spark, "rollups")

@@ -566,3 +566,38 @@ SELECT c AS cohort_month, m AS order_month, date_diff('month', c, m) AS months_s
   count(DISTINCT user_id) AS customers, count(DISTINCT user_id) / n AS retention, count(*) AS order_count,
   CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
 FROM bought JOIN began USING (user_id) JOIN sizes USING (c) GROUP BY c, m, n"""
+
+RESTATE_CLOSED_MONTHS = f"""WITH {_LATEST},
+loaded AS (SELECT *, date_trunc('month', timezone('UTC', order_date)) AS month FROM orders_analytics),
+at_close AS (
+  SELECT * FROM loaded WHERE timezone('UTC', created_at) < month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id, user_id, order_date
+    ORDER BY version DESC, is_deleted DESC, created_at DESC, user_email DESC NULLS LAST, total_amount DESC NULLS LAST,
+      items_count DESC NULLS LAST, status DESC NULLS LAST) = 1),
+closed AS (SELECT * FROM at_close WHERE is_deleted = 0 AND (status IS NULL OR upper(status) NOT IN ('CANCELLED', 'REFUNDED'))),
+paired AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', coalesce(c.order_date, n.order_date))) AS DATE) AS order_month,
+    c.order_id IS NOT NULL AS was, n.order_id IS NOT NULL AS is_now, c.total_amount AS closed_amount, n.total_amount AS amount
+  FROM closed c FULL JOIN net n ON c.order_id = n.order_id AND c.user_id = n.user_id AND c.order_date = n.order_date)
+SELECT order_month, count(*) FILTER (was), CAST(coalesce(sum(closed_amount), 0) AS DECIMAL(20,2)), count(*) FILTER (is_now AND NOT was),
+  count(*) FILTER (was AND NOT is_now), count(*) FILTER (is_now), CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2))
+FROM paired GROUP BY 1"""
+
+CUSTOMER_SEGMENTS = f"""WITH {_LATEST},
+customers AS (
+  SELECT user_id, max(timezone('UTC', order_date)) AS last_order, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+  FROM net GROUP BY 1)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER (), 1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER (),
+  1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ()
+FROM customers"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {_LATEST},
+baskets AS (
+  SELECT DISTINCT i.order_id, i.product_id FROM order_items i
+  WHERE i.order_id IN (SELECT order_id FROM active) AND i.product_id IN (SELECT id FROM products)),
+singles AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1)
+SELECT a.product_id, b.product_id, count(*), any_value(x.n), any_value(y.n),
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(x.n) * any_value(y.n))
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN singles x ON x.product_id = a.product_id JOIN singles y ON y.product_id = b.product_id GROUP BY 1, 2"""

@@ -13,6 +13,7 @@ from shoptide.session import prepare, work_dir
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table, table_path
 from shoptide.streaming import jobs
+from shoptide.streaming.jobs import consume
 from shoptide.streaming.sources import message_stream
 
 
@@ -96,35 +97,6 @@ def publish_fact_messages(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema("topic string, key string, value string").parquet(topic)
 
 
-def consume(
-    spark: SparkSession,
-    messages: DataFrame,
-    users: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    log_path: str,
-    dead_path: str,
-    batch: str,
-    as_of: _dt.datetime = AS_OF,
-) -> None:
-    """One consumer run: facts appended to the log, dead letters set aside.
-
-    The parsed and judged messages are persisted once because both outputs
-    read them; each output is written under the batch label, so a retry of
-    the same batch replaces its own files.
-    """
-    judged = events.check_fields(events.parse_events(messages)).persist()
-    try:
-        facts = events.events_to_facts(judged, orders, items, users, as_of)
-        letters = events.dead_letters(events.check_orders(judged, orders))
-        sinks.run_concurrently(
-            lambda: sinks.append_log(facts, log_path, batch),
-            lambda: sinks.write_rows(letters, f"{dead_path.rstrip('/')}/batch={batch}"),
-        )
-    finally:
-        judged.unpersist()
-
-
 def drain(spark: SparkSession, base: str, store: str) -> None:
     """Consume the messages that have arrived since the last run, and stop.
 

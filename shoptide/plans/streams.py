@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.config import AS_OF, ORDER_CREATED, ORDER_DELETED
+from shoptide.functions.timefn import hours_before
 from shoptide.operators import audit, outbox as ob, versions
 from shoptide.plans.events import consume
+from shoptide.plans.storage import ROLLUP_DDL, tagged_rollups
 from shoptide.session import prepare, work_dir
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table, table_path
 from shoptide.streaming import jobs
+from shoptide.streaming.minutes import read_minute_counts, start_minute_counts
 from shoptide.streaming.sources import message_stream, run, subscribe, table_stream
 
 SUBSCRIBED_DDL = "partition int, offset bigint, key string, value string, timestamp timestamp, event_time string"
@@ -110,6 +113,21 @@ def stream_refresh_rollups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stream_outbox_to_rollups(spark: SparkSession, base: str) -> DataFrame:
+    """Carry every outbox event through broker, consumer and log into the four rollups."""
+    out = work_dir(prepare(spark), "outbox-to-rollups")
+    names = ("users", "shop_orders", "order_items")
+    _twice(
+        lambda: jobs.start_outbox_to_rollups(
+            table_stream(spark, table_path(base, "outbox"), "outbox", 1),
+            lambda session: tuple(read_table(session, base, name) for name in names),
+            out,
+            f"{out}/checkpoint",
+        )
+    )
+    return tagged_rollups({name: jobs.read_refreshed(spark, f"{out}/rollups", name) for name in ROLLUP_DDL})
+
+
 def stream_live_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Stream the fact log into the ten panels of the order-monitoring dashboard."""
     out = work_dir(prepare(spark), "live-dashboard")
@@ -125,6 +143,17 @@ def stream_live_dashboard(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_snapshot(spark, f"{out}/panels")
 
 
+def stream_orders_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per minute of the last hour, counted in the state of a stream."""
+    out = work_dir(prepare(spark), "minutes")
+    _twice(
+        lambda: start_minute_counts(
+            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", 1), f"{out}/minutes", f"{out}/checkpoint"
+        )
+    )
+    return read_minute_counts(spark, f"{out}/minutes").where(F.col("time") >= hours_before(AS_OF, 1)).select("time", "orders").orderBy("time")
+
+
 def backfill_existing_orders(spark: SparkSession, base: str) -> DataFrame:
     """Replay every stored order event through relay and consumer, then reconcile.
 
@@ -135,16 +164,7 @@ def backfill_existing_orders(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
     out = work_dir(spark, "backfill")
     box = ob.replay(read_table(spark, base, "outbox"), [ORDER_CREATED, ORDER_DELETED])
-    routed = ob.with_event_time(ob.route(ob.pending(box)), AS_OF)
-    messages = routed.select(
-        "topic",
-        F.pmod(F.xxhash64("key"), F.lit(3)).cast("int").alias("partition"),
-        F.col("id").alias("offset"),
-        "key",
-        "value",
-        "headers",
-        F.lit(AS_OF).cast("timestamp").alias("timestamp"),
-    )
+    messages = ob.messages(ob.pending(box), AS_OF)
     log = read_table(spark, base, "orders_analytics")
     sinks.append_log(log, f"{out}/log", "existing")
     consume(

@@ -53,15 +53,16 @@ def merged_parts(spark: SparkSession, root: str, upto: str | None = None) -> dic
     return {part: (label, folder) for part, (label, _, folder) in newest.items()}
 
 
-def store_merged(rows: DataFrame, root: str, upto: str, parts: list[str]) -> None:
+def store_merged(rows: DataFrame, root: str, upto: str, parts: list[str], options: dict[str, str] | None = None) -> None:
     """Let ``rows`` stand for what ``parts`` hold in the batches up to ``upto``.
 
     ``rows`` has a column ``part``; a part without rows is left empty.  Replaced
-    files stay where they are and are no longer opened.
+    files stay where they are and are no longer opened.  ``options`` are
+    settings of the Parquet writer.
     """
     spark, run, folder = rows.sparkSession, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", f"{root.rstrip('/')}/_merged"
     written = rows.withColumn("upto", F.lit(upto)).withColumn("run", F.lit(run))
-    written.write.mode("append").partitionBy("part", "upto", "run").parquet(folder)
+    written.write.mode("append").options(**(options or {})).partitionBy("part", "upto", "run").parquet(folder)
     for part in parts:
         marker, fs = hadoop_path(spark, f"{folder}/part={part}/upto={upto}/run={run}/_SUCCESS")
         fs.create(marker, True).close()

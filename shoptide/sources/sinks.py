@@ -30,6 +30,12 @@ from shoptide.sources.schemas import FACT_COLUMNS, TABLE_DDL
 
 LOG_DDL = TABLE_DDL["orders_analytics"] + ", order_month int"
 
+#: Parquet settings that store a Bloom filter of the order ids in every row group, no larger than it has to be.
+_ID_FILTERS = {
+    "parquet.bloom.filter.enabled#order_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 #: Batch folders of logs that this process wrote.
 _WRITTEN: set[str] = set()
 
@@ -56,13 +62,15 @@ def append_log(facts: DataFrame, log_path: str, batch: str) -> str:
     Rows are range-partitioned on (month, order time, order id): a busy
     month is spread over many tasks instead of one, each task writes one
     file per month it covers, and rows are sorted inside files so Parquet
-    min/max statistics let time and key filters skip row groups.
+    min/max statistics let time filters skip row groups.  Bloom filters do
+    the same for lookups by order id.
     """
     target = f"{log_path.rstrip('/')}/batch={batch}"
     (
         clustered_by_month(facts.select(*FACT_COLUMNS).withColumn("order_month", order_month(F.col("order_date"))), "order_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
+        .options(**_ID_FILTERS)
         .partitionBy("order_month")
         .parquet(target)
     )
@@ -120,7 +128,7 @@ def read_log_batch(spark: SparkSession, log_path: str, batch: str) -> DataFrame:
 def replace_months(rows: DataFrame, log_path: str, upto: str, months: list[int]) -> None:
     """Let ``rows`` stand for all rows of ``months`` in the batches up to ``upto``."""
     placed = rows.select(*FACT_COLUMNS).withColumn("order_month", order_month(F.col("order_date")))
-    stored.store_merged(clustered_by_month(placed, "order_date").withColumn("part", F.col("order_month")), log_path, upto, [str(m) for m in months])
+    stored.store_merged(clustered_by_month(placed, "order_date").withColumn("part", F.col("order_month")), log_path, upto, [str(m) for m in months], _ID_FILTERS)
 
 
 def drop_months(spark: SparkSession, log_path: str, months: list[int]) -> None:

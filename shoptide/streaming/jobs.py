@@ -15,6 +15,7 @@ from shoptide.functions.timefn import as_utc, order_month, ts_lit
 from shoptide.operators import events, outbox, reports, rollups, versions
 from shoptide.sources import batches as stored
 from shoptide.sources import sinks
+from shoptide.sources.schemas import TABLE_DDL
 from shoptide.streaming.sources import run
 
 
@@ -113,24 +114,43 @@ def start_consumer(
     log and bad messages to the dead-letter folder, both under the batch id.
     """
 
-    def consume(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        users, orders, items = dimensions(spark)
-        judged = events.check_fields(events.parse_events(batch)).persist()
-        try:
-            facts = events.events_to_facts(judged, orders, items, users, as_of() if callable(as_of) else as_of)
-            letters = events.dead_letters(events.check_orders(judged, orders))
-            sinks.run_concurrently(
-                lambda: sinks.append_log(facts, log_path, f"{batch_id:012d}"),
-                lambda: sinks.write_rows(letters, _batch_dir(dead_path, batch_id)),
-            )
-        finally:
-            judged.unpersist()
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        moment = as_of() if callable(as_of) else as_of
+        consume(batch.sparkSession, batch, *dimensions(batch.sparkSession), log_path, dead_path, f"{batch_id:012d}", moment)
 
-    writer = message_stream.writeStream.foreachBatch(consume).option("checkpointLocation", checkpoint)
+    writer = message_stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return run(writer, trigger)
 
 
+def consume(
+    spark: SparkSession,
+    messages: DataFrame,
+    users: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    log_path: str,
+    dead_path: str,
+    batch: str,
+    as_of: _dt.datetime = AS_OF,
+) -> None:
+    """One consumer run: facts appended to the log, dead letters set aside.
+
+    The parsed and judged messages are persisted once because both outputs
+    read them; each output is written under the batch label, so a retry of
+    the same batch replaces its own files.
+    """
+    judged = events.check_fields(events.parse_events(messages)).persist()
+    try:
+        facts = events.events_to_facts(judged, orders, items, users, as_of)
+        letters = events.dead_letters(events.check_orders(judged, orders))
+        sinks.run_concurrently(
+            lambda: sinks.append_log(facts, log_path, batch),
+            lambda: sinks.write_rows(letters, f"{dead_path.rstrip('/')}/batch={batch}"),
+        )
+    finally:
+        judged.unpersist()
+
+
 # ------------------------------------------------------------ rollups
 
 
@@ -230,32 +250,69 @@ def start_refresh_rollups(
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark, label = batch.sparkSession, f"{batch_id:012d}"
-        sinks.append_log(batch, log_path, label)
-        new = sinks.read_log_batch(spark, log_path, label)
-        months = [r[0] for r in new.select(order_month(F.col("order_date"))).distinct().dropna().collect()]
-        old = sinks.read_log(spark, log_path, months or [0], upto=f"{batch_id - 1:012d}")
-        changes = versions.version_changes(old, new).persist()
-        try:
-            sums = rollups.changed_sums(changes)
-            sinks.run_concurrently(
-                *[lambda n=n: sinks.write_rows(sums[n], _batch_dir(f"{rollup_path.rstrip('/')}/{n}", batch_id)) for n in sums]
-            )
-        finally:
-            changes.unpersist()
+        sinks.append_log(batch, log_path, f"{batch_id:012d}")
+        store_changes(batch.sparkSession, log_path, rollup_path, batch_id)
 
     writer = fact_stream.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return run(writer, trigger)
 
 
+def store_changes(spark: SparkSession, log_path: str, rollup_path: str, batch_id: int) -> None:
+    """Store what one batch of the log changes in each rollup."""
+    new = sinks.read_log_batch(spark, log_path, f"{batch_id:012d}")
+    months = [r[0] for r in new.select(order_month(F.col("order_date"))).distinct().dropna().collect()]
+    old = sinks.read_log(spark, log_path, months or [0], upto=f"{batch_id - 1:012d}")
+    changes = versions.version_changes(old, new).persist()
+    try:
+        sums = rollups.changed_sums(changes)
+        sinks.run_concurrently(
+            *[lambda n=n: sinks.write_rows(sums[n], _batch_dir(f"{rollup_path.rstrip('/')}/{n}", batch_id)) for n in sums]
+        )
+    finally:
+        changes.unpersist()
+
+
+def start_outbox_to_rollups(
+    outbox_stream: DataFrame,
+    dimensions: Callable[[SparkSession], tuple[DataFrame, DataFrame, DataFrame]],
+    store: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    as_of: _dt.datetime = AS_OF,
+):
+    """Carry outbox events through messages, facts and the log into the rollups.
+
+    Each micro-batch publishes its events to ``topic``, appends their facts to
+    ``log``, sets the others aside in ``dead_letters`` and stores the changes of
+    the ``rollups``, all under ``store`` and the batch id.  A batch that is
+    repeated after a stop replaces what it wrote.  Read the result with
+    :func:`read_refreshed`.  ``dimensions`` is as in :func:`start_consumer`.
+    """
+    root = store.rstrip("/")
+
+    def carry(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sinks.write_rows(outbox.messages(batch, as_of), _batch_dir(f"{root}/topic", batch_id))
+        sent = spark.read.schema(TABLE_DDL["order_messages"]).parquet(_batch_dir(f"{root}/topic", batch_id))
+        consume(spark, sent, *dimensions(spark), f"{root}/log", f"{root}/dead_letters", f"{batch_id:012d}", as_of)
+        store_changes(spark, f"{root}/log", f"{root}/rollups", batch_id)
+
+    writer = outbox_stream.writeStream.foreachBatch(carry).option("checkpointLocation", checkpoint)
+    return run(writer, trigger)
+
+
 def _kept(rollup_path: str, name: str) -> tuple[str, list[str], str, str]:
     columns, total = rollups.KEPT_SUMS[name]
     return f"{rollup_path.rstrip('/')}/{name}", StructType.fromDDL(columns).names, total, columns
 
 
 def read_refreshed(spark: SparkSession, rollup_path: str, name: str) -> DataFrame:
-    """A refreshed rollup: its stored differences added up, without keys left empty."""
-    sums = _added_up(spark, *_kept(rollup_path, name)).where("order_count > 0")
+    """A refreshed rollup: its stored differences added up, without keys left empty.
+
+    Batches count once all rollups have them, so the rollups always agree.
+    """
+    upto = min(stored.last_finished(spark, f"{rollup_path.rstrip('/')}/{n}") or "" for n in rollups.KEPT_SUMS)
+    sums = _added_up(spark, *_kept(rollup_path, name), upto).where("order_count > 0")
     if name != "daily":
         return sums
     customers = read_refreshed(spark, rollup_path, "customers").where("user_id is not null")

@@ -49,6 +49,29 @@ def test_consumer_batch_retry_replaces_its_own_output(spark, data_dir):
     assert_same_rows(sinks.read_log(spark, f"{out}/log").collect(), event_jobs.events_to_facts(spark, base).collect())
 
 
+def test_a_stopped_consumer_goes_on_where_it_left_off(spark, data_dir):
+    source, base = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="consume-")
+    for name in ("users", "shop_orders", "order_items"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), f"{base}/{name}.parquet")
+    messages = read_table(spark, source, "order_messages")
+    for part in range(2):
+        messages.where(F.col("offset") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/order_messages.parquet")
+        event_jobs.drain(spark, base, f"{base}/store")
+        event_jobs.drain(spark, base, f"{base}/store")
+    assert_same_rows(sinks.read_log(spark, f"{base}/store/log").collect(), event_jobs.events_to_facts(spark, source).collect())
+    letters = spark.read.parquet(f"{base}/store/dead_letters").count()
+    assert letters == event_jobs.dead_letter_events(spark, source).count() > 0
+
+
+def test_refused_deletes_are_kept_with_their_reasons(spark, data_dir):
+    base, store = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="deletes-")
+    tables = [read_table(spark, base, n) for n in ("delete_requests", "shop_orders", "outbox")]
+    outcome = intake_jobs.apply_deletes(spark, *tables, store).where("not accepted").select("request_id", "order_id", "reason").collect()
+    kept = spark.read.parquet(f"{store}/refused_deletes").select("request_id", "order_id", "reason").collect()
+    assert_same_rows(kept, outcome)
+    assert kept
+
+
 def test_rebuild_publishes_new_snapshots(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     root = tempfile.mkdtemp(prefix="rollups-")

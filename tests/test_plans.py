@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.operators import versions
 from shoptide.plans import analytics, events, intake, lookups, outbox
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table
@@ -76,6 +77,30 @@ def test_time_bound_prunes_months_and_keeps_merge_exact(spark, data_dir):
     assert_same_rows(got, expected)
 
 
+def test_a_lookup_by_id_skips_row_groups(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="plan-ids-")
+    log = read_table(spark, os.path.join(data_dir, "sf0.01"), "orders_analytics")
+    sinks.append_log(log, f"{out}/log", "1")
+    asked = log.orderBy("order_id").first().order_id
+
+    def rows_read(stored):
+        found = stored.where(F.col("order_id") == asked).select("order_id")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            plan = found._jdf.queryExecution().executedPlan()
+            rows = plan.executeCollect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        while plan.children().size():
+            plan = plan.children().head()
+        return len(rows), plan.metrics().apply("numOutputRows").value()
+
+    found, read = rows_read(sinks.read_log(spark, f"{out}/log"))
+    assert found == log.where(F.col("order_id") == asked).count() and read < log.count() / 4
+    state = versions.order_state(sinks.read_log(spark, f"{out}/log"), [asked]).collect()
+    assert state == versions.order_state(log, spark.createDataFrame([(asked,)], "id string")).collect()
+
+
 @pytest.mark.parametrize("job", ["hourly_revenue_24h", "hour_of_day_trend"])
 def test_hourly_panels_filter_order_time_in_the_scan(spark, data_dir, job):
     plan = _plan(getattr(analytics, job)(spark, os.path.join(data_dir, "sf0.001")))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows
 from shoptide.config import AS_OF
 from shoptide.functions.ranking import rank_within
-from shoptide.operators import events, reports, rollups, versions
+from shoptide.functions.timefn import hours_before
+from shoptide.operators import events, outbox, reports, rollups, versions
 from shoptide.plans import analytics
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table
 from shoptide.streaming import jobs
+from shoptide.streaming.minutes import read_minute_counts, start_minute_counts
 from shoptide.streaming.sources import message_stream, table_stream
 
 
@@ -97,6 +99,37 @@ def test_live_panels_equal_the_batch_reports(spark, data_dir):
     assert shown == {c: float(v) if c in ("total_amount", "items_count") else v for c, v in order.asDict().items() if c not in ("order_id", "order_date")}
 
 
+def test_minutes_in_state_equal_the_batch_reports(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="stream-minutes-")
+    log = read_table(spark, base, "orders_analytics").where(F.col("order_date") >= hours_before(AS_OF, 24))
+    for part in range(3):
+        split = log.where(F.pmod(F.xxhash64("order_id", "version", "created_at"), F.lit(3)) == part)
+        split.coalesce(1).write.mode("append").parquet(f"{out}/in")
+        start_minute_counts(table_stream(spark, f"{out}/in", "orders_analytics", 1), f"{out}/minutes", f"{out}/cp").awaitTermination()
+    got = read_minute_counts(spark, f"{out}/minutes")
+    active = versions.active_orders(log)
+    assert_same_rows(got.select("time", "orders").collect(), reports.orders_per_minute(active, AS_OF, 24).collect())
+    assert_same_rows(got.select("time", "revenue").collect(), reports.revenue_per_minute(active, AS_OF, 24).collect())
+
+
+def test_outbox_events_reach_the_rollups(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="stream-outbox-")
+    box = read_table(spark, base, "outbox")
+    tables = [read_table(spark, base, name) for name in ("users", "shop_orders", "order_items")]
+    _split(box, f"{out}/in", 3)
+    for _ in range(2):
+        jobs.start_outbox_to_rollups(table_stream(spark, f"{out}/in", "outbox", 1), lambda s: tables, out, f"{out}/cp").awaitTermination()
+    judged = events.check_fields(events.parse_events(outbox.messages(box, AS_OF)))
+    users, orders, items = tables
+    active = versions.active_orders(events.events_to_facts(judged, orders, items, users, AS_OF))
+    columns = ["order_date", "order_count", "total_revenue", "avg_order_value", "unique_customers"]
+    got = jobs.read_refreshed(spark, f"{out}/rollups", "daily").select(*columns).collect()
+    assert_same_rows(got, rollups.daily_sales(active).collect())
+    assert got and spark.read.parquet(f"{out}/topic").count() == box.count()
+
+
 def test_insert_time_stream_equals_merged_partials(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     out = tempfile.mkdtemp(prefix="stream-insert-")
