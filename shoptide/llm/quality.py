@@ -1,7 +1,7 @@
 """A byte-level convolutional network that rates the quality of texts.
 
-Every byte is described by its class and by whether it repeats the byte one
-word earlier.  Learned filters run over overlapping chunks of the whole text;
+Every byte value has a learned vector, which starts from the class of the byte;
+a mark tells whether a byte repeats the one a word earlier.  Learned filters run over overlapping chunks of the whole text;
 the strongest response of each filter in a stretch of text is kept, the
 stretches are averaged and a logistic unit makes one probability of them.
 """
@@ -19,22 +19,27 @@ from pyspark.sql.types import StructType
 #: Bytes in a chunk, bytes between chunk starts, chunks pooled together, bytes read at a time.
 _CHUNK, _STRIDE, _POOL, _PIECE = 16, 4, 128, 1 << 16
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t\r\x0b\x0c", b"\n", b".,;:'\"?-()", bytes(range(0x80, 0xA0)), bytes(range(0xA0, 0xC0)), bytes(range(0xC0, 0x100))]
-_CODE = np.zeros((256, len(_CLASSES) + 2), np.float32)
-_CODE[:, -2] = 1
+#: What the vectors start from: a byte's class, or none of them.
+_CODE = np.zeros((256, len(_CLASSES) + 1), np.float32)
+_CODE[:, -1] = 1
 for _k, _members in enumerate(_CLASSES):
-    _CODE[list(_members), _k], _CODE[list(_members), -2] = 1, 0
+    _CODE[list(_members), _k], _CODE[list(_members), -1] = 1, 0
 
 
-def _chunks(data: np.ndarray) -> np.ndarray:
-    """One row of features for each chunk of some bytes."""
+def _padded(data: np.ndarray) -> np.ndarray:
+    """The bytes with spaces behind them, so that each lies in a chunk."""
     missing = max(_CHUNK - len(data), (_CHUNK - len(data)) % _STRIDE)
-    if missing:
-        data = np.concatenate([data, np.full(missing, 32, np.uint8)])
+    return np.concatenate([data, np.full(missing, 32, np.uint8)]) if missing else data
+
+
+def _chunks(data: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """One row of features for each chunk of padded bytes."""
     inside = data > 32
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     starts = np.flatnonzero(first)
-    features = _CODE[data]
+    features = np.zeros((len(data), vectors.shape[1] + 1), np.float32)
+    features[:, :-1] = vectors[data]
     if len(starts) > 1:
         back = np.repeat(np.concatenate([[0], np.diff(starts)]), np.diff(np.append(starts, len(data))))
         at = np.arange(starts[0], len(data))
@@ -51,7 +56,7 @@ def _probability(text: bytes, model: dict) -> float:
     data, parts = np.frombuffer(text, np.uint8), []
     for low in range(0, max(1, len(data)), _PIECE):
         piece = data[low : low + _PIECE + _CHUNK - _STRIDE]
-        parts.append(_pooled(_chunks(piece) @ model["filters"] + model["bias"]))
+        parts.append(_pooled(_chunks(_padded(piece), model["vectors"]) @ model["filters"] + model["bias"]))
     pooled = np.concatenate(parts).mean(axis=0)
     return float(1 / (1 + np.exp(-np.clip(pooled @ model["out"] + model["shift"], -30, 30))))
 
@@ -63,20 +68,20 @@ def train(sample: list[tuple[str, int]], filters: int = 12, epochs: int = 10, se
     share of label 1, or a half.
     """
     rng = np.random.default_rng(seed)
-    width = _CHUNK * _CODE.shape[1]
-    values = {"filters": rng.normal(0, 0.15, (width, filters)).astype(np.float32), "bias": np.zeros(filters, np.float32), "out": rng.normal(0, 0.3, filters).astype(np.float32), "shift": np.zeros(1, np.float32)}
+    width = _CHUNK * (_CODE.shape[1] + 1)
+    values = {"vectors": _CODE + rng.normal(0, 0.05, _CODE.shape).astype(np.float32), "filters": rng.normal(0, 0.15, (width, filters)).astype(np.float32), "bias": np.zeros(filters, np.float32), "out": rng.normal(0, 0.3, filters).astype(np.float32), "shift": np.zeros(1, np.float32)}
     labels = np.array([label for _, label in sample])
     if len(set(labels.tolist())) < 2:
         share = labels.mean() if len(labels) else 0.5
         return values | {"out": np.zeros(filters, np.float32), "shift": np.float32(np.log((share + 1e-6) / (1 - share + 1e-6)))}
-    data = [np.frombuffer(text.encode(), np.uint8) for text, _ in sample]
+    data = [_padded(np.frombuffer(text.encode(), np.uint8)) for text, _ in sample]
     weight = np.where(labels == 1, 0.5 / (labels == 1).mean(), 0.5 / (labels == 0).mean())
     moments, step = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in values.items()}, 0
     for epoch in range(epochs):
         for batch in np.array_split(rng.permutation(len(data)), max(1, len(data) // 16)):
-            slopes = {k: np.zeros_like(v) for k, v in values.items()}
+            slopes, read, back = {k: np.zeros_like(v) for k, v in values.items()}, [], []
             for k in batch:
-                chunks = _chunks(data[k])
+                chunks = _chunks(data[k], values["vectors"])
                 response = chunks @ values["filters"] + values["bias"]
                 cuts = np.arange(0, len(response), _POOL)
                 pooled = _pooled(response)
@@ -86,8 +91,13 @@ def train(sample: list[tuple[str, int]], filters: int = 12, epochs: int = 10, se
                 slopes["shift"] += error
                 for cut, top in zip(cuts, pooled):
                     slope = (error * values["out"] / len(cuts) * (top > 0)).astype(np.float32)
-                    slopes["filters"] += chunks[cut + response[cut : cut + _POOL].argmax(axis=0)].T * slope
+                    best = cut + response[cut : cut + _POOL].argmax(axis=0)
+                    slopes["filters"] += chunks[best].T * slope
                     slopes["bias"] += slope
+                    read.append(data[k][best[:, None] * _STRIDE + np.arange(_CHUNK)])
+                    back.append((values["filters"] * slope).T.reshape(filters, -1, _CHUNK)[:, :-1].transpose(0, 2, 1))
+            read, back = np.concatenate(read).ravel(), np.concatenate(back).reshape(-1, _CODE.shape[1])
+            slopes["vectors"] = np.stack([np.bincount(read, column, 256) for column in back.T], axis=1).astype(np.float32)
             step += 1
             for name, slope in slopes.items():
                 slope /= len(batch)

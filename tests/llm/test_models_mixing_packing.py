@@ -65,15 +65,21 @@ def test_quality_held_out(spark, data_dir):
     assert quality.rate(docs.limit(1), quality.train([])).first().score == pytest.approx(0.5)
 
 
-def test_every_byte_counts_in_a_rating():
+def test_ratings_equal_a_plain_network():
     model = quality.train([("Plain words in a row. " * 9, 1), ("||||| %%%% |||| " * 9, 0)] * 20, epochs=3)
-    for size in range(13, 30):
-        for at in (0, size - 2, size - 1):
-            changed = bytearray(b"a" * size)
-            changed[at] = 10
-            filters = quality._chunks(np.frombuffer(bytes(changed), np.uint8)) - quality._chunks(np.frombuffer(b"a" * size, np.uint8))
-            assert np.abs(filters).sum() > 0
-    assert quality._probability(b"", model) == quality._probability(b" ", model)
+    filters = model["filters"].reshape(-1, 16, model["filters"].shape[1])
+    for text in (b"", b"a", b"one one two\n two", b"x y " * 700 + b"end"):
+        data = text + b" " * max(16 - len(text), (16 - len(text)) % 4)
+        begun = [k for k in range(len(data)) if data[k] > 32 and (k == 0 or data[k - 1] <= 32)]
+        columns = []
+        for k, byte in enumerate(data):
+            words = [w for w in begun if w <= k]
+            repeats = len(words) > 1 and byte == data[k - (words[-1] - words[-2])]
+            columns.append([*model["vectors"][byte], float(repeats)])
+        chunks = np.array([columns[k : k + 16] for k in range(0, len(data) - 15, 4)])
+        response = np.einsum("nkd,dkf->nf", chunks, filters) + model["bias"]
+        pooled = np.mean([np.maximum(response[k : k + 128].max(axis=0), 0) for k in range(0, len(response), 128)], axis=0)
+        assert quality._probability(text, model) == pytest.approx(1 / (1 + np.exp(-(pooled @ model["out"] + model["shift"]))), abs=1e-4)
 
 
 def test_shortages_go_to_siblings_before_ancestors():
