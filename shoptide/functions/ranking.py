@@ -29,32 +29,51 @@ def rank_within(
     ``order`` must make the order total (end it with a unique key) so the
     result is deterministic.  With no ``group_cols`` the position is global.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    numbered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    )
+    numbered = _dealt(df, group_cols, order, num_partitions)
+    numbered = numbered.withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     # Range bounds are sampled, so the numbering is fixed once on reliable
     # storage before it is counted and joined back.
     numbered = numbered.checkpoint(eager=True)
-    per_part = numbered.groupBy("_pid", *group_cols).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
-    offsets = per_part.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", *group_cols, "_first", "_before")
-    cond = [numbered["_pid"] == offsets["_pid"]] + [
-        numbered[c].eqNullSafe(offsets[c]) for c in group_cols
-    ]
-    joined = numbered.join(offsets, on=cond, how="inner").select(
-        numbered["*"], offsets["_first"], offsets["_before"]
-    )
+    joined = _with_earlier(numbered, group_cols, F.count(F.lit(1)), F.min("_pos").alias("_first"))
     return joined.withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     ).drop("_pid", "_pos", "_first", "_before")
+
+
+def total_before(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    value: str,
+    name: str = "before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over the rows of the group that come earlier.
+
+    ``order`` must make the order total, as in :func:`rank_within`.
+    """
+    placed = _dealt(df, group_cols, order, num_partitions)
+    placed = placed.checkpoint(eager=True)
+    within = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = _with_earlier(placed, group_cols, F.sum(value)).withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return joined.withColumn(name, (F.col("_before") + F.col("_within")).cast("bigint")).drop("_pid", "_before", "_within")
+
+
+def _dealt(df: DataFrame, group_cols: list[str], order: list[Column], num_partitions: int | None) -> DataFrame:
+    """Rows in order over range partitions, with the number of their partition."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
+
+
+def _with_earlier(placed: DataFrame, group_cols: list[str], total: Column, *more: Column) -> DataFrame:
+    """Join to each row what its group adds up to in the partitions before."""
+    per_part = placed.groupBy("_pid", *group_cols).agg(total.alias("_n"), *more)
+    w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
+    before = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = per_part.withColumn("_before", before).drop("_n")
+    cond = [placed["_pid"] == offsets["_pid"]] + [placed[c].eqNullSafe(offsets[c]) for c in group_cols]
+    added = [offsets[c] for c in offsets.columns if c not in ("_pid", *group_cols)]
+    return placed.join(offsets, on=cond, how="inner").select(placed["*"], *added)

@@ -112,3 +112,16 @@ SELECT request_id, 'Order' AS aggregate_type, 'OrderCreated' AS event_type, fals
     ELSE 'PENDING' END AS payload_status,
   strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS payload_created_at
 FROM ids"""
+
+RESERVE_STOCK = """
+WITH lines AS (
+  SELECT i.id AS item_id, i.order_id, i.product_id, i.quantity,
+    coalesce(sum(i.quantity) OVER (PARTITION BY i.product_id ORDER BY o.created_at NULLS LAST, i.id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS asked
+  FROM order_items i JOIN shop_orders o ON o.id = i.order_id
+  WHERE i.quantity > 0 AND o.deleted_at IS NULL AND o.status IN ('PENDING', 'PAYMENT_PROCESSING', 'PAYMENT_CONFIRMED', 'PREPARING')),
+stock AS (SELECT product_id, sum(quantity) AS stock FROM inventory GROUP BY 1),
+shared AS (
+  SELECT item_id, order_id, l.product_id, l.quantity, CAST(least(l.quantity, greatest(coalesce(stock, 0) - asked, 0)) AS INTEGER) AS reserved
+  FROM lines l LEFT JOIN stock s ON s.product_id = l.product_id)
+SELECT *, quantity - reserved FROM shared"""

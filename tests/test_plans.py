@@ -20,7 +20,7 @@ def _plan(df):
 def _read_only_queries():
     skip = {"purge_outbox", "relay_outbox_batch", "seed_inventory_upsert", "intake_order_requests",
             "process_delete_requests", "delete_user_orders", "consume_order_events", "load_analytics_topic",
-            "user_orders", "outbox_relay_cycles"}
+            "user_orders", "outbox_relay_cycles", "reserve_stock"}
     for module in (analytics, events, intake, lookups, outbox):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in skip:
