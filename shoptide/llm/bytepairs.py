@@ -30,7 +30,9 @@ from shoptide.llm.textbytes import text_bytes
 #: How texts are split before bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text bytes worked on together, and those encoded in one call.
-_BLOCK, _CALL = 4_000_000, 50_000
+_BLOCK, _CALL = 1_000_000, 50_000
+#: Rows decoded together.
+_ROWS = 200
 #: Bytes that end a visible character as its only one, or begin one of two or three bytes.
 _ONE, _TWO, _THREE = (np.isin(np.arange(256), list(codes)) for codes in (range(0x21, 0x7F), range(0xC3, 0xE0), [0xE0, *range(0xE4, 0xF0)]))
 
@@ -148,22 +150,22 @@ def _encode(model: str, length: np.ndarray):
     return encode
 
 
-def _whole_row(df: DataFrame) -> Column:
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+def _row(df: DataFrame, keep: list[str] | None) -> Column:
+    return F.struct(*[F.col(f"`{c}`") for c in keep or df.columns]).alias("row")
 
 
-def encode(docs: DataFrame, ranks: str, text_col: str = "text", split: str = SPLIT) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, keep: list[str] | None = None, text_col: str = "text", split: str = SPLIT) -> DataFrame:
     """Encode every text by a file of ranks (see :func:`read_ranks`), without special tokens.
 
-    Returns ``row``, a struct of all input columns, ``n_tokens``, ``ids`` (as
-    little-endian 32-bit numbers) and the tokens' character offsets ``starts``
-    and ``ends``.  Null texts count as empty and have no tokens.  A text is held
+    Returns ``row``, a struct of the columns named in ``keep`` (all of them by
+    default), ``n_tokens``, ``ids`` (as little-endian 32-bit numbers) and the
+    tokens' character offsets ``starts`` and ``ends``.  Null texts count as empty and have no tokens.  A text is held
     in one task and takes some twenty times its size there.
     """
     words = read_ranks(ranks)
     length = np.zeros(max(words.values(), default=0) + 1, np.int64)
     length[list(words.values())] = [len(w) for w in words]
-    rows = docs.select(_whole_row(docs), F.col(text_col).alias("text"))
+    rows = docs.select(_row(docs, keep), F.col(text_col).alias("text"))
     shape = StructType([rows.schema["row"], *StructType.fromDDL("n_tokens long, ids binary, starts array<int>, ends array<int>")])
     return rows.mapInArrow(_encode(tokenizer_json(words, split), length), shape)
 
@@ -171,23 +173,23 @@ def encode(docs: DataFrame, ranks: str, text_col: str = "text", split: str = SPL
 def _decode(words: dict[int, bytes]):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for low in range(0, whole.num_rows, 1000):
-                batch = whole.slice(low, 1000)
+            for low in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(low, _ROWS)
                 data = [b"".join(map(words.__getitem__, np.frombuffer(x.as_buffer(), "<u4").tolist())) if x.is_valid else b"" for x in batch["ids"]]
                 yield pa.RecordBatch.from_arrays([batch["row"], pa.array(data, pa.binary())], ["row", "bytes"])
 
     return decode
 
 
-def decode(encoded: DataFrame, ranks: str, ids_col: str = "ids") -> DataFrame:
+def decode(encoded: DataFrame, ranks: str, keep: list[str] | None = None, ids_col: str = "ids") -> DataFrame:
     """Decode token ids, given as little-endian 32-bit numbers.
 
-    Returns ``row``, a struct of all input columns, ``bytes`` and ``text``.
+    Returns ``row`` as :func:`encode` does, ``bytes`` and ``text``.
     Where the ids begin or end inside a character, ``bytes`` holds its part and
     ``text`` a replacement character.  Null ids count as none; an id without a
     rank is an error.
     """
-    rows = encoded.select(_whole_row(encoded), F.col(ids_col).alias("ids"))
+    rows = encoded.select(_row(encoded, keep), F.col(ids_col).alias("ids"))
     shape = StructType([rows.schema["row"]]).add("bytes", "binary")
     read = rows.mapInArrow(_decode({rank: word for word, rank in read_ranks(ranks).items()}), shape)
     return read.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))

@@ -99,6 +99,6 @@ def benchmark_resampling(spark: SparkSession, base: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, base: str, ranks: str | None = None) -> DataFrame:
     """Per document, digests of its tokens and of the bytes they decode to."""
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode(_table(spark, base, "documents").select("doc_id", "text"), path)
-    decoded = decode(encoded.select("row.doc_id", "n_tokens", "ids"), path)
-    return decoded.select("row.doc_id", "row.n_tokens", F.sha2("row.ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+    encoded = encode(_table(spark, base, "documents"), path, ["doc_id"])
+    digests = encoded.select("row.doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode(digests, path, ["doc_id", "n_tokens", "ids_sha256"]).select("row.*", F.sha2("bytes", 256).alias("decoded_sha256"))
