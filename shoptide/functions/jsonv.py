@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 
 def parse(text: Column) -> Column:
     """VARIANT of JSON text, null when the text is not valid JSON."""
@@ -33,22 +31,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def is_string(v: Column) -> Column:
-    return F.coalesce(kind(v) == "STRING", F.lit(False))
-
-
-def is_number(v: Column) -> Column:
-    k = kind(v)
-    return F.coalesce(k.isin(*_NUMBER_KINDS) | k.startswith("DECIMAL"), F.lit(False))
-
-
-def as_decimal(v: Column, precision: int = 38, scale: int = 10) -> Column:
-    """A number, or a string that reads as one, as a decimal; else null."""
-    return F.when(
-        is_number(v) | is_string(v), F.try_variant_get(v, "$", f"decimal({precision},{scale})")
-    )
-
-
 def object_keys(text: Column) -> Column:
     """Member names of a JSON object given as text (null for non-objects)."""
     return F.json_object_keys(text)
