@@ -25,6 +25,11 @@ from shoptide.llm.shingles import near_duplicates
 from shoptide.session import work_dir
 
 
+#: Text bytes that a task compares at a time.  Stages share their workers, which
+#: keep what the largest of them needed.
+BLOCK_BYTES = 4_000_000
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the labelled languages.
 
@@ -41,7 +46,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near-duplicates, that of the smallest id; rows without an id come last."""
     ids = docs.select("row_number", "doc_id")
-    groups = near_duplicates(docs.select("row_number", "text"), "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    groups = near_duplicates(docs.select("row_number", "text"), "row_number", block_bytes=BLOCK_BYTES).select(F.col("doc_id").alias("row_number"), "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
     first = groups.join(ids, "row_number").groupBy("component_id").agg(F.min(place).alias("first")).select("first.row_number")
     others = ids.join(first, "row_number", "left_anti").select("row_number")
@@ -50,7 +55,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words that earlier documents hold; documents left empty go."""
-    cut = remove_known_passages(docs, window=13, tidy=False, ids_repeat=True).where("kept_text <> ''")
+    cut = remove_known_passages(docs, window=13, tidy=False, ids_repeat=True, block_bytes=BLOCK_BYTES).where("kept_text <> ''")
     values = {c: F.col(f"carried.`{c}`") for c in docs.columns if c not in ("doc_id", "text")}
     values |= {"doc_id": F.col("doc_id"), "text": F.col("kept_text")}
     if "n_chars" in values:
