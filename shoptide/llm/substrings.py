@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from shoptide.llm import exchange
 from shoptide.llm.suffixes import repeated_starts
-from shoptide.llm.textbytes import mixed, span_hashes, text_bytes
+from shoptide.llm.textbytes import mixed, span_hashes, text_bytes, window_hashes
 
 #: Bytes in the hash that chooses anchors.
 _ANCHOR = 64
@@ -37,7 +37,8 @@ _ANCHOR = 64
 CROWD = 1000
 #: Bytes in one suffix array.
 _SORTED = 1 << 20
-_STEP = 1 << 21
+#: Bytes whose anchors are sought at a time, few enough for the processor's cache.
+_STEP = 1 << 16
 _LOW = np.uint64((1 << 24) - 1)
 
 
@@ -64,9 +65,9 @@ def _cells(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     usable = np.cumsum(usable[:-1]) > 0
     for low in range(0, max(0, len(data) - length + 1), _STEP):
         high = min(len(data), low + _STEP + length - 1)
-        at = np.arange(low, high - _ANCHOR + 1)
-        ranks = span_hashes(data, at, at + _ANCHOR)
-        ranks = (ranks & ~_LOW) | np.arange(len(at), dtype=np.uint64)
+        ranks = window_hashes(data[low:high], _ANCHOR)
+        ranks &= ~_LOW
+        ranks |= np.arange(len(ranks), dtype=np.uint64)
         anchors = (_smallest(ranks, width) & _LOW).astype(np.int64) + low
         starts = np.flatnonzero(usable[low : low + len(anchors)])
         found.append((starts + low, anchors[starts]))
@@ -138,7 +139,6 @@ def _sent_cells(rows: pa.Table, found: dict, length: int, parts: int) -> pa.Tabl
             "names": pa.array([raw[a:b].tobytes() for a, b in zip(first.tolist(), (last + length).tolist())], pa.binary()),
             "anchor": pa.array(core.view(np.int64)),
             "cell": pa.array(whole.view(np.int64)),
-            "first": pa.array(first, pa.int64()),
         }
     )
 
@@ -146,6 +146,8 @@ def _sent_cells(rows: pa.Table, found: dict, length: int, parts: int) -> pa.Tabl
 def _repeats_in_cells(rows: pa.Table, length: int) -> pa.Table:
     """Runs of repeated starts in the cells of one part, for the blocks that sent them.
 
+    A run is the name of its cell and its first and last start there.  Places in
+    a block would not do, as its rows may come in another order next time.
     Cells of one anchor stay together; a suffix array is built over about a
     megabyte of them at a time.  Cells that several blocks sent enter it once
     and need no answer, as those blocks know that they are repeated.
@@ -167,9 +169,9 @@ def _repeats_in_cells(rows: pa.Table, length: int) -> pa.Table:
         low = high
     which, first, last = (np.concatenate(x) for x in zip(*found))
     which, first, last = which[single[which]], first[single[which]], last[single[which]]
-    block, at = rows["block"].to_numpy()[which], rows["first"].to_numpy()[which]
+    block, cell = rows["block"].to_numpy()[which], rows["cell"].to_numpy()[which]
     order = np.argsort(block, kind="stable")
-    runs = np.stack([at + first, at + last], axis=1)[order]
+    runs = np.stack([cell, first, last], axis=1)[order]
     blocks, cuts = np.unique(block[order], return_index=True)
     return pa.table(
         {
@@ -180,6 +182,14 @@ def _repeats_in_cells(rows: pa.Table, length: int) -> pa.Table:
     )
 
 
+def _placed(runs: np.ndarray, cells: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """First and last starts in a block of runs that are given by the names of their cells."""
+    names = cells[3].view(np.int64)
+    order = np.argsort(names)
+    at = cells[0][order[np.searchsorted(names, runs[:, 0], sorter=order)]]
+    return at + runs[:, 1], at + runs[:, 2]
+
+
 def _string_names(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return span_hashes(data, starts, starts + length)
 
@@ -229,10 +239,11 @@ def remove_repeated_bytes(
         data, offsets, starts = found["data"], found["offsets"], _starts(found["crowded"])
         names, which, counts = np.unique(_string_names(data, starts, length), return_inverse=True, return_counts=True)
         single = starts[((exchange.joined(about(1)) > 1) | (counts > 1))[which]]
-        runs = np.frombuffer(b"".join(about(2)["answers"].to_pylist()), np.int64).reshape(-1, 2)
+        runs = np.frombuffer(b"".join(about(2)["answers"].to_pylist()), np.int64).reshape(-1, 3)
+        first, last = _placed(runs, found["open"]) if len(runs) else (single[:0], single[:0])
         cover = np.zeros(len(data) + 1, np.int64)
-        np.add.at(cover, np.concatenate([found["repeated"][0], runs[:, 0], single]), 1)
-        np.subtract.at(cover, np.concatenate([found["repeated"][1], runs[:, 1], single]) + length, 1)
+        np.add.at(cover, np.concatenate([found["repeated"][0], first, single]), 1)
+        np.subtract.at(cover, np.concatenate([found["repeated"][1], last, single]) + length, 1)
         gone = np.cumsum(cover[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -252,8 +263,8 @@ def remove_repeated_bytes(
             }
         )
 
-    first = exchange.replies(exchange.ask(blocks, lambda rows: _sort_cells(rows, length, crowd, None)["names"], count))
-    asked = blocks.groupBy("block").cogroup(first.groupBy("block")).applyInArrow(ask_again, f"{exchange.ASKED}, anchor long, cell long, first long")
+    known = exchange.replies(exchange.ask(blocks, lambda rows: _sort_cells(rows, length, crowd, None)["names"], count))
+    asked = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(ask_again, f"{exchange.ASKED}, anchor long, cell long")
     second = asked.groupBy("part").applyInArrow(compare, exchange.REPLY).withColumn("part", F.col("part") + count)
     shape = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long").add(blocks.schema["carried"])
-    return blocks.groupBy("block").cogroup(first.union(second).groupBy("block")).applyInArrow(cut, shape)
+    return blocks.groupBy("block").cogroup(known.union(second).groupBy("block")).applyInArrow(cut, shape)

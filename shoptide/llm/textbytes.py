@@ -23,11 +23,12 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits (a bijection)."""
-    h = h ^ (h >> np.uint64(32))
-    h *= np.uint64(0xD6E8FEB86659FD93)
-    h ^= h >> np.uint64(32)
-    h *= np.uint64(0xD6E8FEB86659FD93)
-    h ^= h >> np.uint64(32)
+    high = h >> np.uint64(32)
+    h = h ^ high
+    for _ in range(2):
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        np.right_shift(h, np.uint64(32), out=high)
+        h ^= high
     return h
 
 
@@ -92,6 +93,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mixed(out)
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of ``width`` bytes, equal to ``span_hashes`` of the same runs."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    terms = _CODES[data]
+    terms *= up[: len(data)]
+    np.cumsum(terms, out=sums[1:])
+    out = sums[width:] - sums[:-width]
+    out *= down[: len(out)]
+    out += np.uint64(width)
+    return mixed(out)
+
+
 def run_hashes(items: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive items (one for each start)."""
     n = max(0, len(items) - length + 1)

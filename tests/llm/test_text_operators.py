@@ -1,11 +1,13 @@
 """Text operators against brute force over small documents."""
 
+import random
 import re
 import sys
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,21 @@ WORD = re.compile("[^\x20\x09-\x0D]+")
 BLOCK = 6000
 
 
+def repeated_bytes_removed(rows):
+    """What is left of each text, by looking at every string of 200 bytes."""
+    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
+    seen = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
+    wanted = []
+    for i, t in texts:
+        gone = bytearray(len(t))
+        for k in range(len(t) - 199):
+            if seen[t[k : k + 200]] > 1:
+                gone[k : k + 200] = b"\1" * 200
+        kept = bytes(x for x, g in zip(t, gone) if not g)
+        wanted.append((-1 if i is None else i, len(t), sum(gone), len(re.findall(b"\1+", gone)), sha256(kept).digest()))
+    return sorted(wanted)
+
+
 @pytest.fixture(params=[0, 1], ids=["distinct", "repeated"])
 def rows(request):
     made = documents()
@@ -70,21 +87,28 @@ def test_passages_between_rows_of_equal_id(spark):
 
 @pytest.mark.parametrize("crowd", [1000, 2])
 def test_repeated_bytes(spark, rows, crowd):
-    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
-    seen = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
-    wanted = []
-    for i, t in texts:
-        gone = bytearray(len(t))
-        for k in range(len(t) - 199):
-            if seen[t[k : k + 200]] > 1:
-                gone[k : k + 200] = b"\1" * 200
-        kept = bytes(x for x, g in zip(t, gone) if not g)
-        wanted.append((-1 if i is None else i, len(t), sum(gone), len(re.findall(b"\1+", gone)), sha256(kept).digest()))
+    wanted = repeated_bytes_removed(rows)
     got = remove_repeated_bytes(spark.createDataFrame(rows, DDL), block_bytes=BLOCK, crowd=crowd).collect()
-    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, sha256(r.kept).digest()) for r in got) == sorted(wanted)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, sha256(r.kept).digest()) for r in got) == wanted
     assert any(w[2] for w in wanted)
 
 
+def test_repeated_bytes_in_rows_that_arrive_in_another_order(spark):
+    rows = documents()
+
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(pa.array(random.SystemRandom().sample(range(batch.num_rows), batch.num_rows)))
+
+    docs = spark.createDataFrame(rows, DDL).coalesce(1).mapInArrow(shuffled, DDL)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = remove_repeated_bytes(docs, block_bytes=BLOCK).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, sha256(r.kept).digest()) for r in got) == repeated_bytes_removed(rows)
+
+
 @pytest.mark.parametrize("cell", [2048, 2])
 def test_near_duplicates(spark, cell):
     rows, lower = documents(), {k: k + 32 for k in range(65, 91)}
