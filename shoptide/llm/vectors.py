@@ -8,13 +8,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 from pyspark.sql.window import Window
 
 from shoptide.llm.components import components
+from shoptide.session import work_dir
 
 #: Vectors in a packed block, and queries in one.
 BLOCK, QUERIES = 8192, 512
 
+#: Groups of vectors as they travel between tasks.
+_PACKED = {"label": pa.int64(), "group": pa.int32(), "groups": pa.int32()} | dict.fromkeys(("ids", "rows", "copies", "nearest", "cells"), pa.binary())
+
 
 def finite(vector: str) -> Column:
     """True for vectors without null or non-finite components."""
@@ -114,33 +119,34 @@ def top_matches(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _deal(reach: float):
-    """Deal the vectors of a slice to the cells of its pivots."""
+def _deal(reach: float, kind):
+    """Name for each vector of a group its nearest pivot and the pivots whose cells it may have links in."""
 
     def deal(rows: pa.Table, pivots: pa.Table) -> pa.Table:
-        out = {k: [] for k in ("label", "cell", "slice", "slices", "home", "ids", "rows", "copies")}
-        if rows.num_rows:
-            vectors = _matrix(rows["vector"], np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-            centres = _matrix(pivots.sort_by("id")["vector"], np.float64)
-            width = min(vectors.shape[1], centres.shape[1])
-            cosines = vectors[:, :width] @ centres[:, :width].T / np.linalg.norm(centres, axis=1)
-            far = np.sqrt(np.maximum(0, 2 - 2 * cosines))
-            nearest = far.argmin(axis=1)
-            members = far <= far.min(axis=1)[:, None] + 2 * reach + 1e-7
-            ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-            for cell in range(far.shape[1]):
-                for home, chosen in ((True, nearest == cell), (False, members[:, cell])):
-                    if chosen.any():
-                        values = rows["label"][0].as_py(), cell, rows["slice"][0].as_py(), rows["slices"][0].as_py(), home, ids[chosen].tobytes(), vectors[chosen].tobytes(), copies[chosen].tobytes()
-                        for name, value in zip(out, values):
-                            out[name].append(value)
-        kinds = pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()
-        return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), kinds)})
+        if not rows.num_rows:
+            return pa.table({name: pa.array([], form) for name, form in _PACKED.items()})
+        vectors = _matrix(rows["vector"], kind)
+        centres = _unit(_matrix(pivots.sort_by("id")["vector"], kind))
+        width = min(vectors.shape[1], centres.shape[1])
+        nearest, cells = np.empty(len(vectors), np.uint8), np.empty(len(vectors), np.uint16)
+        for low in range(0, len(vectors), BLOCK):
+            far = np.sqrt(np.maximum(0, 2 - 2 * (_unit(vectors[low : low + BLOCK])[:, :width] @ centres[:, :width].T)))
+            nearest[low : low + BLOCK] = far.argmin(axis=1)
+            cells[low : low + BLOCK] = (far <= far.min(axis=1)[:, None] + 2 * reach + 1e-7) @ (1 << np.arange(far.shape[1]))
+        values = [rows[name][0].as_py() for name in ("label", "group", "groups")]
+        values += [column.tobytes() for column in (rows["id"].to_numpy(), vectors, rows["copies"].to_numpy(), nearest, cells)]
+        return pa.table({name: pa.array([value], form) for (name, form), value in zip(_PACKED.items(), values)})
 
     return deal
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    return vectors
+
+
 def _spanning(near: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what the true entries of a matrix connect, one for each node at most."""
     nodes, place = np.unique(np.concatenate([ids, others]), return_inverse=True)
@@ -154,28 +160,43 @@ def _spanning(near: np.ndarray, ids: np.ndarray, others: np.ndarray) -> list[tup
     return found
 
 
-def _compare(least: float):
+def _compare(least: float, kind):
+    """Compare the vectors of a group with those of another one, or with each other."""
+
+    def unpacked(packed: dict) -> list[np.ndarray]:
+        ids = np.frombuffer(packed["ids"], np.int64)
+        return [ids, np.frombuffer(packed["rows"], kind).reshape(len(ids), -1), *(np.frombuffer(packed[name], form) for name, form in (("copies", np.int64), ("nearest", np.uint8), ("cells", np.uint16)))]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, others = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["other_ids"], np.int64)
-                home = np.frombuffer(row["rows"]).reshape(len(ids), -1)
-                near, copies = np.frombuffer(row["other_rows"]).reshape(len(others), -1), np.frombuffer(row["copies"], np.int64)
-                width = min(home.shape[1], near.shape[1])
-                links, counts = [], np.zeros(len(ids), np.int64)
-                for low in range(0, len(ids), 1024):
-                    close = home[low : low + 1024, :width] @ near[:, :width].T >= least
-                    counts[low : low + 1024] = close @ copies
-                    links += _spanning(close, ids[low : low + 1024], others)
-                some = np.flatnonzero(counts)
-                a, b = (np.array([x[k] for x in links], np.int64) for k in (0, 1))
-                columns = np.concatenate([ids[some], a]), np.concatenate([counts[some], np.zeros(len(a), np.int64)]), np.concatenate([ids[some], b])
+            for at in range(batch.num_rows):
+                one, two = (batch[name][at].as_py() for name in ("one", "two"))
+                ids, rows, copies, nearest, _ = unpacked(one)
+                other_ids, other_rows, other_copies, _, cells = unpacked(two or one)
+                width = min(rows.shape[1], other_rows.shape[1])
+                links, counts, other_counts = [], np.zeros(len(ids), np.int64), np.zeros(len(other_ids), np.int64)
+                for cell in np.unique(nearest):
+                    home, near = np.flatnonzero(nearest == cell), np.flatnonzero(cells >> cell & 1)
+                    for right in (near[low : low + BLOCK] for low in range(0, len(near), BLOCK)):
+                        table = _unit(other_rows[right])[:, :width].T
+                        for left in (home[low : low + QUERIES] for low in range(0, len(home), QUERIES)):
+                            close = _unit(rows[left])[:, :width] @ table >= least
+                            if close.any():
+                                a, b = np.nonzero(close)
+                                np.add.at(counts, left[a], other_copies[right[b]])
+                                if two:
+                                    np.add.at(other_counts, right[b], copies[left[a]])
+                                links += _spanning(close, ids[left], other_ids[right])
+                first, second = (np.array([x[k] for x in links], np.int64) for k in (0, 1))
+                some, others = np.flatnonzero(counts), np.flatnonzero(other_counts)
+                found = np.concatenate([ids[some], other_ids[others]])
+                columns = np.concatenate([found, first]), np.concatenate([counts[some], other_counts[others], np.zeros(len(first), np.int64)]), np.concatenate([found, second])
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["id", "links", "other"])
 
     return compare
 
 
-def similar_vectors(rows: DataFrame, least: float = 0.93, cell: int = 4096) -> DataFrame:
+def similar_vectors(rows: DataFrame, least: float = 0.93, cell: int = 4096, group: int = 65_536) -> DataFrame:
     """Link vectors of one label whose cosine is ``least`` or more.
 
     ``rows`` has ``vec_id``, ``label`` (a whole number) and ``embedding``.
@@ -189,30 +210,39 @@ def similar_vectors(rows: DataFrame, least: float = 0.93, cell: int = 4096) -> D
     counts.
 
     Equal vectors are compared once.  The unit vectors of a label are divided
-    among pivots by distance.  By the triangle inequality, a vector can be
-    within the linking distance of one in another cell only if that cell's
-    pivot is at most twice that distance farther than its own; it is copied to
-    those cells.  Each cell then compares its own vectors with all that it
-    holds, in blocks, and reports counts and connecting links, not pairs.
+    among pivots by distance, one for each ``cell`` vectors and 16 at most.  By
+    the triangle inequality, a vector can be within the linking distance of one
+    in another cell only if that cell's pivot is at most twice that distance
+    farther than its own; only those cells are compared with it.
+
+    Vectors travel in groups of about ``group``, and each two groups of a label
+    meet in one task, which reports counts and connecting links, not pairs.  So
+    a label's vectors are sent once for each group that it has.
     """
     rows = rows.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.label", "row.embedding")
     usable = rows.where(F.col("label").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0))
     usable = usable.select("vec_id", F.col("label").cast("long").alias("label"), "embedding")
     equal = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    sizes = equal.groupBy("label").agg(F.ceil(F.count("*") / cell).cast("int").alias("slices"))
-    dealt = equal.join(sizes, "label").select("label", F.col("embedding").cast("array<double>").alias("vector"), "id", "copies", "slices", F.pmod(F.xxhash64("id"), "slices").cast("int").alias("slice"))
+    sizes = equal.groupBy("label").agg(F.least(F.ceil(F.count("*") / cell), F.lit(16)).cast("int").alias("pivots"), F.ceil(F.count("*") / group).cast("int").alias("groups"))
+    dealt = equal.join(sizes, "label").select("label", F.col("embedding").alias("vector"), "id", "copies", "pivots", "groups", F.pmod(F.xxhash64("id"), "groups").cast("int").alias("group"))
     drawn = Window.partitionBy("label").orderBy(F.xxhash64("id", F.lit(1)), "id")
-    pivots = dealt.withColumn("place", F.row_number().over(drawn)).where("place <= 16").where("place <= slices")
-    pivots = pivots.select("label", "vector", "id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pivots = pivots.toDF("label", "vector", "id", "slice")
-    shape = "label long, cell int, slice int, slices int, home boolean, ids binary, rows binary, copies binary"
-    packed = dealt.groupBy("label", "slice").cogroup(pivots.groupBy("label", "slice")).applyInArrow(_deal((2 - 2 * least) ** 0.5), shape)
-    each = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    home = packed.where("home").select("label", "cell", "slice", each.alias("other"), "ids", "rows")
-    near = packed.where("not home").select("label", "cell", each.alias("slice"), F.col("slice").alias("other"), F.col("ids").alias("other_ids"), F.col("rows").alias("other_rows"), "copies")
-    compared = home.join(near, ["label", "cell", "slice", "other"]).select("ids", "rows", "other_ids", "other_rows", "copies").mapInArrow(_compare(least), "id long, links long, other long")
+    pivots = dealt.withColumn("place", F.row_number().over(drawn)).where("place <= 16").where("place <= pivots")
+    pivots = pivots.select("label", "vector", "id", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).toDF("label", "vector", "id", "group")
+    kind = np.float32 if rows.schema["embedding"].dataType.elementType == FloatType() else np.float64
+    shape = "label long, group int, groups int, ids binary, rows binary, copies binary, nearest binary, cells binary"
+    packed = dealt.drop("pivots").groupBy("label", "group").cogroup(pivots.groupBy("label", "group")).applyInArrow(_deal((2 - 2 * least) ** 0.5, kind), shape)
+    folder, spark = work_dir(rows.sparkSession, "vectors"), rows.sparkSession
+    packed.write.parquet(f"{folder}/groups")
+    packed = spark.read.schema(shape).parquet(f"{folder}/groups")
+    content = F.struct("ids", "rows", "copies", "nearest", "cells")
+    one = packed.select("label", "group", F.explode(F.sequence("group", F.col("groups") - 1)).alias("other"), content.alias("one"))
+    two = packed.where("group > 0").select("label", F.explode(F.sequence(F.lit(0), F.col("group") - 1)).alias("group"), F.col("group").alias("other"), content.alias("two"))
+    compared = one.join(two, ["label", "group", "other"], "left").select("one", "two").mapInArrow(_compare(least, kind), "id long, links long, other long")
+    compared.write.parquet(f"{folder}/links")
+    compared = spark.read.schema("id long, links long, other long").parquet(f"{folder}/links")
     counts = compared.groupBy("id").agg((F.sum("links") - 1).alias("links"))
-    same = usable.join(equal, ["label", "embedding"]).select("vec_id", "id")
+    usable.join(equal, ["label", "embedding"]).select("vec_id", "id").write.parquet(f"{folder}/equal")
+    same = spark.read.schema("vec_id long, id long").parquet(f"{folder}/equal")
     groups = components(compared.select("id", "other").union(same)).toDF("vec_id", "component")
     return (
         rows.select("vec_id")

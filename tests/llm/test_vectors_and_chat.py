@@ -40,6 +40,8 @@ def test_similar_vectors(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     for cell in (4096, 8):
         assert sorted(map(tuple, similar_vectors(df, cell=cell).collect())) == wanted
+    for group in (7, 20):
+        assert sorted(map(tuple, similar_vectors(df, cell=8, group=group).collect())) == wanted
     assert near.any() and similar_vectors(df.limit(0)).count() == 0
 
 
