@@ -25,6 +25,9 @@ from shoptide.streaming.sources import message_stream, run, subscribe, table_str
 
 SUBSCRIBED_DDL = "partition int, offset bigint, key string, value string, timestamp timestamp, event_time string"
 
+#: Bytes of stored files in a micro-batch, so that the number of batches follows the data and not its files.
+BATCH_BYTES = 256 << 20
+
 
 def _twice(start) -> None:
     """Run a query to the end of its input, then restart it from its checkpoint."""
@@ -133,7 +136,7 @@ def stream_live_dashboard(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(prepare(spark), "live-dashboard")
     _twice(
         lambda: jobs.start_live_dashboard(
-            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", 1),
+            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", max_bytes=BATCH_BYTES),
             f"{out}/log",
             f"{out}/panels",
             f"{out}/checkpoint",

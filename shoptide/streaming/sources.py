@@ -15,6 +15,7 @@ def message_stream(
     topics: str = "order.events",
     starting: str = "earliest",
     max_per_trigger: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Broker messages as a stream with columns topic, partition, offset,
     key, value (text), headers and timestamp.
@@ -24,7 +25,8 @@ def message_stream(
     offset when no checkpoint exists, at most ``max_per_trigger`` messages
     per micro-batch.  Otherwise ``path`` names Parquet files holding the
     same columns; new files are picked up as they arrive (a file source
-    always starts with the files already present).
+    always starts with the files already present), ``max_per_trigger`` files or
+    about ``max_bytes`` bytes per micro-batch.
     """
     if kafka is not None:
         reader = (
@@ -46,18 +48,30 @@ def message_stream(
             "headers",
             "timestamp",
         )
-    return table_stream(spark, path, "order_messages", max_per_trigger)
+    return table_stream(spark, path, "order_messages", max_per_trigger, max_bytes)
 
 
-def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes: int | None = None,
+) -> DataFrame:
     """A table's Parquet files read as an append-only stream.
 
+    A micro-batch takes at most ``max_files_per_trigger`` files, or files of
+    about ``max_bytes`` bytes together.  Each micro-batch has a fixed cost, so
+    limit the bytes of a table that has many small files.
+
     A folder is watched for new files.  A table stored as a single file is
     streamed by watching its parent folder for that file name only.
     """
     reader = spark.readStream.schema(TABLE_DDL[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     if is_dir(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)

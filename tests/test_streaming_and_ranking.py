@@ -3,7 +3,9 @@
 import os
 import random
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shoptide.config import AS_OF
 from shoptide.functions.ranking import rank_within
 from shoptide.functions.timefn import hours_before
 from shoptide.operators import events, outbox, reports, rollups, versions
-from shoptide.plans import analytics
+from shoptide.plans import analytics, streams
 from shoptide.sources import sinks
 from shoptide.sources.tables import read_table
 from shoptide.streaming import jobs
@@ -149,6 +151,23 @@ def test_insert_time_stream_equals_merged_partials(spark, data_dir):
     assert_same_rows(streamed.collect(), expected.collect())
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_live_dashboard", "orders_analytics"),
+    ],
+)
+def test_small_files_share_a_batch(spark, data_dir, monkeypatch, name, table):
+    base, out = tempfile.mkdtemp(prefix="stream-files-"), tempfile.mkdtemp(prefix="stream-batches-")
+    for other in {table, "users", "shop_orders", "order_items"}:
+        rows = read_table(spark, os.path.join(data_dir, "odd"), other).limit(300)
+        rows.repartition(3).write.parquet(f"{base}/{other}.parquet")
+    monkeypatch.setattr(streams, "work_dir", lambda *_: out)
+    getattr(streams, name)(spark, base).collect()
+    first = Path(f"{out}/checkpoint/sources/0/0").read_text()
+    assert first.count(".parquet/part-") == 3
+
+
 def test_rank_within_hot_group_matches_window(spark):
     rng = random.Random(3)
     rows = [("hot" if rng.random() < 0.4 else f"u{rng.randint(0, 30)}", rng.randint(0, 50), i) for i in range(3000)]
