@@ -122,7 +122,7 @@ def stream_outbox_to_rollups(spark: SparkSession, base: str) -> DataFrame:
     names = ("users", "shop_orders", "order_items")
     _twice(
         lambda: jobs.start_outbox_to_rollups(
-            table_stream(spark, table_path(base, "outbox"), "outbox", 1),
+            table_stream(spark, table_path(base, "outbox"), "outbox", max_bytes=BATCH_BYTES),
             lambda session: tuple(read_table(session, base, name) for name in names),
             out,
             f"{out}/checkpoint",
