@@ -155,6 +155,7 @@ def test_insert_time_stream_equals_merged_partials(spark, data_dir):
     "name, table",
     [
         ("stream_live_dashboard", "orders_analytics"),
+        ("stream_refresh_rollups", "orders_analytics"),
         ("stream_outbox_to_rollups", "outbox"),
     ],
 )
