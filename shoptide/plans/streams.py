@@ -58,7 +58,7 @@ def stream_order_events(spark: SparkSession, base: str) -> DataFrame:
 
     _twice(
         lambda: jobs.start_consumer(
-            message_stream(spark, path=table_path(base, "order_messages"), max_per_trigger=1),
+            message_stream(spark, path=table_path(base, "order_messages"), max_bytes=BATCH_BYTES),
             dims,
             f"{out}/log",
             f"{out}/dead_letters",
