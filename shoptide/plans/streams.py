@@ -91,7 +91,7 @@ def stream_insert_time_rollups(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(prepare(spark), "insert-rollups")
     _twice(
         lambda: jobs.start_insert_time_rollups(
-            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", 1),
+            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", max_bytes=BATCH_BYTES),
             f"{out}/partials",
             f"{out}/checkpoint",
         )
@@ -151,7 +151,7 @@ def stream_orders_per_minute(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(prepare(spark), "minutes")
     _twice(
         lambda: start_minute_counts(
-            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", 1), f"{out}/minutes", f"{out}/checkpoint"
+            table_stream(spark, table_path(base, "orders_analytics"), "orders_analytics", max_bytes=BATCH_BYTES), f"{out}/minutes", f"{out}/checkpoint"
         )
     )
     return read_minute_counts(spark, f"{out}/minutes").where(F.col("time") >= hours_before(AS_OF, 1)).select("time", "orders").orderBy("time")

@@ -1,9 +1,9 @@
 """Orders and revenue by minute, kept in the state of a stream.
 
-The state of a minute holds the current version of each of its orders, so a
-deletion, a replay or a late order changes the minute's figures at once and no
-log has to be read again.  A busy minute is dealt to several groups by order id.
-State is dropped when the minute has left every window of the live dashboard.
+The state of an hour holds the current version of each of its orders, so a
+deletion, a replay or a late order changes a minute's figures at once and no
+log has to be read again.  An hour is dealt to several groups by order id.
+State is dropped when the hour has left every window of the live dashboard.
 """
 
 from __future__ import annotations
@@ -35,34 +35,39 @@ def _current(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _count(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    minute, part = map(int, key)
+    hour, part = map(int, key)
     if state.hasTimedOut:
         state.remove()
         return
     held = [pa.ipc.open_stream(state.get[0]).read_pandas()] if state.exists else []
-    rows = _current(pd.concat([*held, *(frame[FACT_KEY + _PREFERENCE] for frame in frames)], ignore_index=True))
+    rows = _current(pd.concat([*held, *(frame[[*FACT_KEY, *_PREFERENCE, "minute"]] for frame in frames)], ignore_index=True))
     table = pa.Table.from_pandas(rows, preserve_index=False)
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, table.schema) as writer:
         writer.write_table(table)
     state.update((stream.getvalue().to_pybytes(),))
-    state.setTimeoutTimestamp(max(minute * 1000 + 60_000, state.getCurrentWatermarkMs() + 1))
+    state.setTimeoutTimestamp(max(hour * 1000 + 3_600_000, state.getCurrentWatermarkMs() + 1))
+    counts = {minute: [0, Decimal(0)] for minute in rows["minute"].unique()}
     active = rows[rows["is_deleted"] == 0]
-    yield pd.DataFrame({"minute": [minute], "part": [part], "orders": [len(active)], "revenue": [sum(active["total_amount"].dropna(), Decimal(0))]})
+    for minute, amount in zip(active["minute"], active["total_amount"]):
+        counts[minute][0] += 1
+        counts[minute][1] += 0 if pd.isna(amount) else amount
+    yield pd.DataFrame([(minute, part, *sums) for minute, sums in counts.items()], columns=["minute", "part", "orders", "revenue"])
 
 
-def start_minute_counts(fact_stream: DataFrame, path: str, checkpoint: str, parts: int = 16, trigger: dict | None = None):
+def start_minute_counts(fact_stream: DataFrame, path: str, checkpoint: str, parts: int = 4, trigger: dict | None = None):
     """Count the current orders of every minute and add up their amounts.
 
     Fact rows may come in any order and more than once.  Rows of orders placed
     more than :data:`KEPT_HOURS` hours before the newest one are left out, as no
-    live panel shows them.  Each micro-batch stores the minutes that it changed
-    under its id; read them with :func:`read_minute_counts`.
+    live panel shows them.  Each micro-batch stores the minutes of the hours that it
+    changed under its id; read them with :func:`read_minute_counts`.
     """
     minute = F.unix_seconds(F.date_trunc("minute", "order_date")).alias("minute")
+    hour = F.unix_seconds(F.date_trunc("hour", "order_date")).alias("hour")
     part = F.pmod(F.xxhash64("order_id"), F.lit(parts)).cast("int").alias("part")
-    rows = fact_stream.select(*FACT_KEY, *_PREFERENCE, minute, part).withWatermark("order_date", f"{KEPT_HOURS} hours")
-    counts = rows.groupBy("minute", "part").applyInPandasWithState(_count, _COUNTS, "rows binary", "update", GroupStateTimeout.EventTimeTimeout)
+    rows = fact_stream.select(*FACT_KEY, *_PREFERENCE, minute, hour, part).withWatermark("order_date", f"{KEPT_HOURS} hours")
+    counts = rows.groupBy("hour", "part").applyInPandasWithState(_count, _COUNTS, "rows binary", "update", GroupStateTimeout.EventTimeTimeout)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         sinks.write_rows(batch, f"{path.rstrip('/')}/batch={batch_id:012d}")

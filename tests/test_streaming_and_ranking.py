@@ -156,6 +156,7 @@ def test_insert_time_stream_equals_merged_partials(spark, data_dir):
     [
         ("stream_live_dashboard", "orders_analytics"),
         ("stream_refresh_rollups", "orders_analytics"),
+        ("stream_orders_per_minute", "orders_analytics"),
         ("stream_outbox_to_rollups", "outbox"),
         ("stream_order_events", "order_messages"),
     ],
